@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL over the
+feed tables can state. Tests compare the Spark jobs with these; the views are
+the feed tables under their own names."""
+
+ORACLE_SQL: dict[str, str] = {}
