@@ -313,3 +313,12 @@ def report_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_warehouse(spark, "export", folder).root + "/sales_summary_csv"
     report = export_report(wh, "sales_summary", out, start=date(2023, 1, 1), end=date(2023, 6, 30))
     return read_csv(spark, out, report.schema).orderBy("year", "month")
+
+
+# Reference SQL (DuckDB) over the feed tables, for tests of the jobs above.
+NEW_ORDER_KEYS_SQL = """
+SELECT order_id, count(*) AS rows FROM order_feed
+WHERE received_at >= TIMESTAMP '2024-01-01 00:00:00'
+  AND order_id NOT IN (SELECT order_id FROM order_feed WHERE received_at < TIMESTAMP '2024-01-01 00:00:00')
+GROUP BY order_id
+"""

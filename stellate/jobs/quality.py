@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stellate.functions.text import UNICODE_WHITESPACE
+
 from stellate.operators.quality import column_profile, manifest_reconcile, required_field_violations
 from stellate.sources.feeds import read_feed
 
@@ -37,3 +39,33 @@ def batch_manifest_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
         "orders": read_feed(spark, folder, "order_feed"),
     }
     return manifest_reconcile(read_feed(spark, folder, "load_batches"), feeds)
+
+
+# Reference SQL (DuckDB) over the feed tables, for tests of the jobs above.
+_WS = "'" + UNICODE_WHITESPACE + "'"
+
+REQUIRED_FIELD_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND length(trim(CAST({c} AS VARCHAR), {_WS})) = 0) AS blank_rows FROM {t}"
+    for t, cols in REQUIRED.items()
+    for c in cols
+)
+
+BATCH_MANIFEST_RECONCILE_SQL = """
+WITH d AS (
+  SELECT batch_id, 'customers' AS e, count(*) AS n FROM customer_feed GROUP BY ALL
+  UNION ALL SELECT batch_id, 'products', count(*) FROM product_feed GROUP BY ALL
+  UNION ALL SELECT batch_id, 'orders', count(*) FROM order_feed GROUP BY ALL),
+ids AS (SELECT batch_id FROM load_batches UNION SELECT batch_id FROM d),
+j AS (
+  SELECT i.batch_id, coalesce(m.entity, (SELECT min(e) FROM d WHERE d.batch_id = i.batch_id)) AS entity,
+         m.batch_id IS NOT NULL AS listed, m.closed_at, m.declared_rows
+  FROM ids i LEFT JOIN load_batches m USING (batch_id))
+SELECT j.batch_id, j.entity, j.declared_rows,
+       coalesce((SELECT sum(n) FROM d WHERE d.batch_id = j.batch_id AND d.e = j.entity), 0) AS delivered_rows,
+       CASE WHEN NOT listed THEN 'unlisted' WHEN closed_at IS NULL THEN 'open'
+            WHEN declared_rows IS NULL THEN 'undeclared'
+            WHEN declared_rows <> coalesce((SELECT sum(n) FROM d WHERE d.batch_id = j.batch_id AND d.e = j.entity), 0) THEN 'mismatch'
+            ELSE 'match' END AS status
+FROM j
+"""

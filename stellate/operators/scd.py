@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stellate.operators.keys import assign_surrogate_keys, max_key
-from stellate.schemas import DimensionSpec, dimension_schema
+from stellate.schemas import DimensionSpec, dimension_schema, struct
 
 CHANGE_TYPES = ("new", "changed", "untracked_only", "unchanged")
 
@@ -241,7 +241,7 @@ def fold_schema(spec: DimensionSpec) -> T.StructType:
         "version int",
     ]
     fields += [f"{a} {spec.attribute_type(a)}" for a in spec.attributes]
-    return T.StructType.fromDDL(", ".join(fields))
+    return struct(", ".join(fields))
 
 
 def _fold_group(spec: DimensionSpec):

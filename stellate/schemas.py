@@ -6,6 +6,26 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import types as T
 
+_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+    "binary": T.BinaryType(),
+}
+
+
+def struct(columns: str) -> T.StructType:
+    """A schema from ``"name type, name type, ..."`` with the simple types above."""
+    fields = []
+    for part in columns.split(","):
+        name, dtype = part.split()
+        fields.append(T.StructField(name, _TYPES[dtype], True))
+    return T.StructType(fields)
+
 
 @dataclass(frozen=True)
 class DimensionSpec:
@@ -97,54 +117,54 @@ def dimension_schema(spec: DimensionSpec) -> T.StructType:
     cols = [(spec.surrogate_key, "bigint"), (spec.business_key, "string")]
     cols += [(a, spec.attribute_type(a)) for a in spec.attributes]
     cols += SCD_COLUMNS
-    return T.StructType.fromDDL(", ".join(f"{n} {t}" for n, t in cols))
+    return struct(", ".join(f"{n} {t}" for n, t in cols))
 
 
-DIM_DATE = T.StructType.fromDDL(
+DIM_DATE = struct(
     "date_key int, date date, year int, quarter int, month int, month_name string, "
     "day int, day_of_week int, day_name string, is_weekend boolean, is_holiday boolean"
 )
 
 # One order with one product per row; date_month (yyyyMM) partitions the table.
-FACT_ORDER = T.StructType.fromDDL(
+FACT_ORDER = struct(
     "order_key bigint, order_id string, customer_key bigint, product_key bigint, "
     "date_key int, quantity double, unit_price double, total_amount double, "
     "discount_amount double, tax_amount double, shipping_amount double, "
     "order_status string, created_at timestamp, batch_id bigint, date_month int"
 )
 
-FACT_SALES = T.StructType.fromDDL(
+FACT_SALES = struct(
     "sale_key bigint, sale_id string, customer_key bigint, product_key bigint, "
     "date_key int, quantity_sold double, unit_price double, total_revenue double, "
     "cost_of_goods double, gross_profit double, profit_margin double, "
     "created_at timestamp, date_month int"
 )
 
-ORDER_REJECTS = T.StructType.fromDDL(
+ORDER_REJECTS = struct(
     "order_id string, customer_id string, product_id string, batch_id bigint, "
     "reason string, rejected_at timestamp"
 )
 
-QUARANTINE = T.StructType.fromDDL(
+QUARANTINE = struct(
     "entity string, business_key string, batch_id bigint, changed_at timestamp, "
     "reason string, quarantined_at timestamp"
 )
 
-LOAD_AUDIT = T.StructType.fromDDL(
+LOAD_AUDIT = struct(
     "run_at timestamp, table_name string, rows_read bigint, rows_rejected bigint, "
     "rows_skipped bigint, rows_written bigint"
 )
 
-SKIPPED_ORDERS = T.StructType.fromDDL(
+SKIPPED_ORDERS = struct(
     "order_id string, batch_id bigint, loaded_batch_id bigint, changed boolean, "
     "skipped_at timestamp"
 )
 
-PROCESSED_BATCHES = T.StructType.fromDDL(
+PROCESSED_BATCHES = struct(
     "batch_id bigint, entity string, opened_at timestamp, processed_at timestamp"
 )
 
-PENDING_ORDERS = T.StructType.fromDDL(
+PENDING_ORDERS = struct(
     "order_id string, customer_id string, product_id string, quantity double, "
     "unit_price double, total_amount double, discount_amount double, tax_amount double, "
     "shipping_amount double, order_date date, date_key int, order_status string, "

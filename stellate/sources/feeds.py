@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+
+from stellate.schemas import struct
 
 FEED_SCHEMAS = {
-    "customer_feed": T.StructType.fromDDL(
+    "customer_feed": struct(
         "customer_id string, name string, email string, phone string, address string, "
         "city string, state string, country string, postal_code string, "
         "changed_at timestamp, batch_id bigint"
     ),
-    "product_feed": T.StructType.fromDDL(
+    "product_feed": struct(
         "product_id string, name string, category string, subcategory string, "
         "brand string, price string, cost string, changed_at timestamp, batch_id bigint"
     ),
-    "order_feed": T.StructType.fromDDL(
+    "order_feed": struct(
         "order_id string, customer_id string, product_id string, quantity string, "
         "unit_price string, order_date string, status string, note string, "
         "received_at timestamp, batch_id bigint"
     ),
-    "load_batches": T.StructType.fromDDL(
+    "load_batches": struct(
         "batch_id bigint, entity string, source string, opened_at timestamp, "
         "closed_at timestamp, declared_rows bigint"
     ),
-    "landed_files": T.StructType.fromDDL(
+    "landed_files": struct(
         "file_id bigint, entity string, source string, format string, encoding string, "
         "http_status int, received_at timestamp, body binary"
     ),
