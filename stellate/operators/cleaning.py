@@ -53,7 +53,7 @@ def _split(df: DataFrame, ok: Column, reason: str) -> tuple[DataFrame, DataFrame
     return kept, quarantined
 
 
-def clean_customers(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_customers(df: DataFrame, carry=()) -> tuple[DataFrame, DataFrame]:
     """Customer records to dimension-ready rows, and a quarantine.
 
     Name: trimmed of Unicode white space. Email: trimmed and lower-cased
@@ -69,12 +69,12 @@ def clean_customers(df: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lower(utrim(_col_or_null(df, "email"))).alias("email"),
     ]
     cols += [F.coalesce(_col_or_null(df, c), F.lit("")).alias(c) for c in CUSTOMER_OPTIONAL[1:]]
-    cols += _passthrough(df, ["changed_at", "batch_id"])
+    cols += _passthrough(df, ["changed_at", "batch_id", *carry])
     out = df.select(*cols)
     return _split(out, F.length(F.col("customer_name")) > 0, "missing_name")
 
 
-def clean_products(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_products(df: DataFrame, carry=()) -> tuple[DataFrame, DataFrame]:
     """Product records to dimension-ready rows, and a quarantine.
 
     Name, category, brand: trimmed, null stays null. Subcategory: null
@@ -91,13 +91,14 @@ def clean_products(df: DataFrame) -> tuple[DataFrame, DataFrame]:
         parse_number(_col_or_null(df, "price"), 0.0).alias("price"),
         parse_number(_col_or_null(df, "cost"), 0.0).alias("cost"),
     ]
-    cols += _passthrough(df, ["changed_at", "batch_id"])
+    cols += _passthrough(df, ["changed_at", "batch_id", *carry])
     out = df.select(*cols)
     return _split(out, F.length(F.col("product_name")) > 0, "missing_name")
 
 
 def order_measures(
     df: DataFrame,
+    carry=(),
     tax_rate: float = 0.1,
     shipping: float = 5.0,
     default_quantity: float = 1.0,
@@ -130,7 +131,7 @@ def order_measures(
         date_key(day).alias("date_key"),
         _col_or_null(df, "order_status").alias("order_status"),
     ]
-    cols += _passthrough(df, ["received_at", "batch_id"])
+    cols += _passthrough(df, ["received_at", "batch_id", *carry])
     return df.select(*cols)
 
 

@@ -57,22 +57,26 @@ def asof_join(
     start: str = "effective_date",
     end: str = "end_date",
     broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    strict_start: bool = False,
 ) -> DataFrame:
     """Left join each fact to the version of its key valid at ``at``.
 
-    A version is valid from ``start`` (included) to ``end`` (excluded; null
-    is open). Versions of a key do not overlap, so a fact gets at most one.
+    A version is valid from ``start`` (included; excluded with
+    ``strict_start``) to ``end`` (excluded, or included with
+    ``strict_start``; null is open). Versions of a key do not overlap, so a fact gets at most one.
     The equality on ``key`` drives a hash join (broadcast when the versions
     fit, otherwise shuffled, with adaptive execution splitting a hot key's
     partition); the interval is a condition of that join, so facts without a
     valid version are kept with nulls.
     """
     v = versions.select(*[F.col(c).alias(f"_v_{c}") for c in versions.columns])
-    cond = (
-        (F.col(key) == F.col(f"_v_{key}"))
-        & (F.col(f"_v_{start}") <= F.col(at))
-        & (F.col(f"_v_{end}").isNull() | (F.col(at) < F.col(f"_v_{end}")))
-    )
+    if strict_start:
+        lower = F.col(f"_v_{start}") < F.col(at)
+        upper = F.col(f"_v_{end}").isNull() | (F.col(at) <= F.col(f"_v_{end}"))
+    else:
+        lower = F.col(f"_v_{start}") <= F.col(at)
+        upper = F.col(f"_v_{end}").isNull() | (F.col(at) < F.col(f"_v_{end}"))
+    cond = (F.col(key) == F.col(f"_v_{key}")) & lower & upper
     n = versions.count()
     right = F.broadcast(v) if n <= broadcast_max_rows else v
     out = facts.join(right, cond, "left")

@@ -260,8 +260,7 @@ def _fold_group(spec: DimensionSpec):
             s = state.iloc[0]
             cur = (tuple(_norm(s[c]) for c in tracked), s["changed_at"], int(s["version"]))
         rows = []
-        for r in recs.itertuples(index=False):
-            rd = r._asdict()
+        for rd in recs.to_dict("records"):
             vals = tuple(_norm(rd[c]) for c in tracked)
             if cur is None:
                 action, version = "first", 1
