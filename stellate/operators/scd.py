@@ -9,7 +9,7 @@ next version's start.
 
 Type 2 applied batch by batch, where a record no later than its key's current
 version is discarded as late, needs the state left by the records before it.
-That fold runs per business key in ``applyInPandas`` (:func:`fold_scd2`).
+That fold runs per business key in one sorted ``mapInPandas`` pass (:func:`fold_scd2`).
 
 Type 1 keeps the latest record per key (``max_by``, aggregated map-side) and
 overwrites the stored row, keeping its surrogate key.
@@ -244,40 +244,47 @@ def fold_schema(spec: DimensionSpec) -> T.StructType:
     return struct(", ".join(fields))
 
 
-def _fold_group(spec: DimensionSpec):
+def _fold_partitions(spec: DimensionSpec):
+    """A ``mapInPandas`` function folding key-clustered, sorted rows.
+
+    Rows arrive hash-partitioned by business key and sorted by (key, state
+    row first, apply position, changed_at), so one pass with a little state
+    per key folds every key; a key may span Arrow batches.
+    """
+    bk = spec.business_key
     tracked = list(spec.tracked)
-    attrs = list(spec.attributes)
     out_cols = [f.name for f in fold_schema(spec).fields]
 
     def _norm(v):
         return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = pdf[pdf["_state"]]
-        recs = pdf[~pdf["_state"]].sort_values(["_seq", "changed_at"], kind="stable")
-        cur = None
-        if len(state):
-            s = state.iloc[0]
-            cur = (tuple(_norm(s[c]) for c in tracked), s["changed_at"], int(s["version"]))
-        rows = []
-        for rd in recs.to_dict("records"):
-            vals = tuple(_norm(rd[c]) for c in tracked)
-            if cur is None:
-                action, version = "first", 1
-            elif not rd["changed_at"] > cur[1]:
-                action, version = "late", None
-            elif vals != cur[0]:
-                action, version = "next", cur[2] + 1
-            else:
-                action, version = "unchanged", None
-            if version is not None:
-                cur = (vals, rd["changed_at"], version)
-            row = {c: rd.get(c) for c in out_cols}
-            row["action"], row["version"] = action, version
-            rows.append(row)
-        out = pd.DataFrame(rows, columns=out_cols)
-        out["version"] = out["version"].astype("Int32")
-        return out
+    def fold(batches):
+        key, cur = object(), None
+        for pdf in batches:
+            rows = []
+            for rd in pdf.to_dict("records"):
+                if rd[bk] != key:
+                    key, cur = rd[bk], None
+                vals = tuple(_norm(rd[c]) for c in tracked)
+                if rd["_state"]:
+                    cur = (vals, rd["changed_at"], int(rd["version"]))
+                    continue
+                if cur is None:
+                    action, version = "first", 1
+                elif not rd["changed_at"] > cur[1]:
+                    action, version = "late", None
+                elif vals != cur[0]:
+                    action, version = "next", cur[2] + 1
+                else:
+                    action, version = "unchanged", None
+                if version is not None:
+                    cur = (vals, rd["changed_at"], version)
+                row = {c: rd.get(c) for c in out_cols}
+                row["action"], row["version"] = action, version
+                rows.append(row)
+            out = pd.DataFrame(rows, columns=out_cols)
+            out["version"] = out["version"].astype("Int32")
+            yield out
 
     return fold
 
@@ -297,9 +304,10 @@ def fold_scd2(
     opens the ``next`` version; the first record of an unknown key opens
     version 1 (``first``); the rest are ``unchanged``. One row per record.
 
-    The fold is sequential within a key, so it runs in ``applyInPandas``
-    grouped by business key; keys are processed in parallel. Only keys that
-    occur in ``records`` are read from ``current``.
+    The fold is sequential within a key, so after one shuffle by business
+    key each task sorts its rows and folds them in a single ``mapInPandas``
+    pass; keys are processed in parallel. Only keys that occur in
+    ``records`` are read from ``current``.
     """
     bk = spec.business_key
     cols = [bk, *spec.attributes, "changed_at", "batch_id"]
@@ -311,8 +319,10 @@ def fold_scd2(
         F.col("version").cast("int"),
         F.lit(True).alias("_state"),
     )
-    both = recs.unionByName(cur)
-    return both.groupBy(bk).applyInPandas(_fold_group(spec), fold_schema(spec))
+    both = recs.unionByName(cur).repartition(bk).sortWithinPartitions(
+        bk, F.col("_state").desc(), F.col("_seq").asc_nulls_first(), "changed_at"
+    )
+    return both.mapInPandas(_fold_partitions(spec), fold_schema(spec))
 
 
 def apply_fold(
