@@ -56,9 +56,6 @@ def warehouse_load_restart_job(
         .limit(1)
         .select("batch_id")
     )
-    half = wh.read("fact_order").limit(0).unionByName(
-        fact_rows(wh).limit(0).select(wh.read("fact_order").columns)
-    )
     partial = feeds.orders.join(nxt, "batch_id", "left_semi").select(
         F.lit(-1).cast("bigint").alias("order_key"), "order_id", F.lit(None).cast("bigint").alias("customer_key"),
         F.lit(None).cast("bigint").alias("product_key"), F.lit(None).cast("int").alias("date_key"),
@@ -68,7 +65,6 @@ def warehouse_load_restart_job(
         F.col("status").alias("order_status"), F.lit(JOB_AS_OF).cast("timestamp").alias("created_at"),
         "batch_id", F.lit(None).cast("int").alias("date_month"),
     )
-    _ = half
     wh.append("fact_order", partial)
     run_incremental(spark, feeds, manifest, wh, datetime(2026, 1, 6))
     return fact_rows(wh).select(*INCREMENTAL_COLUMNS)

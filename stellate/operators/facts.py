@@ -71,7 +71,6 @@ def refused_batches(
     stored_ids: DataFrame | None = None,
 ) -> DataFrame:
     """``seq`` values of the batches a sequential load would refuse."""
-    spark = survivors.sparkSession
     per = survivors.groupBy("order_id", seq).agg(F.count(F.lit(1)).alias("_n"))
     dup = per.where(F.col("_n") >= 2).select("order_id", seq)
     if stored_ids is not None:
@@ -122,7 +121,6 @@ def refused_batches(
         if left == 0 or left == undecided:
             break
         undecided = left
-    _ = spark
     return status.where(F.col("_status") == "refused").select(seq)
 
 

@@ -201,7 +201,6 @@ def scd1_upsert(
     s = stored.alias("s")
     n = latest.alias("n")
     joined = s.join(n, F.col(f"s.{bk}") == F.col(f"n.{bk}"), "full_outer")
-    matched = F.col(f"s.{bk}").isNotNull() & F.col(f"n.{bk}").isNotNull()
     take_new = F.col(f"n.{bk}").isNotNull()
     if only_newer:
         newer = F.struct(F.col("n.changed_at"), F.col("n.batch_id")) > F.struct(
@@ -223,7 +222,6 @@ def scd1_upsert(
     start = max_key(stored, sk)
     kept = merged.where(F.col(sk).isNotNull())
     fresh = assign_surrogate_keys(merged.where(F.col(sk).isNull()).drop(sk), sk, [bk], start)
-    _ = matched
     return conform(kept.unionByName(fresh), spec)
 
 

@@ -145,7 +145,6 @@ def full_warehouse_load(
     prod, prod_q = clean_products(feeds.products)
     load_dimension_full(wh, cust, cust_q, CUSTOMER, as_of)
     load_dimension_full(wh, prod, prod_q, PRODUCT, as_of)
-    before = wh.read("fact_order").count()
     load, _ = append_orders(wh, feeds.orders, as_of)
     ts = F.lit(as_of).cast("timestamp")
     counts = [
@@ -160,7 +159,6 @@ def full_warehouse_load(
             wh.read("fact_order").count(),
         ),
     ]
-    _ = before
     audit = spark.createDataFrame(
         [(as_of, *c) for c in counts],
         "run_at timestamp, table_name string, rows_read bigint, rows_rejected bigint, "
