@@ -55,7 +55,7 @@ SELECT product_id, trim(name, {_WS}) AS product_name, trim(category, {_WS}) AS c
 FROM product_feed WHERE length(trim(name, {_WS})) > 0
 """
 
-_ORDER_DAY = (
+ORDER_DAY_SQL = (
     "CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
     "THEN CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) "
     "WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
@@ -65,7 +65,7 @@ _ORDER_DAY = (
 CLEAN_ORDERS_SQL = f"""
 WITH o AS (
   SELECT *, {_number_sql('quantity', '1.0')} AS q, {_number_sql('unit_price', '0.0')} AS p,
-         {_ORDER_DAY} AS d
+         {ORDER_DAY_SQL} AS d
   FROM order_feed)
 SELECT order_id, customer_id, product_id, q AS quantity, p AS unit_price, q * p AS total_amount,
        0.0 AS discount_amount, 0.1 * q * p AS tax_amount, 5.0 AS shipping_amount,

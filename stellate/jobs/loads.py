@@ -13,6 +13,7 @@ from stellate.operators.cleaning import clean_customers, clean_products
 from stellate.operators.joins import lookup_join
 from stellate.operators.keys import assign_surrogate_keys, max_key
 from stellate.operators.scd import build_scd2
+from stellate.operators.quality import scd2_integrity
 from stellate.plans import reports
 from stellate.plans.full_load import (
     FACT_COLUMNS,
@@ -127,59 +128,6 @@ def fact_key_integrity(wh: Warehouse) -> DataFrame:
     return totals.select(F.inline(F.array(*rows)))
 
 
-def scd2_integrity(dim: DataFrame, name: str, business_key: str, surrogate_key: str) -> DataFrame:
-    """Members, versions, current rows and violations of a type 2 dimension."""
-    w = F.col
-    wv = Window.partitionBy(business_key).orderBy("version")
-    d = dim.select(business_key, surrogate_key, "version", "effective_date", "end_date", "is_current")
-    d = d.withColumn("_next_eff", F.lead("effective_date").over(wv)).withColumn(
-        "_gap", F.lead("version").over(wv)
-    )
-    per_key = d.groupBy(business_key).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(w("is_current")).alias("_cur"),
-        F.min("version").alias("_minv"),
-        F.max("version").alias("_maxv"),
-        F.count_distinct("version").alias("_dv"),
-        F.count_if(w("_next_eff").isNotNull() & ~w("end_date").eqNullSafe(w("_next_eff"))).alias("_bad_chain"),
-        F.count_if(w("_next_eff").isNull() & w("end_date").isNotNull() & w("is_current")).alias("_open_end"),
-        F.count_if(w("is_current") & w("end_date").isNotNull()).alias("_cur_end"),
-    )
-    bad = (
-        (w("_cur") != 1)
-        | (w("_minv") != 1)
-        | (w("_maxv") != w("_n"))
-        | (w("_dv") != w("_n"))
-        | (w("_bad_chain") > 0)
-        | (w("_cur_end") > 0)
-    )
-    # Per-key findings and duplicated surrogate keys, summed in one aggregate.
-    zero = F.lit(0).cast("bigint")
-    keys = per_key.select(
-        F.lit(1).cast("bigint").alias("members"),
-        w("_n").cast("bigint").alias("versions"),
-        w("_cur").cast("bigint").alias("current_rows"),
-        bad.cast("bigint").alias("_bad"),
-    )
-    dups = (
-        dim.groupBy(surrogate_key)
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .where(w("_c") > 1)
-        .select(zero.alias("members"), zero.alias("versions"), zero.alias("current_rows"), F.lit(1).cast("bigint").alias("_bad"))
-    )
-    return keys.unionByName(dups).agg(
-        F.lit(name).alias("dimension"),
-        F.coalesce(F.sum("members"), zero).alias("members"),
-        F.coalesce(F.sum("versions"), zero).alias("versions"),
-        F.coalesce(F.sum("current_rows"), zero).alias("current_rows"),
-        F.coalesce(F.sum("_bad"), zero).alias("violations"),
-    )
-
-
-class IntegrityError(RuntimeError):
-    """A built dimension breaks the type 2 rules; the load must stop."""
-
-
 def scd2_integrity_check_job(spark: SparkSession, folder: str) -> DataFrame:
     wh = full_warehouse(spark, folder)
     out = scd2_integrity(wh.read("dim_customer"), "dim_customer", "customer_id", "customer_key").unionByName(
@@ -188,14 +136,6 @@ def scd2_integrity_check_job(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def assert_scd2_integrity(wh: Warehouse) -> None:
-    """Fail when either type 2 dimension has violations."""
-    for table, bk, sk in (("dim_customer", "customer_id", "customer_key"), ("dim_product", "product_id", "product_key")):
-        v = scd2_integrity(wh.read(table), table, bk, sk).first()["violations"]
-        if v:
-            raise IntegrityError(f"{table} has {v} type 2 violations")
-
-
 def new_order_keys_job(spark: SparkSession, folder: str, split: datetime = datetime(2024, 1, 1)) -> DataFrame:
     """Order ids of the later delivery that the earlier one has not stored."""
     feed = read_feed(spark, folder, "order_feed").select("order_id", "received_at")

@@ -7,7 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stellate.jobs.cleaning import ORDER_DAY_SQL as _ORDER_DAY
+from stellate.jobs.cleaning import CLEAN_CUSTOMERS_SQL as _CLEAN_CUSTOMERS
+from stellate.jobs.cleaning import CLEAN_PRODUCTS_SQL as _CLEAN_PRODUCTS
+from stellate.jobs.cleaning import CLEAN_ORDERS_SQL as _CLEAN_ORDERS
 from stellate.jobs.common import full_warehouse
+from stellate.jobs.dimensions import CUSTOMER_HISTORY_SQL as _HC
+from stellate.jobs.dimensions import PRODUCT_HISTORY_SQL as _HP
 from stellate.operators.joins import asof_join, lookup_join
 from stellate.operators.cleaning import clean_orders
 from stellate.plans import reports
@@ -99,7 +105,7 @@ def revenue_by_city_at_order_time_job(spark: SparkSession, folder: str) -> DataF
     dc = wh.read("dim_customer").select("customer_id", "city", "effective_date", "end_date")
     f = asof_join(f, dc, "customer_id", "_at")
     return f.groupBy((F.col("date_key") / 10000).cast("int").alias("year"), "city").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        reports.order_count().alias("total_orders"),
         reports.exact_sum("total_amount").alias("total_revenue"),
     )
 
@@ -135,3 +141,207 @@ def sales_fact_rows(wh) -> DataFrame:
             "profit_margin"
         ),
     )
+
+
+# Reference SQL (DuckDB) over the feed tables, for tests of the jobs above.
+# FULL_LOAD_SQL states the full load: batches in ascending batch_id, a batch
+# refused when a not-yet-loaded id occurs twice among its surviving rows (a
+# recursive step per batch carries the refused list), the first accepted row
+# of an id loaded, later ones skipped.
+
+FULL_LOAD_SQL = f"""
+WITH RECURSIVE
+c AS ({_CLEAN_ORDERS}),
+hc AS ({_HC}),
+hp AS ({_HP}),
+cc AS (SELECT customer_id, version AS customer_version FROM hc WHERE is_current),
+pc AS (SELECT product_id, version AS product_version FROM hp WHERE is_current),
+s AS (SELECT c.*, cc.customer_version, pc.product_version FROM c JOIN cc USING (customer_id) JOIN pc USING (product_id)),
+b AS (SELECT batch_id, CAST(row_number() OVER (ORDER BY batch_id) AS INTEGER) AS i FROM (SELECT DISTINCT batch_id FROM s)),
+sb AS (SELECT s.*, b.i FROM s JOIN b USING (batch_id)),
+steps(i, refused) AS (
+  SELECT 0, []::INTEGER[]
+  UNION ALL
+  SELECT st.i + 1,
+         CASE WHEN EXISTS (
+             SELECT x.order_id FROM sb x
+             WHERE x.i = st.i + 1
+               AND NOT EXISTS (SELECT 1 FROM sb y WHERE y.order_id = x.order_id AND y.i <= st.i
+                               AND NOT list_contains(st.refused, y.i))
+             GROUP BY x.order_id HAVING count(*) >= 2)
+              THEN list_append(st.refused, st.i + 1) ELSE st.refused END
+  FROM steps st WHERE st.i < (SELECT coalesce(max(i), 0) FROM b)),
+refused AS (SELECT unnest(refused) AS i FROM steps WHERE i = (SELECT coalesce(max(i), 0) FROM b)),
+acc AS (SELECT * FROM sb WHERE i NOT IN (SELECT i FROM refused)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY i) AS rk FROM acc),
+facts AS (SELECT * FROM ranked WHERE rk = 1),
+cal AS (
+  SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+         monthname(d) AS month_name, isodow(d) IN (6, 7) AS is_weekend,
+         CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key
+  FROM range(TIMESTAMP '2020-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 DAY) t(d))
+"""
+
+FULL_WAREHOUSE_LOAD_SQL = FULL_LOAD_SQL + """
+SELECT order_id, customer_id, customer_version, product_id, product_version, date_key, quantity,
+       unit_price, total_amount, tax_amount, order_status, batch_id FROM facts
+"""
+
+ORDER_REJECTS_SQL = FULL_LOAD_SQL + f"""
+SELECT order_id, customer_id, product_id, batch_id, 'bad_date' AS reason FROM order_feed
+WHERE ({_ORDER_DAY}) IS NULL
+UNION ALL
+SELECT order_id, customer_id, product_id, batch_id,
+       CASE WHEN customer_id NOT IN (SELECT customer_id FROM cc) THEN 'unknown_customer' ELSE 'unknown_product' END
+FROM c WHERE customer_id NOT IN (SELECT customer_id FROM cc) OR product_id NOT IN (SELECT product_id FROM pc)
+UNION ALL
+SELECT order_id, customer_id, product_id, batch_id, 'duplicate_in_batch' FROM sb WHERE i IN (SELECT i FROM refused)
+"""
+
+
+def _monthly(bounds: str = "") -> str:
+    return FULL_LOAD_SQL + f"""
+SELECT cal.year, cal.month, cal.month_name, count(DISTINCT order_id) AS total_orders,
+       sum(total_amount) AS total_revenue, avg(total_amount) AS avg_order_value,
+       sum(quantity) AS total_quantity_sold
+FROM facts JOIN cal USING (date_key) {bounds}
+GROUP BY ALL ORDER BY 1, 2
+"""
+
+
+MONTHLY_SALES_SUMMARY_SQL = _monthly()
+MONTHLY_SALES_SUMMARY_RANGE_SQL = _monthly("WHERE cal.date BETWEEN DATE '2023-01-01' AND DATE '2023-06-30'")
+REVENUE_TREND_SQL = f"SELECT year, month, month_name, total_revenue FROM ({MONTHLY_SALES_SUMMARY_SQL})"
+
+CUSTOMER_SPEND_SQL = FULL_LOAD_SQL + """
+SELECT customer_id, any_value(coalesce(h.customer_name, '')) AS customer_name,
+       any_value(coalesce(h.city, '')) AS city, any_value(coalesce(h.country, '')) AS country,
+       count(DISTINCT order_id) AS total_orders, sum(total_amount) AS total_spent,
+       avg(total_amount) AS avg_order_value, TIMESTAMP '2026-01-05 00:00:00' AS last_order_date
+FROM facts JOIN hc h USING (customer_id) WHERE h.is_current GROUP BY customer_id
+"""
+
+CUSTOMER_ANALYSIS_SQL = f"""
+SELECT customer_name, city, country, total_orders, total_spent, avg_order_value, last_order_date
+FROM ({CUSTOMER_SPEND_SQL})
+"""
+
+CUSTOMER_SEGMENT_ASSIGNMENT_SQL = f"""
+SELECT customer_id, total_spent,
+       CASE WHEN total_spent <= 0 THEN NULL WHEN total_spent <= 100 THEN 'Bronze'
+            WHEN total_spent <= 500 THEN 'Silver' WHEN total_spent <= 1000 THEN 'Gold' ELSE 'Platinum' END AS segment
+FROM ({CUSTOMER_SPEND_SQL})
+"""
+
+CUSTOMER_SEGMENT_SHARES_SQL = f"""
+WITH a AS ({CUSTOMER_SEGMENT_ASSIGNMENT_SQL}),
+l AS (SELECT * FROM (VALUES ('Bronze'), ('Silver'), ('Gold'), ('Platinum')) t(segment)),
+n AS (SELECT segment, count(*) AS customers FROM a WHERE segment IS NOT NULL GROUP BY segment)
+SELECT l.segment, coalesce(n.customers, 0) AS customers,
+       CASE WHEN (SELECT count(*) FROM a WHERE segment IS NOT NULL) > 0
+            THEN 100.0 * coalesce(n.customers, 0) / (SELECT count(*) FROM a WHERE segment IS NOT NULL) END AS share_pct
+FROM l LEFT JOIN n USING (segment)
+"""
+
+PRODUCT_PERFORMANCE_SQL = FULL_LOAD_SQL + """
+SELECT any_value(h.product_name) AS product_name, any_value(h.category) AS category, any_value(h.brand) AS brand,
+       count(DISTINCT order_id) AS total_orders, sum(quantity) AS total_quantity_sold,
+       sum(total_amount) AS total_revenue, avg(unit_price) AS avg_unit_price
+FROM facts JOIN hp h USING (product_id) WHERE h.is_current GROUP BY product_id
+"""
+
+REVENUE_BY_CATEGORY_MONTH_SQL = FULL_LOAD_SQL + """
+SELECT cal.year, cal.month, h.category, count(DISTINCT order_id) AS total_orders,
+       sum(total_amount) AS total_revenue, sum(quantity) AS total_quantity_sold
+FROM facts JOIN cal USING (date_key) JOIN hp h USING (product_id) WHERE h.is_current GROUP BY ALL
+"""
+
+REVENUE_BY_COUNTRY_YEAR_SQL = FULL_LOAD_SQL + """
+SELECT cal.year, coalesce(h.country, '') AS country, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT order_id) AS total_orders, sum(total_amount) AS total_revenue
+FROM facts JOIN cal USING (date_key) JOIN hc h USING (customer_id) WHERE h.is_current GROUP BY ALL
+"""
+
+WEEKEND_WEEKDAY_REVENUE_SQL = FULL_LOAD_SQL + """
+SELECT cal.year, cal.is_weekend, count(DISTINCT order_id) AS total_orders,
+       sum(total_amount) AS total_revenue, avg(total_amount) AS avg_order_value
+FROM facts JOIN cal USING (date_key) GROUP BY ALL
+"""
+
+ORDERS_OUTSIDE_CALENDAR_SQL = FULL_LOAD_SQL + """
+SELECT CAST(date_key // 10000 AS INTEGER) AS year, count(*) AS facts, sum(total_amount) AS total_amount
+FROM facts WHERE date_key NOT IN (SELECT date_key FROM cal) GROUP BY ALL
+"""
+
+ORDER_KEY_LOOKUP_ASOF_SQL = FULL_LOAD_SQL + """
+SELECT f.order_id, f.customer_id, vc.version AS customer_version, f.product_id,
+       vp.version AS product_version, f.order_date
+FROM facts f
+LEFT JOIN hc vc ON vc.customer_id = f.customer_id AND vc.effective_date <= CAST(f.order_date AS TIMESTAMP)
+     AND (vc.end_date IS NULL OR CAST(f.order_date AS TIMESTAMP) < vc.end_date)
+LEFT JOIN hp vp ON vp.product_id = f.product_id AND vp.effective_date <= CAST(f.order_date AS TIMESTAMP)
+     AND (vp.end_date IS NULL OR CAST(f.order_date AS TIMESTAMP) < vp.end_date)
+"""
+
+REVENUE_BY_CITY_AT_ORDER_TIME_SQL = FULL_LOAD_SQL + """
+SELECT CAST(f.date_key // 10000 AS INTEGER) AS year, vc.city, count(DISTINCT f.order_id) AS total_orders,
+       sum(f.total_amount) AS total_revenue
+FROM facts f
+LEFT JOIN hc vc ON vc.customer_id = f.customer_id AND vc.effective_date <= CAST(f.order_date AS TIMESTAMP)
+     AND (vc.end_date IS NULL OR CAST(f.order_date AS TIMESTAMP) < vc.end_date)
+GROUP BY ALL
+"""
+
+IGNORED_ORDER_RESENDS_SQL = FULL_LOAD_SQL + """
+SELECT r.order_id, r.batch_id, f.batch_id AS loaded_batch_id,
+       (r.quantity, r.unit_price, r.date_key, r.order_status)
+         IS DISTINCT FROM (f.quantity, f.unit_price, f.date_key, f.order_status) AS changed
+FROM ranked r JOIN facts f USING (order_id) WHERE r.rk > 1
+"""
+
+SALES_FACT_BUILD_SQL = FULL_LOAD_SQL + """
+SELECT f.order_id AS sale_id, f.product_id, f.date_key, f.quantity AS quantity_sold, f.unit_price,
+       f.total_amount AS total_revenue, f.quantity * h.cost AS cost_of_goods,
+       f.total_amount - f.quantity * h.cost AS gross_profit,
+       CASE WHEN f.total_amount <> 0 THEN (f.total_amount - f.quantity * h.cost) / f.total_amount END AS profit_margin
+FROM facts f JOIN hp h ON h.product_id = f.product_id AND h.is_current
+"""
+
+PRODUCT_PROFIT_SUMMARY_SQL = f"""
+WITH s AS ({SALES_FACT_BUILD_SQL}),
+hp2 AS ({_HP})
+SELECT s.product_id, any_value(h.product_name) AS product_name, count(sale_id) AS sales,
+       sum(total_revenue) AS total_revenue, sum(cost_of_goods) AS cost_of_goods, sum(gross_profit) AS gross_profit,
+       CASE WHEN sum(total_revenue) <> 0 THEN sum(gross_profit) / sum(total_revenue) END AS profit_margin
+FROM s JOIN hp2 h ON h.product_id = s.product_id AND h.is_current GROUP BY s.product_id
+"""
+
+FACT_BATCH_DUPLICATE_CHECK_SQL = FULL_LOAD_SQL + """
+SELECT any_value(r.batch_id) AS batch_id,
+       (SELECT count(*) FROM (
+          SELECT x.order_id FROM sb x WHERE x.i = r.i
+            AND NOT EXISTS (SELECT 1 FROM acc y WHERE y.order_id = x.order_id AND y.i < r.i)
+          GROUP BY x.order_id HAVING count(*) >= 2)) AS duplicate_ids,
+       count(*) AS rows_refused
+FROM sb r WHERE r.i IN (SELECT i FROM refused) GROUP BY r.i
+"""
+
+FACT_KEY_INTEGRITY_CHECK_SQL = FULL_LOAD_SQL + """
+SELECT 'customer_key' AS key_column, count(*) AS facts, 0 AS null_keys, 0 AS dangling, 0 AS not_current FROM facts
+UNION ALL SELECT 'product_key', count(*), 0, 0, 0 FROM facts
+UNION ALL SELECT 'date_key', count(*), 0, count(*) FILTER (WHERE date_key NOT IN (SELECT date_key FROM cal)), 0 FROM facts
+"""
+
+LOAD_COUNTS_SQL = FULL_LOAD_SQL + f"""
+SELECT 'dim_customer' AS table_name, (SELECT count(*) FROM customer_feed) AS rows_read,
+       (SELECT count(*) FROM customer_feed) - (SELECT count(*) FROM ({_CLEAN_CUSTOMERS})) AS rows_rejected,
+       0 AS rows_skipped, (SELECT count(*) FROM hc) AS rows_written
+UNION ALL
+SELECT 'dim_product', (SELECT count(*) FROM product_feed),
+       (SELECT count(*) FROM product_feed) - (SELECT count(*) FROM ({_CLEAN_PRODUCTS})), 0, (SELECT count(*) FROM hp)
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM cal), 0, 0, (SELECT count(*) FROM cal)
+UNION ALL
+SELECT 'fact_order', (SELECT count(*) FROM order_feed),
+       (SELECT count(*) FROM order_feed) - (SELECT count(*) FROM ranked), (SELECT count(*) FROM ranked WHERE rk > 1),
+       (SELECT count(*) FROM facts)
+"""

@@ -136,6 +136,8 @@ def load_order_batches(
     (``order_id``, ``batch_id``, and the compared measures); their ids are
     skipped. Stored keys are joined, never collected.
     """
+    # Cleaning and key lookup feed facts, rejects and skips: compute them once.
+    resolved = resolved.checkpoint()
     misses = resolved.where(F.col("reason").isNotNull())
     survivors = resolved.where(F.col("reason").isNull()).drop("reason")
     stored_ids = stored.select("order_id").distinct() if stored is not None else None
@@ -165,6 +167,7 @@ def load_order_batches(
         .withColumn("_first_batch", F.first("batch_id").over(first))
         .withColumn("_first_vals", F.first(vals).over(first))
     )
+    ranked = ranked.checkpoint()
     is_fact = (F.col("_rank") == 1) & F.col("_stored_batch").isNull()
     facts = ranked.where(is_fact).drop(
         "_rank", "_first_seq", "_first_batch", "_first_vals", "_stored_batch", "_stored_vals"

@@ -21,6 +21,7 @@ from stellate.operators.cleaning import clean_customers, clean_orders, clean_pro
 from stellate.operators.facts import OrderLoad, load_order_batches, resolve_keys
 from stellate.operators.joins import lookup_join
 from stellate.operators.keys import assign_surrogate_keys, key_map, max_key
+from stellate.operators.quality import assert_scd2_integrity
 from stellate.operators.scd import build_scd2
 from stellate.plans.warehouse import Warehouse
 from stellate.schemas import CUSTOMER, PRODUCT, DimensionSpec
@@ -112,7 +113,7 @@ def append_orders(
     resolved = resolve_keys(ok, customer_map, product_map)
     result = load_order_batches(resolved, seq, stored_facts(wh))
     start = max_key(wh.read("fact_order"), "order_key")
-    facts = result.facts.checkpoint()
+    facts = result.facts
     keyed = assign_surrogate_keys(facts, "order_key", ["order_id"], start).withColumn(
         "created_at", F.lit(as_of).cast("timestamp")
     ).withColumn("date_month", month_key("date_key"))
@@ -145,6 +146,8 @@ def full_warehouse_load(
     prod, prod_q = clean_products(feeds.products)
     load_dimension_full(wh, cust, cust_q, CUSTOMER, as_of)
     load_dimension_full(wh, prod, prod_q, PRODUCT, as_of)
+    for spec in (CUSTOMER, PRODUCT):
+        assert_scd2_integrity(wh.read(spec.table), spec.table, spec.business_key, spec.surrogate_key)
     load, _ = append_orders(wh, feeds.orders, as_of)
     ts = F.lit(as_of).cast("timestamp")
     counts = [

@@ -164,7 +164,7 @@ def run_incremental(
         ),
     )
     result = load_order_batches(resolved, "_seq", stored_facts(wh))
-    facts = result.facts.checkpoint()
+    facts = result.facts
     start = max_key(wh.read("fact_order"), "order_key")
     keyed = assign_surrogate_keys(facts, "order_key", ["order_id"], start).withColumn(
         "created_at", F.lit(as_of).cast("timestamp")

@@ -32,6 +32,17 @@ def exact_avg(col: str | Column) -> Column:
     return F.sum(c.cast(f"decimal(38,{MONEY_SCALE})")).cast("double") / F.count(c)
 
 
+def order_count() -> Column:
+    """Number of distinct orders among fact rows.
+
+    ``fact_order`` holds one row per order id by construction (loads skip
+    stored ids and refuse batches repeating a new id; the integrity checks
+    verify it), so a plain count is the exact distinct count and spares a
+    shuffle of every (group, order id) pair.
+    """
+    return F.count("order_id")
+
+
 def _current(dim: DataFrame, cols) -> DataFrame:
     return dim.where(F.col("is_current")).select(*cols)
 
@@ -43,10 +54,17 @@ def star(
     product_cols=(),
     with_calendar: bool = False,
     current_only: bool = True,
+    months: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Facts joined to their customer and product rows (current ones only by
-    default) and optionally to the calendar, which drops facts outside it."""
-    f = wh.read("fact_order").select(*{*fact_cols, "customer_key", "product_key", "date_key"})
+    default) and optionally to the calendar, which drops facts outside it.
+
+    ``months`` (first and last ``yyyyMM``) prunes fact partitions at the scan.
+    """
+    f = wh.read("fact_order")
+    if months is not None:
+        f = f.where(F.col("date_month").between(months[0], months[1]))
+    f = f.select(*{*fact_cols, "customer_key", "product_key", "date_key"})
     dc = wh.read("dim_customer")
     dp = wh.read("dim_product")
     if current_only:
@@ -65,15 +83,15 @@ def monthly_sales_summary(wh: Warehouse, start: date | None = None, end: date |
     The date bounds apply only when both are given (both days included);
     they are typed values, never text pasted into a query.
     """
-    f = star(wh, ["order_id", "total_amount", "quantity"], with_calendar=True)
-    if start is not None and end is not None:
+    bounded = start is not None and end is not None
+    months = ((start.year * 100 + start.month), (end.year * 100 + end.month)) if bounded else None
+    f = star(wh, ["order_id", "total_amount", "quantity"], with_calendar=True, months=months)
+    if bounded:
         f = f.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-        lo, hi = (start.year * 100 + start.month), (end.year * 100 + end.month)
-        f = f.where(((F.col("date_key") / 100).cast("int")).between(lo, hi))
     return (
         f.groupBy("year", "month", "month_name")
         .agg(
-            F.count_distinct("order_id").alias("total_orders"),
+            order_count().alias("total_orders"),
             exact_sum("total_amount").alias("total_revenue"),
             exact_avg("total_amount").alias("avg_order_value"),
             exact_sum("quantity").alias("total_quantity_sold"),
@@ -88,7 +106,7 @@ def revenue_trend(wh: Warehouse) -> DataFrame:
 
 def _customer_spend(f: DataFrame) -> DataFrame:
     return f.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        order_count().alias("total_orders"),
         exact_sum("total_amount").alias("total_spent"),
         exact_avg("total_amount").alias("avg_order_value"),
         F.max("created_at").alias("last_order_date"),
@@ -136,7 +154,7 @@ def product_performance(wh: Warehouse) -> DataFrame:
         "inner",
     )
     agg = f.groupBy("product_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        order_count().alias("total_orders"),
         exact_sum("quantity").alias("total_quantity_sold"),
         exact_sum("total_amount").alias("total_revenue"),
         exact_avg("unit_price").alias("avg_unit_price"),
@@ -226,7 +244,7 @@ def customer_segment_shares(wh: Warehouse, edges=SEGMENT_EDGES, names=SEGMENT_NA
 def revenue_by_category_month(wh: Warehouse) -> DataFrame:
     f = star(wh, ["order_id", "total_amount", "quantity"], product_cols=["category"], with_calendar=True)
     return f.groupBy("year", "month", "category").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        order_count().alias("total_orders"),
         exact_sum("total_amount").alias("total_revenue"),
         exact_sum("quantity").alias("total_quantity_sold"),
     )
@@ -236,7 +254,7 @@ def revenue_by_country_year(wh: Warehouse) -> DataFrame:
     f = star(wh, ["order_id", "total_amount"], customer_cols=["customer_id", "country"], with_calendar=True)
     return f.groupBy("year", F.coalesce("country", F.lit("")).alias("country")).agg(
         F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("order_id").alias("total_orders"),
+        order_count().alias("total_orders"),
         exact_sum("total_amount").alias("total_revenue"),
     )
 
@@ -244,7 +262,7 @@ def revenue_by_country_year(wh: Warehouse) -> DataFrame:
 def weekend_weekday_revenue(wh: Warehouse) -> DataFrame:
     f = star(wh, ["order_id", "total_amount"], with_calendar=True)
     return f.groupBy("year", "is_weekend").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        order_count().alias("total_orders"),
         exact_sum("total_amount").alias("total_revenue"),
         exact_avg("total_amount").alias("avg_order_value"),
     )

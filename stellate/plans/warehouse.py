@@ -7,6 +7,8 @@ of their new content so a table is never overwritten while it is read.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -35,10 +37,16 @@ class Warehouse:
         return self.spark.createDataFrame([], TABLES[table])
 
     def create_tables(self, tables=None) -> None:
-        """Create every table that is absent, empty, with its declared schema."""
-        for t in tables or TABLES:
-            if not self.exists(t):
-                self._write(self.empty(t), t, "overwrite")
+        """Create every table that is absent, empty, with its declared schema.
+
+        The small create jobs are submitted from threads so they run side by
+        side instead of one after another.
+        """
+        absent = [t for t in (tables or TABLES) if not self.exists(t)]
+        if not absent:
+            return
+        with ThreadPoolExecutor(max_workers=min(8, len(absent))) as pool:
+            list(pool.map(lambda t: self._write(self.empty(t), t, "overwrite"), absent))
 
     def read(self, table: str) -> DataFrame:
         try:
@@ -49,8 +57,12 @@ class Warehouse:
     def _write(self, df: DataFrame, table: str, mode: str) -> None:
         schema = TABLES[table]
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        w = df.write.mode(mode)
         parts = PARTITION_COLUMNS.get(table)
+        if parts:
+            # Adaptive rebalancing by the partition columns: files of a useful
+            # size per month, a large month split over several tasks.
+            df = df.hint("rebalance", *parts)
+        w = df.write.mode(mode)
         if parts:
             w = w.partitionBy(*parts)
         w.parquet(self.path(table))

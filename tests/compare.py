@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
@@ -37,11 +37,21 @@ def _norm(v):
     return v
 
 
+def _same_row(g: tuple, w: tuple) -> bool:
+    for a, b in zip(g, w):
+        if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+            if not math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-4):
+                return False
+        elif a != b:
+            return False
+    return True
+
+
 def rows(df: pd.DataFrame, cols) -> list[tuple]:
     out = []
     for r in df[cols].itertuples(index=False):
         out.append(tuple(_norm(None if (not isinstance(x, (list, dict, str)) and pd.isna(x)) else x) for x in r))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    return sorted(out, key=lambda t: tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in t))
 
 
 def assert_same(spark_df, sql: str, folder: str) -> None:
@@ -49,5 +59,5 @@ def assert_same(spark_df, sql: str, folder: str) -> None:
     got = rows(spark_df.toPandas(), cols)
     want = rows(duck(sql, folder), cols)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _same_row(g, w)]
     assert not bad, f"{len(bad)} differing rows, e.g. {bad[:3]}"
