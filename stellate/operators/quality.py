@@ -153,3 +153,23 @@ def assert_scd2_integrity(dim: DataFrame, name: str, business_key: str, surrogat
     v = scd2_integrity(dim, name, business_key, surrogate_key).first()["violations"]
     if v:
         raise IntegrityError(f"{name} has {v} type 2 violations")
+
+
+class ConstraintError(RuntimeError):
+    """A batch breaks a key or NOT NULL constraint; nothing of it is written."""
+
+
+def check_constraints(df: DataFrame, table: str, unique=(), not_null=()) -> None:
+    """Fail before a write when ``unique`` columns repeat or ``not_null``
+    columns hold nulls, as declared keys would; one aggregation pass."""
+    aggs = [F.count_if(F.col(c).isNull()).alias(f"null__{c}") for c in not_null]
+    found = {}
+    if aggs:
+        found = df.agg(*aggs).first().asDict()
+    bad = {k[6:]: v for k, v in found.items() if v}
+    if unique:
+        dups = df.groupBy(*unique).count().where(F.col("count") > 1).limit(1).count()
+        if dups:
+            raise ConstraintError(f"{table}: key ({', '.join(unique)}) is not unique")
+    if bad:
+        raise ConstraintError(f"{table}: nulls in NOT NULL column(s) {bad}")

@@ -21,7 +21,7 @@ from stellate.operators.cleaning import clean_customers, clean_orders, clean_pro
 from stellate.operators.facts import OrderLoad, load_order_batches, resolve_keys
 from stellate.operators.joins import lookup_join
 from stellate.operators.keys import assign_surrogate_keys, key_map, max_key
-from stellate.operators.quality import assert_scd2_integrity
+from stellate.operators.quality import assert_scd2_integrity, check_constraints
 from stellate.operators.scd import build_scd2
 from stellate.plans.warehouse import Warehouse
 from stellate.schemas import CUSTOMER, PRODUCT, DimensionSpec
@@ -117,6 +117,11 @@ def append_orders(
     keyed = assign_surrogate_keys(facts, "order_key", ["order_id"], start).withColumn(
         "created_at", F.lit(as_of).cast("timestamp")
     ).withColumn("date_month", month_key("date_key"))
+    check_constraints(
+        keyed,
+        "fact_order",
+        not_null=("order_id", "customer_key", "product_key", "date_key", "quantity", "unit_price", "total_amount"),
+    )
     wh.append("fact_order", keyed)
     rejects = bad.select("order_id", "customer_id", "product_id", "batch_id", "reason").unionByName(
         result.rejects.select("order_id", "customer_id", "product_id", "batch_id", "reason")
