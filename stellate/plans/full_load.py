@@ -23,7 +23,7 @@ from stellate.operators.joins import lookup_join
 from stellate.operators.keys import assign_surrogate_keys, key_map, max_key
 from stellate.operators.quality import assert_scd2_integrity, check_constraints
 from stellate.operators.scd import build_scd2
-from stellate.plans.warehouse import Warehouse
+from stellate.plans.warehouse import Warehouse, run_concurrently
 from stellate.schemas import CUSTOMER, PRODUCT, DimensionSpec
 from stellate.sources.feeds import read_feed
 
@@ -122,15 +122,17 @@ def append_orders(
         "fact_order",
         not_null=("order_id", "customer_key", "product_key", "date_key", "quantity", "unit_price", "total_amount"),
     )
-    wh.append("fact_order", keyed)
     rejects = bad.select("order_id", "customer_id", "product_id", "batch_id", "reason").unionByName(
         result.rejects.select("order_id", "customer_id", "product_id", "batch_id", "reason")
     )
-    wh.append("order_rejects", rejects.withColumn("rejected_at", F.lit(as_of).cast("timestamp")))
-    wh.append(
-        "skipped_orders",
-        result.skipped.select(
-            "order_id", "batch_id", "loaded_batch_id", "changed", F.lit(as_of).cast("timestamp").alias("skipped_at")
+    run_concurrently(
+        lambda: wh.append("fact_order", keyed),
+        lambda: wh.append("order_rejects", rejects.withColumn("rejected_at", F.lit(as_of).cast("timestamp"))),
+        lambda: wh.append(
+            "skipped_orders",
+            result.skipped.select(
+                "order_id", "batch_id", "loaded_batch_id", "changed", F.lit(as_of).cast("timestamp").alias("skipped_at")
+            ),
         ),
     )
     return OrderLoad(facts=facts, rejects=rejects, skipped=result.skipped, refused=result.refused), bad
@@ -149,8 +151,11 @@ def full_warehouse_load(
     days = load_calendar(wh, calendar_start, calendar_end)
     cust, cust_q = clean_customers(feeds.customers)
     prod, prod_q = clean_products(feeds.products)
-    load_dimension_full(wh, cust, cust_q, CUSTOMER, as_of)
-    load_dimension_full(wh, prod, prod_q, PRODUCT, as_of)
+    # The two dimensions are independent: their jobs run side by side.
+    run_concurrently(
+        lambda: load_dimension_full(wh, cust, cust_q, CUSTOMER, as_of),
+        lambda: load_dimension_full(wh, prod, prod_q, PRODUCT, as_of),
+    )
     for spec in (CUSTOMER, PRODUCT):
         assert_scd2_integrity(wh.read(spec.table), spec.table, spec.business_key, spec.surrogate_key)
     load, _ = append_orders(wh, feeds.orders, as_of)

@@ -33,7 +33,7 @@ from stellate.operators.joins import asof_join
 from stellate.operators.keys import assign_surrogate_keys, max_key
 from stellate.operators.scd import apply_fold, fold_scd2
 from stellate.plans.full_load import Feeds, load_calendar, quarantine_rows, stored_facts
-from stellate.plans.warehouse import Warehouse
+from stellate.plans.warehouse import Warehouse, run_concurrently
 from stellate.schemas import CUSTOMER, PRODUCT, DimensionSpec
 
 ENTITY_FEEDS = {"customers": "customers", "products": "products", "orders": "orders"}
@@ -147,8 +147,10 @@ def run_incremental(
     if wh.read("dim_date").isEmpty():
         load_calendar(wh)
     batches = pending_batches(manifest, wh.read("processed_batches"), stop_before).checkpoint()
-    cust_fold = _apply_dimension(wh, feeds.customers, batches, "customers", CUSTOMER, clean_customers, as_of)
-    prod_fold = _apply_dimension(wh, feeds.products, batches, "products", PRODUCT, clean_products, as_of)
+    cust_fold, prod_fold = run_concurrently(
+        lambda: _apply_dimension(wh, feeds.customers, batches, "customers", CUSTOMER, clean_customers, as_of),
+        lambda: _apply_dimension(wh, feeds.products, batches, "products", PRODUCT, clean_products, as_of),
+    )
 
     order_seqs = batches.where(F.col("entity") == "orders").select("batch_id", "_seq")
     ok, bad = clean_orders(feeds.orders.join(F.broadcast(order_seqs), "batch_id", "left_semi"))
@@ -169,13 +171,14 @@ def run_incremental(
     keyed = assign_surrogate_keys(facts, "order_key", ["order_id"], start).withColumn(
         "created_at", F.lit(as_of).cast("timestamp")
     ).withColumn("date_month", month_key("date_key"))
-    wh.append("fact_order", keyed)
     cols = ["order_id", "customer_id", "product_id", "batch_id", "reason"]
     rejects = bad.select(*cols).unionByName(result.rejects.select(*cols))
-    wh.append("order_rejects", rejects.withColumn("rejected_at", F.lit(as_of).cast("timestamp")))
-    wh.append(
-        "pending_orders",
-        result.rejects.where(F.col("reason").isin("unknown_customer", "unknown_product")),
+    run_concurrently(
+        lambda: wh.append("fact_order", keyed),
+        lambda: wh.append("order_rejects", rejects.withColumn("rejected_at", F.lit(as_of).cast("timestamp"))),
+        lambda: wh.append(
+            "pending_orders", result.rejects.where(F.col("reason").isin("unknown_customer", "unknown_product"))
+        ),
     )
     wh.append(
         "processed_batches",

@@ -16,6 +16,15 @@ from pyspark.sql.utils import AnalysisException
 from stellate.schemas import PARTITION_COLUMNS, TABLES
 
 
+def run_concurrently(*steps) -> list:
+    """Run independent steps (each a function submitting Spark jobs) from
+    threads, so their jobs share the cluster instead of queueing; the first
+    error is raised after all have finished."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(s) for s in steps]
+    return [f.result() for f in futures]
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
