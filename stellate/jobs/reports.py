@@ -345,3 +345,12 @@ SELECT 'fact_order', (SELECT count(*) FROM order_feed),
        (SELECT count(*) FROM order_feed) - (SELECT count(*) FROM ranked), (SELECT count(*) FROM ranked WHERE rk > 1),
        (SELECT count(*) FROM facts)
 """
+
+# The second of two fact loads split by each batch's first arrival: with
+# batches arriving in batch order, its facts are the full load's facts of
+# the later batches.
+INCREMENTAL_FACT_LOAD_SQL = FULL_LOAD_SQL + """
+SELECT order_id, batch_id, total_amount FROM facts
+WHERE batch_id IN (SELECT batch_id FROM order_feed GROUP BY batch_id
+                   HAVING min(received_at) >= TIMESTAMP '2024-01-01 00:00:00')
+"""
