@@ -169,8 +169,10 @@ def load_dimensions_only(spark: SparkSession, wh: Warehouse, feeds: Feeds, as_of
     load_calendar(wh)
     c, cq = clean_customers(feeds.customers)
     p, pq = clean_products(feeds.products)
-    load_dimension_full(wh, c, cq, CUSTOMER, as_of)
-    load_dimension_full(wh, p, pq, PRODUCT, as_of)
+    wh.append(
+        "quarantine",
+        load_dimension_full(wh, c, cq, CUSTOMER, as_of).unionByName(load_dimension_full(wh, p, pq, PRODUCT, as_of)),
+    )
 
 
 def incremental_fact_load_job(

@@ -15,8 +15,9 @@ rows of the id are skipped.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,12 @@ class OrderLoad:
     rejects: DataFrame
     skipped: DataFrame
     refused: DataFrame
+    cached: list = field(default_factory=list)
+
+    def release(self) -> None:
+        """Drop the cached intermediate rows once the outputs are written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def resolve_keys(
@@ -70,9 +77,15 @@ def refused_batches(
     seq: str = "batch_id",
     stored_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """``seq`` values of the batches a sequential load would refuse."""
-    per = survivors.groupBy("order_id", seq).agg(F.count(F.lit(1)).alias("_n"))
-    dup = per.where(F.col("_n") >= 2).select("order_id", seq)
+    """``seq`` values of the batches a sequential load would refuse.
+
+    ``survivors`` may carry ``_n``, the count of surviving rows of its
+    (order id, batch); only rows with ``_n`` of 2 or more, and the other
+    occurrences of their ids, are looked at after that.
+    """
+    if "_n" not in survivors.columns:
+        survivors = survivors.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("order_id", seq)))
+    dup = survivors.where(F.col("_n") >= 2).select("order_id", seq).distinct()
     if stored_ids is not None:
         dup = dup.join(stored_ids, "order_id", "left_anti")
     dup = dup.checkpoint()
@@ -81,7 +94,15 @@ def refused_batches(
     if dup_batches.isEmpty():
         return dup_batches
     # Earlier batches holding each duplicated id (null when there are none).
-    occ = per.join(ids, "order_id", "left_semi").select("order_id", F.col(seq).alias("_prev"))
+    # The duplicated ids are few; they are broadcast when their count allows.
+    n_ids = ids.count()
+    id_side = F.broadcast(ids) if n_ids <= 1_000_000 else ids
+    occ = (
+        survivors.select("order_id", seq)
+        .join(id_side, "order_id", "left_semi")
+        .distinct()
+        .select("order_id", F.col(seq).alias("_prev"))
+    )
     pairs = (
         dup.join(occ, "order_id", "left")
         .where(F.col("_prev") < F.col(seq))
@@ -136,13 +157,25 @@ def load_order_batches(
     (``order_id``, ``batch_id``, and the compared measures); their ids are
     skipped. Stored keys are joined, never collected.
     """
-    # Cleaning and key lookup feed facts, rejects and skips: compute them once.
-    resolved = resolved.checkpoint()
-    misses = resolved.where(F.col("reason").isNotNull())
+    # Cleaning and key lookup feed facts, rejects and skips: compute them
+    # once, hash-partitioned by order id. Every later step groups or windows
+    # by order id (alone or with the batch), which this partitioning already
+    # satisfies, so the batch is shuffled once. The cache keeps the
+    # partitioning (a lost block is recomputed from its lineage).
+    # The surviving-row count per (order id, batch) is a window in the same
+    # plan, so the repartition by order id already satisfies it.
+    per_batch = Window.partitionBy("order_id", seq)
+    resolved = (
+        resolved.repartition("order_id")
+        .withColumn("_n", F.count(F.when(F.col("reason").isNull(), 1)).over(per_batch))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    misses = resolved.where(F.col("reason").isNotNull()).drop("_n")
     survivors = resolved.where(F.col("reason").isNull()).drop("reason")
     stored_ids = stored.select("order_id").distinct() if stored is not None else None
     refused = refused_batches(survivors, seq, stored_ids)
     # The refused list has at most one row per batch: a bounded broadcast.
+    survivors = survivors.drop("_n")
     refused_rows = survivors.join(F.broadcast(refused), seq, "left_semi").withColumn(
         "reason", F.lit("duplicate_in_batch")
     )
@@ -167,13 +200,13 @@ def load_order_batches(
         .withColumn("_first_batch", F.first("batch_id").over(first))
         .withColumn("_first_vals", F.first(vals).over(first))
     )
-    ranked = ranked.checkpoint()
+    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
     is_fact = (F.col("_rank") == 1) & F.col("_stored_batch").isNull()
     facts = ranked.where(is_fact).drop(
         "_rank", "_first_seq", "_first_batch", "_first_vals", "_stored_batch", "_stored_vals"
     )
     skipped = ranked.where(~is_fact).select(
-        *[c for c in resolved.columns if c != "reason"],
+        *[c for c in resolved.columns if c not in ("reason", "_n")],
         F.when(F.col("_stored_batch").isNotNull(), F.lit(None).cast("bigint"))
         .otherwise(F.col("_first_seq"))
         .alias("loaded_seq"),
@@ -181,4 +214,4 @@ def load_order_batches(
         (~F.coalesce(F.col("_stored_vals"), F.col("_first_vals")).eqNullSafe(vals)).alias("changed"),
     )
     rejects = misses.unionByName(refused_rows)
-    return OrderLoad(facts=facts, rejects=rejects, skipped=skipped, refused=refused)
+    return OrderLoad(facts=facts, rejects=rejects, skipped=skipped, refused=refused, cached=[resolved, ranked])

@@ -66,12 +66,14 @@ def quarantine_rows(q: DataFrame, spec: DimensionSpec, as_of: datetime) -> DataF
 
 def load_dimension_full(
     wh: Warehouse, clean: DataFrame, quarantined: DataFrame, spec: DimensionSpec, as_of: datetime
-) -> None:
-    """Rebuild a type 2 dimension from a whole cleaned feed; stored versions keep their keys."""
+) -> DataFrame:
+    """Rebuild a type 2 dimension from a whole cleaned feed; stored versions
+    keep their keys. Returns the quarantine rows for the caller to write, so
+    loads running side by side never write one table at the same time."""
     stored = wh.read(spec.table)
     dim = build_scd2(clean, spec, as_of, stored=stored)
     wh.overwrite(spec.table, dim)
-    wh.append("quarantine", quarantine_rows(quarantined, spec, as_of))
+    return quarantine_rows(quarantined, spec, as_of)
 
 
 def current_maps(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -135,7 +137,7 @@ def append_orders(
             ),
         ),
     )
-    return OrderLoad(facts=facts, rejects=rejects, skipped=result.skipped, refused=result.refused), bad
+    return OrderLoad(facts=facts, rejects=rejects, skipped=result.skipped, refused=result.refused, cached=result.cached), bad
 
 
 def full_warehouse_load(
@@ -152,13 +154,15 @@ def full_warehouse_load(
     cust, cust_q = clean_customers(feeds.customers)
     prod, prod_q = clean_products(feeds.products)
     # The two dimensions are independent: their jobs run side by side.
-    run_concurrently(
+    q_cust, q_prod = run_concurrently(
         lambda: load_dimension_full(wh, cust, cust_q, CUSTOMER, as_of),
         lambda: load_dimension_full(wh, prod, prod_q, PRODUCT, as_of),
     )
+    wh.append("quarantine", q_cust.unionByName(q_prod))
     for spec in (CUSTOMER, PRODUCT):
         assert_scd2_integrity(wh.read(spec.table), spec.table, spec.business_key, spec.surrogate_key)
     load, _ = append_orders(wh, feeds.orders, as_of)
+    load.release()
     ts = F.lit(as_of).cast("timestamp")
     counts = [
         ("dim_customer", feeds.customers.count(), cust_q.count(), 0, wh.read("dim_customer").count()),

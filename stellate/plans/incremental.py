@@ -116,8 +116,7 @@ def _apply_dimension(
     folded = fold_scd2(clean, current, spec).checkpoint()
     new_dim = apply_fold(stored, folded, spec, as_of)
     wh.overwrite(spec.table, new_dim)
-    wh.append("quarantine", quarantine_rows(quarantined, spec, as_of))
-    return folded
+    return folded, quarantine_rows(quarantined, spec, as_of)
 
 
 def _version_timeline(wh: Warehouse, spec: DimensionSpec, fold: DataFrame) -> DataFrame:
@@ -147,10 +146,11 @@ def run_incremental(
     if wh.read("dim_date").isEmpty():
         load_calendar(wh)
     batches = pending_batches(manifest, wh.read("processed_batches"), stop_before).checkpoint()
-    cust_fold, prod_fold = run_concurrently(
+    (cust_fold, q_cust), (prod_fold, q_prod) = run_concurrently(
         lambda: _apply_dimension(wh, feeds.customers, batches, "customers", CUSTOMER, clean_customers, as_of),
         lambda: _apply_dimension(wh, feeds.products, batches, "products", PRODUCT, clean_products, as_of),
     )
+    wh.append("quarantine", q_cust.unionByName(q_prod))
 
     order_seqs = batches.where(F.col("entity") == "orders").select("batch_id", "_seq")
     ok, bad = clean_orders(feeds.orders.join(F.broadcast(order_seqs), "batch_id", "left_semi"))
@@ -180,6 +180,7 @@ def run_incremental(
             "pending_orders", result.rejects.where(F.col("reason").isin("unknown_customer", "unknown_product"))
         ),
     )
+    result.release()
     wh.append(
         "processed_batches",
         batches.select("batch_id", "entity", "opened_at", F.lit(as_of).cast("timestamp").alias("processed_at")),
