@@ -354,3 +354,19 @@ SELECT order_id, batch_id, total_amount FROM facts
 WHERE batch_id IN (SELECT batch_id FROM order_feed GROUP BY batch_id
                    HAVING min(received_at) >= TIMESTAMP '2024-01-01 00:00:00')
 """
+
+
+def new_vs_returning_customers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.new_vs_returning_customers(full_warehouse(spark, folder))
+
+
+NEW_VS_RETURNING_CUSTOMERS_SQL = FULL_LOAD_SQL + """,
+pm AS (SELECT date_key // 100 AS ym, customer_id, sum(total_amount) AS rev FROM facts GROUP BY ALL),
+fm AS (SELECT customer_id, min(ym) AS first_ym FROM pm GROUP BY ALL)
+SELECT CAST(ym // 100 AS INTEGER) AS year, CAST(ym % 100 AS INTEGER) AS month, count(*) AS customers,
+       count(*) FILTER (WHERE ym = first_ym) AS new_customers,
+       count(*) FILTER (WHERE ym <> first_ym) AS returning_customers,
+       coalesce(sum(rev) FILTER (WHERE ym = first_ym), 0) AS new_customer_revenue,
+       coalesce(sum(rev) FILTER (WHERE ym <> first_ym), 0) AS returning_customer_revenue
+FROM pm JOIN fm USING (customer_id) GROUP BY ALL
+"""

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 256
+# Fixed, so keys never depend on cluster size; large enough that numbering
+# runs in up to this many tasks, small enough to broadcast the offsets.
+DEFAULT_BUCKETS = 4096
 
 
 def assign_surrogate_keys(

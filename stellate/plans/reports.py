@@ -337,3 +337,40 @@ def dimension_asof(wh: Warehouse, spec: DimensionSpec, as_of: datetime) -> DataF
 def version_history(wh: Warehouse, spec: DimensionSpec, key_value: str) -> DataFrame:
     """Every version of one member, current included, in version order."""
     return wh.read(spec.table).where(F.col(spec.business_key) == F.lit(key_value)).orderBy("version")
+
+
+def new_vs_returning_customers(wh: Warehouse) -> DataFrame:
+    """Per order month: buying customers, those buying for the first time,
+    the returning rest, and the revenue of each group.
+
+    Facts are first reduced to one row per (month, customer) with map-side
+    partial aggregation, so a customer holding many orders costs one row per
+    month; first months come from those rows; the last grouping is by month.
+    """
+    f = lookup_join(
+        wh.read("fact_order").select("customer_key", "date_month", "total_amount"),
+        wh.read("dim_customer").select("customer_key", "customer_id"),
+        "customer_key",
+        "inner",
+    )
+    per = f.groupBy("date_month", "customer_id").agg(
+        F.sum(F.col("total_amount").cast(f"decimal(38,{MONEY_SCALE})")).alias("_rev")
+    )
+    firsts = per.groupBy("customer_id").agg(F.min("date_month").alias("_first"))
+    j = per.join(firsts, "customer_id")
+    is_new = F.col("date_month") == F.col("_first")
+    out = j.groupBy("date_month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(is_new).alias("new_customers"),
+        F.sum(F.when(is_new, F.col("_rev"))).cast("double").alias("new_customer_revenue"),
+        F.sum(F.when(~is_new, F.col("_rev"))).cast("double").alias("returning_customer_revenue"),
+    )
+    return out.select(
+        (F.col("date_month") / 100).cast("int").alias("year"),
+        (F.col("date_month") % 100).cast("int").alias("month"),
+        "customers",
+        "new_customers",
+        (F.col("customers") - F.col("new_customers")).alias("returning_customers"),
+        F.coalesce("new_customer_revenue", F.lit(0.0)).alias("new_customer_revenue"),
+        F.coalesce("returning_customer_revenue", F.lit(0.0)).alias("returning_customer_revenue"),
+    ).orderBy("year", "month")
