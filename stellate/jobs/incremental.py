@@ -155,6 +155,18 @@ def deferred_order_retry_job(spark: SparkSession, folder: str) -> DataFrame:
     for t in ("dim_customer", "dim_product", "dim_date", "fact_order", "pending_orders", "processed_batches"):
         wh.append(t, src.read(t))
     resolved = deferred_retries(wh, run.batches).checkpoint()
+    # An id loaded by a retry is loaded from then on: a regular fact of it
+    # from a later batch becomes a skip.
+    seq = run.batches.select("batch_id", F.col("_seq").alias("_fact_seq"))
+    later = (
+        wh.read("fact_order")
+        .join(F.broadcast(seq), "batch_id")
+        .join(resolved.select("order_id", "_t"), "order_id")
+        .where(F.col("_fact_seq") > F.col("_t"))
+        .select("order_id")
+    )
+    if not later.isEmpty():
+        wh.overwrite("fact_order", wh.read("fact_order").join(later, "order_id", "left_anti"))
     from stellate.operators.keys import assign_surrogate_keys, max_key
 
     start = max_key(wh.read("fact_order"), "order_key")

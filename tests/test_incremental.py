@@ -68,3 +68,25 @@ def test_replayed_stream_epoch_is_a_no_op(spark, scratch):
     once = sorted(tuple(r) for r in wh.read("dim_customer").collect())
     write(batch, 0)
     assert sorted(tuple(r) for r in wh.read("dim_customer").collect()) == once
+
+
+def test_deferred_retries_follow_the_batch_order(spark, scratch):
+    from stellate.jobs.incremental import deferred_retries
+
+    folder = sf("sf0.001")
+    feeds = Feeds.from_folder(spark, folder)
+    manifest = read_feed(spark, folder, "load_batches")
+    wh = Warehouse(spark, os.path.join(scratch, "d"))
+    run = run_incremental(spark, feeds, manifest, wh, AS_OF)
+    got = deferred_retries(wh, run.batches).collect()
+    seq = {r.batch_id: r._seq for r in run.batches.collect()}
+    regular = {r.order_id: seq[r.batch_id] for r in wh.read("fact_order").collect()}
+    pending = {}
+    for r in wh.read("pending_orders").collect():
+        pending.setdefault(r.order_id, []).append(r)
+    assert len({r.order_id for r in got}) == len(got)
+    for r in got:
+        assert r.order_id in pending
+        assert seq[r.loaded_after_batch_id] > seq[r.rejected_batch_id]
+        assert regular.get(r.order_id, 10**9) > seq[r.loaded_after_batch_id]
+        assert r.customer_version is not None and r.product_version is not None
