@@ -39,6 +39,7 @@ class OrderLoad:
     skipped: DataFrame
     refused: DataFrame
     cached: list = field(default_factory=list)
+    counts: dict = field(default_factory=dict)
 
     def release(self) -> None:
         """Drop the cached intermediate rows once the outputs are written."""

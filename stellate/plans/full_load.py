@@ -127,17 +127,24 @@ def append_orders(
     rejects = bad.select("order_id", "customer_id", "product_id", "batch_id", "reason").unionByName(
         result.rejects.select("order_id", "customer_id", "product_id", "batch_id", "reason")
     )
-    run_concurrently(
-        lambda: wh.append("fact_order", keyed),
-        lambda: wh.append("order_rejects", rejects.withColumn("rejected_at", F.lit(as_of).cast("timestamp"))),
+    written, rejected, skipped = run_concurrently(
+        lambda: wh.append("fact_order", keyed, count=True),
+        lambda: wh.append(
+            "order_rejects", rejects.withColumn("rejected_at", F.lit(as_of).cast("timestamp")), count=True
+        ),
         lambda: wh.append(
             "skipped_orders",
             result.skipped.select(
                 "order_id", "batch_id", "loaded_batch_id", "changed", F.lit(as_of).cast("timestamp").alias("skipped_at")
             ),
+            count=True,
         ),
     )
-    return OrderLoad(facts=facts, rejects=rejects, skipped=result.skipped, refused=result.refused, cached=result.cached), bad
+    counts = {"written": written, "rejected": rejected, "skipped": skipped}
+    load = OrderLoad(
+        facts=facts, rejects=rejects, skipped=result.skipped, refused=result.refused, cached=result.cached, counts=counts
+    )
+    return load, bad
 
 
 def full_warehouse_load(
@@ -158,21 +165,21 @@ def full_warehouse_load(
         lambda: load_dimension_full(wh, cust, cust_q, CUSTOMER, as_of),
         lambda: load_dimension_full(wh, prod, prod_q, PRODUCT, as_of),
     )
-    wh.append("quarantine", q_cust.unionByName(q_prod))
+    quarantined_customers = wh.append("quarantine", q_cust, count=True)
+    quarantined_products = wh.append("quarantine", q_prod, count=True)
     for spec in (CUSTOMER, PRODUCT):
         assert_scd2_integrity(wh.read(spec.table), spec.table, spec.business_key, spec.surrogate_key)
     load, _ = append_orders(wh, feeds.orders, as_of)
     load.release()
-    ts = F.lit(as_of).cast("timestamp")
     counts = [
-        ("dim_customer", feeds.customers.count(), cust_q.count(), 0, wh.read("dim_customer").count()),
-        ("dim_product", feeds.products.count(), prod_q.count(), 0, wh.read("dim_product").count()),
+        ("dim_customer", feeds.customers.count(), quarantined_customers, 0, wh.read("dim_customer").count()),
+        ("dim_product", feeds.products.count(), quarantined_products, 0, wh.read("dim_product").count()),
         ("dim_date", days, 0, 0, wh.read("dim_date").count()),
         (
             "fact_order",
             feeds.orders.count(),
-            wh.read("order_rejects").where(F.col("rejected_at") == ts).count(),
-            wh.read("skipped_orders").where(F.col("skipped_at") == ts).count(),
+            load.counts["rejected"],
+            load.counts["skipped"],
             wh.read("fact_order").count(),
         ),
     ]

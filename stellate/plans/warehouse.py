@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -76,8 +76,15 @@ class Warehouse:
             w = w.partitionBy(*parts)
         w.parquet(self.path(table))
 
-    def append(self, table: str, df: DataFrame) -> None:
-        self._write(df, table, "append")
+    def append(self, table: str, df: DataFrame, count: bool = False) -> int | None:
+        """Append rows; with ``count``, return how many were written, observed
+        during the write itself rather than by a second pass."""
+        if not count:
+            self._write(df, table, "append")
+            return None
+        obs = Observation(f"rows-{table}")
+        self._write(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, "append")
+        return int(obs.get["rows"])
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace a table's rows. The new rows are checkpointed first, so the
