@@ -149,6 +149,16 @@ def sales_fact_rows(wh) -> DataFrame:
 # recursive step per batch carries the refused list), the first accepted row
 # of an id loaded, later ones skipped.
 
+
+def _xsum(col: str) -> str:
+    """Exact sum in SQL: decimals summed, returned as a double (as the jobs do)."""
+    return f"CAST(sum(CAST({col} AS DECIMAL(38,10))) AS DOUBLE)"
+
+
+def _xavg(col: str) -> str:
+    return f"(CAST(sum(CAST({col} AS DECIMAL(38,10))) AS DOUBLE) / count({col}))"
+
+
 FULL_LOAD_SQL = f"""
 WITH RECURSIVE
 c AS ({_CLEAN_ORDERS}),
@@ -182,7 +192,7 @@ cal AS (
   FROM range(TIMESTAMP '2020-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 DAY) t(d))
 """
 
-FULL_WAREHOUSE_LOAD_SQL = FULL_LOAD_SQL + """
+FULL_WAREHOUSE_LOAD_SQL = FULL_LOAD_SQL + f"""
 SELECT order_id, customer_id, customer_version, product_id, product_version, date_key, quantity,
        unit_price, total_amount, tax_amount, order_status, batch_id FROM facts
 """
@@ -202,8 +212,8 @@ SELECT order_id, customer_id, product_id, batch_id, 'duplicate_in_batch' FROM sb
 def _monthly(bounds: str = "") -> str:
     return FULL_LOAD_SQL + f"""
 SELECT cal.year, cal.month, cal.month_name, count(DISTINCT order_id) AS total_orders,
-       sum(total_amount) AS total_revenue, avg(total_amount) AS avg_order_value,
-       sum(quantity) AS total_quantity_sold
+       {_xsum("total_amount")} AS total_revenue, {_xavg("total_amount")} AS avg_order_value,
+       {_xsum("quantity")} AS total_quantity_sold
 FROM facts JOIN cal USING (date_key) {bounds}
 GROUP BY ALL ORDER BY 1, 2
 """
@@ -213,11 +223,11 @@ MONTHLY_SALES_SUMMARY_SQL = _monthly()
 MONTHLY_SALES_SUMMARY_RANGE_SQL = _monthly("WHERE cal.date BETWEEN DATE '2023-01-01' AND DATE '2023-06-30'")
 REVENUE_TREND_SQL = f"SELECT year, month, month_name, total_revenue FROM ({MONTHLY_SALES_SUMMARY_SQL})"
 
-CUSTOMER_SPEND_SQL = FULL_LOAD_SQL + """
+CUSTOMER_SPEND_SQL = FULL_LOAD_SQL + f"""
 SELECT customer_id, any_value(coalesce(h.customer_name, '')) AS customer_name,
        any_value(coalesce(h.city, '')) AS city, any_value(coalesce(h.country, '')) AS country,
-       count(DISTINCT order_id) AS total_orders, sum(total_amount) AS total_spent,
-       avg(total_amount) AS avg_order_value, TIMESTAMP '2026-01-05 00:00:00' AS last_order_date
+       count(DISTINCT order_id) AS total_orders, {_xsum("total_amount")} AS total_spent,
+       {_xavg("total_amount")} AS avg_order_value, TIMESTAMP '2026-01-05 00:00:00' AS last_order_date
 FROM facts JOIN hc h USING (customer_id) WHERE h.is_current GROUP BY customer_id
 """
 
@@ -243,37 +253,37 @@ SELECT l.segment, coalesce(n.customers, 0) AS customers,
 FROM l LEFT JOIN n USING (segment)
 """
 
-PRODUCT_PERFORMANCE_SQL = FULL_LOAD_SQL + """
+PRODUCT_PERFORMANCE_SQL = FULL_LOAD_SQL + f"""
 SELECT any_value(h.product_name) AS product_name, any_value(h.category) AS category, any_value(h.brand) AS brand,
-       count(DISTINCT order_id) AS total_orders, sum(quantity) AS total_quantity_sold,
-       sum(total_amount) AS total_revenue, avg(unit_price) AS avg_unit_price
+       count(DISTINCT order_id) AS total_orders, {_xsum("quantity")} AS total_quantity_sold,
+       {_xsum("total_amount")} AS total_revenue, {_xavg("unit_price")} AS avg_unit_price
 FROM facts JOIN hp h USING (product_id) WHERE h.is_current GROUP BY product_id
 """
 
-REVENUE_BY_CATEGORY_MONTH_SQL = FULL_LOAD_SQL + """
+REVENUE_BY_CATEGORY_MONTH_SQL = FULL_LOAD_SQL + f"""
 SELECT cal.year, cal.month, h.category, count(DISTINCT order_id) AS total_orders,
-       sum(total_amount) AS total_revenue, sum(quantity) AS total_quantity_sold
+       {_xsum("total_amount")} AS total_revenue, {_xsum("quantity")} AS total_quantity_sold
 FROM facts JOIN cal USING (date_key) JOIN hp h USING (product_id) WHERE h.is_current GROUP BY ALL
 """
 
-REVENUE_BY_COUNTRY_YEAR_SQL = FULL_LOAD_SQL + """
+REVENUE_BY_COUNTRY_YEAR_SQL = FULL_LOAD_SQL + f"""
 SELECT cal.year, coalesce(h.country, '') AS country, count(DISTINCT customer_id) AS customers,
-       count(DISTINCT order_id) AS total_orders, sum(total_amount) AS total_revenue
+       count(DISTINCT order_id) AS total_orders, {_xsum("total_amount")} AS total_revenue
 FROM facts JOIN cal USING (date_key) JOIN hc h USING (customer_id) WHERE h.is_current GROUP BY ALL
 """
 
-WEEKEND_WEEKDAY_REVENUE_SQL = FULL_LOAD_SQL + """
+WEEKEND_WEEKDAY_REVENUE_SQL = FULL_LOAD_SQL + f"""
 SELECT cal.year, cal.is_weekend, count(DISTINCT order_id) AS total_orders,
-       sum(total_amount) AS total_revenue, avg(total_amount) AS avg_order_value
+       {_xsum("total_amount")} AS total_revenue, {_xavg("total_amount")} AS avg_order_value
 FROM facts JOIN cal USING (date_key) GROUP BY ALL
 """
 
-ORDERS_OUTSIDE_CALENDAR_SQL = FULL_LOAD_SQL + """
-SELECT CAST(date_key // 10000 AS INTEGER) AS year, count(*) AS facts, sum(total_amount) AS total_amount
+ORDERS_OUTSIDE_CALENDAR_SQL = FULL_LOAD_SQL + f"""
+SELECT CAST(date_key // 10000 AS INTEGER) AS year, count(*) AS facts, {_xsum("total_amount")} AS total_amount
 FROM facts WHERE date_key NOT IN (SELECT date_key FROM cal) GROUP BY ALL
 """
 
-ORDER_KEY_LOOKUP_ASOF_SQL = FULL_LOAD_SQL + """
+ORDER_KEY_LOOKUP_ASOF_SQL = FULL_LOAD_SQL + f"""
 SELECT f.order_id, f.customer_id, vc.version AS customer_version, f.product_id,
        vp.version AS product_version, f.order_date
 FROM facts f
@@ -283,23 +293,23 @@ LEFT JOIN hp vp ON vp.product_id = f.product_id AND vp.effective_date <= CAST(f.
      AND (vp.end_date IS NULL OR CAST(f.order_date AS TIMESTAMP) < vp.end_date)
 """
 
-REVENUE_BY_CITY_AT_ORDER_TIME_SQL = FULL_LOAD_SQL + """
+REVENUE_BY_CITY_AT_ORDER_TIME_SQL = FULL_LOAD_SQL + f"""
 SELECT CAST(f.date_key // 10000 AS INTEGER) AS year, vc.city, count(DISTINCT f.order_id) AS total_orders,
-       sum(f.total_amount) AS total_revenue
+       {_xsum("f.total_amount")} AS total_revenue
 FROM facts f
 LEFT JOIN hc vc ON vc.customer_id = f.customer_id AND vc.effective_date <= CAST(f.order_date AS TIMESTAMP)
      AND (vc.end_date IS NULL OR CAST(f.order_date AS TIMESTAMP) < vc.end_date)
 GROUP BY ALL
 """
 
-IGNORED_ORDER_RESENDS_SQL = FULL_LOAD_SQL + """
+IGNORED_ORDER_RESENDS_SQL = FULL_LOAD_SQL + f"""
 SELECT r.order_id, r.batch_id, f.batch_id AS loaded_batch_id,
        (r.quantity, r.unit_price, r.date_key, r.order_status)
          IS DISTINCT FROM (f.quantity, f.unit_price, f.date_key, f.order_status) AS changed
 FROM ranked r JOIN facts f USING (order_id) WHERE r.rk > 1
 """
 
-SALES_FACT_BUILD_SQL = FULL_LOAD_SQL + """
+SALES_FACT_BUILD_SQL = FULL_LOAD_SQL + f"""
 SELECT f.order_id AS sale_id, f.product_id, f.date_key, f.quantity AS quantity_sold, f.unit_price,
        f.total_amount AS total_revenue, f.quantity * h.cost AS cost_of_goods,
        f.total_amount - f.quantity * h.cost AS gross_profit,
@@ -311,12 +321,13 @@ PRODUCT_PROFIT_SUMMARY_SQL = f"""
 WITH s AS ({SALES_FACT_BUILD_SQL}),
 hp2 AS ({_HP})
 SELECT s.product_id, any_value(h.product_name) AS product_name, count(sale_id) AS sales,
-       sum(total_revenue) AS total_revenue, sum(cost_of_goods) AS cost_of_goods, sum(gross_profit) AS gross_profit,
-       CASE WHEN sum(total_revenue) <> 0 THEN sum(gross_profit) / sum(total_revenue) END AS profit_margin
+       {_xsum("total_revenue")} AS total_revenue, {_xsum("cost_of_goods")} AS cost_of_goods,
+       {_xsum("gross_profit")} AS gross_profit,
+       CASE WHEN {_xsum("total_revenue")} <> 0 THEN {_xsum("gross_profit")} / {_xsum("total_revenue")} END AS profit_margin
 FROM s JOIN hp2 h ON h.product_id = s.product_id AND h.is_current GROUP BY s.product_id
 """
 
-FACT_BATCH_DUPLICATE_CHECK_SQL = FULL_LOAD_SQL + """
+FACT_BATCH_DUPLICATE_CHECK_SQL = FULL_LOAD_SQL + f"""
 SELECT any_value(r.batch_id) AS batch_id,
        (SELECT count(*) FROM (
           SELECT x.order_id FROM sb x WHERE x.i = r.i
@@ -326,7 +337,7 @@ SELECT any_value(r.batch_id) AS batch_id,
 FROM sb r WHERE r.i IN (SELECT i FROM refused) GROUP BY r.i
 """
 
-FACT_KEY_INTEGRITY_CHECK_SQL = FULL_LOAD_SQL + """
+FACT_KEY_INTEGRITY_CHECK_SQL = FULL_LOAD_SQL + f"""
 SELECT 'customer_key' AS key_column, count(*) AS facts, 0 AS null_keys, 0 AS dangling, 0 AS not_current FROM facts
 UNION ALL SELECT 'product_key', count(*), 0, 0, 0 FROM facts
 UNION ALL SELECT 'date_key', count(*), 0, count(*) FILTER (WHERE date_key NOT IN (SELECT date_key FROM cal)), 0 FROM facts
@@ -349,7 +360,7 @@ SELECT 'fact_order', (SELECT count(*) FROM order_feed),
 # The second of two fact loads split by each batch's first arrival: with
 # batches arriving in batch order, its facts are the full load's facts of
 # the later batches.
-INCREMENTAL_FACT_LOAD_SQL = FULL_LOAD_SQL + """
+INCREMENTAL_FACT_LOAD_SQL = FULL_LOAD_SQL + f"""
 SELECT order_id, batch_id, total_amount FROM facts
 WHERE batch_id IN (SELECT batch_id FROM order_feed GROUP BY batch_id
                    HAVING min(received_at) >= TIMESTAMP '2024-01-01 00:00:00')
@@ -360,13 +371,13 @@ def new_vs_returning_customers_job(spark: SparkSession, folder: str) -> DataFram
     return reports.new_vs_returning_customers(full_warehouse(spark, folder))
 
 
-NEW_VS_RETURNING_CUSTOMERS_SQL = FULL_LOAD_SQL + """,
-pm AS (SELECT date_key // 100 AS ym, customer_id, sum(total_amount) AS rev FROM facts GROUP BY ALL),
+NEW_VS_RETURNING_CUSTOMERS_SQL = FULL_LOAD_SQL + f""",
+pm AS (SELECT date_key // 100 AS ym, customer_id, sum(CAST(total_amount AS DECIMAL(38,10))) AS rev FROM facts GROUP BY ALL),
 fm AS (SELECT customer_id, min(ym) AS first_ym FROM pm GROUP BY ALL)
 SELECT CAST(ym // 100 AS INTEGER) AS year, CAST(ym % 100 AS INTEGER) AS month, count(*) AS customers,
        count(*) FILTER (WHERE ym = first_ym) AS new_customers,
        count(*) FILTER (WHERE ym <> first_ym) AS returning_customers,
-       coalesce(sum(rev) FILTER (WHERE ym = first_ym), 0) AS new_customer_revenue,
-       coalesce(sum(rev) FILTER (WHERE ym <> first_ym), 0) AS returning_customer_revenue
+       coalesce(CAST(sum(rev) FILTER (WHERE ym = first_ym) AS DOUBLE), 0) AS new_customer_revenue,
+       coalesce(CAST(sum(rev) FILTER (WHERE ym <> first_ym) AS DOUBLE), 0) AS returning_customer_revenue
 FROM pm JOIN fm USING (customer_id) GROUP BY ALL
 """
