@@ -164,10 +164,14 @@ def load_order_batches(
     # satisfies, so the batch is shuffled once. The cache keeps the
     # partitioning (a lost block is recomputed from its lineage).
     # The surviving-row count per (order id, batch) is a window in the same
-    # plan, so the repartition by order id already satisfies it.
+    # plan, so the repartition by order id already satisfies it. A fixed
+    # partition count (the session's shuffle partitions) keeps adaptive
+    # execution from coalescing it, so the cache keeps this partitioning and
+    # the first-row window below needs no second shuffle.
     per_batch = Window.partitionBy("order_id", seq)
+    partitions = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     resolved = (
-        resolved.repartition("order_id")
+        resolved.repartition(partitions, "order_id")
         .withColumn("_n", F.count(F.when(F.col("reason").isNull(), 1)).over(per_batch))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
