@@ -177,7 +177,24 @@ def load_order_batches(
     )
     misses = resolved.where(F.col("reason").isNotNull()).drop("_n")
     survivors = resolved.where(F.col("reason").isNull()).drop("reason")
-    stored_ids = stored.select("order_id").distinct() if stored is not None else None
+    prior = None
+    stored_ids = None
+    if stored is not None:
+        # Only stored facts whose id re-arrives in this batch matter. They are
+        # picked by a semi join with the batch's ids and checkpointed, so no
+        # later step re-reads the fact table this load is appending to.
+        batch_ids = survivors.select("order_id").distinct()
+        prior = (
+            stored.join(batch_ids, "order_id", "left_semi")
+            .select(
+                "order_id",
+                F.col("batch_id").alias("_stored_batch"),
+                F.struct("quantity", "unit_price", "date_key", "order_status").alias("_stored_vals"),
+            )
+            .dropDuplicates(["order_id"])
+            .checkpoint()
+        )
+        stored_ids = prior.select("order_id")
     refused = refused_batches(survivors, seq, stored_ids)
     # The refused list has at most one row per batch: a bounded broadcast.
     survivors = survivors.drop("_n")
@@ -185,12 +202,7 @@ def load_order_batches(
         "reason", F.lit("duplicate_in_batch")
     )
     accepted = survivors.join(F.broadcast(refused), seq, "left_anti")
-    if stored is not None:
-        prior = stored.select(
-            "order_id",
-            F.col("batch_id").alias("_stored_batch"),
-            F.struct("quantity", "unit_price", "date_key", "order_status").alias("_stored_vals"),
-        ).dropDuplicates(["order_id"])
+    if prior is not None:
         accepted = accepted.join(prior, "order_id", "left")
     else:
         accepted = accepted.withColumn("_stored_batch", F.lit(None).cast("bigint")).withColumn(
