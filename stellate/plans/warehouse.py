@@ -7,6 +7,7 @@ of their new content so a table is never overwritten while it is read.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -82,7 +83,7 @@ class Warehouse:
         if not count:
             self._write(df, table, "append")
             return None
-        obs = Observation(f"rows-{table}")
+        obs = Observation(f"rows-{table}-{uuid.uuid4().hex[:8]}")
         self._write(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, "append")
         return int(obs.get["rows"])
 
