@@ -6,7 +6,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stellate.jobs.cleaning import CLEAN_CUSTOMERS_SQL, CLEAN_PRODUCTS_SQL
 from stellate.jobs.common import JOB_AS_OF, fresh_warehouse, full_warehouse
