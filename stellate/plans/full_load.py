@@ -71,8 +71,11 @@ def load_dimension_full(
     keep their keys. Returns the quarantine rows for the caller to write, so
     loads running side by side never write one table at the same time."""
     stored = wh.read(spec.table)
-    dim = build_scd2(clean, spec, as_of, stored=stored)
-    wh.overwrite(spec.table, dim)
+    if stored.isEmpty():
+        # Nothing stored: the new rows do not read the table they replace.
+        wh.overwrite(spec.table, build_scd2(clean, spec, as_of), reads_table=False)
+    else:
+        wh.overwrite(spec.table, build_scd2(clean, spec, as_of, stored=stored))
     return quarantine_rows(quarantined, spec, as_of)
 
 

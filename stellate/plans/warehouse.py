@@ -87,10 +87,11 @@ class Warehouse:
         self._write(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, "append")
         return int(obs.get["rows"])
 
-    def overwrite(self, table: str, df: DataFrame) -> None:
-        """Replace a table's rows. The new rows are checkpointed first, so the
-        overwrite never reads the files it deletes."""
-        self._write(df.checkpoint(), table, "overwrite")
+    def overwrite(self, table: str, df: DataFrame, reads_table: bool = True) -> None:
+        """Replace a table's rows. When the new rows are derived from the
+        table itself they are checkpointed first, so the overwrite never reads
+        the files it deletes; ``reads_table=False`` says they are not."""
+        self._write(df.checkpoint() if reads_table else df, table, "overwrite")
 
     def truncate(self, table: str) -> None:
         """Remove all rows, keeping the table and its schema."""

@@ -90,3 +90,25 @@ def test_deferred_retries_follow_the_batch_order(spark, scratch):
         assert seq[r.loaded_after_batch_id] > seq[r.rejected_batch_id]
         assert regular.get(r.order_id, 10**9) > seq[r.loaded_after_batch_id]
         assert r.customer_version is not None and r.product_version is not None
+
+
+def test_surrogate_keys_survive_a_second_run(spark, scratch):
+    from stellate.operators.cleaning import clean_customers
+    from stellate.operators.scd import build_scd2
+    from stellate.schemas import CUSTOMER
+
+    folder = sf("sf0.001")
+    clean, _ = clean_customers(read_feed(spark, folder, "customer_feed"))
+    wh = Warehouse(spark, os.path.join(scratch, "k"))
+    wh.create_tables(["dim_customer"])
+    cut = F.lit(datetime(2023, 1, 1)).cast("timestamp")
+    wh.overwrite("dim_customer", build_scd2(clean.where(F.col("changed_at") < cut), CUSTOMER, AS_OF))
+    first = {(r.customer_id, r.version): r.customer_key for r in wh.read("dim_customer").collect()}
+    wh.overwrite("dim_customer", build_scd2(clean, CUSTOMER, datetime(2026, 1, 6), stored=wh.read("dim_customer")))
+    second = {(r.customer_id, r.version): r.customer_key for r in wh.read("dim_customer").collect()}
+    assert len(set(second.values())) == len(second)
+    assert all(second[k] == v for k, v in first.items())
+    new = [v for k, v in second.items() if k not in first]
+    assert new and min(new) > max(first.values())
+    whole = {(r.customer_id, r.version) for r in build_scd2(clean, CUSTOMER, AS_OF).collect()}
+    assert set(second) == whole
