@@ -70,7 +70,7 @@ WITH o AS (
 SELECT order_id, customer_id, product_id, q AS quantity, p AS unit_price, q * p AS total_amount,
        0.0 AS discount_amount, 0.1 * q * p AS tax_amount, 5.0 AS shipping_amount,
        d AS order_date, CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key,
-       status AS order_status, received_at, batch_id
+       status AS order_status, received_at, batch_id, unit_price AS unit_price_text
 FROM o WHERE d IS NOT NULL
 """
 

@@ -209,7 +209,8 @@ def _fold_sql(name: str, clean_sql: str, entity: str, key: str, tracked: list[st
   FROM {name}_s s JOIN {name}_r r ON r.{key} = s.{key} AND r.rn = s.rn + 1),
 {name}_v AS (
   SELECT {key}, version, {', '.join(kept)}, seq AS from_seq,
-         lead(seq) OVER (PARTITION BY {key} ORDER BY version) AS to_seq
+         lead(seq) OVER (PARTITION BY {key} ORDER BY version) AS to_seq,
+         eff AS effective_date, lead(eff) OVER (PARTITION BY {key} ORDER BY version) AS end_date
   FROM {name}_s WHERE opened)"""
 
 
