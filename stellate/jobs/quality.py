@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stellate.functions.text import UNICODE_WHITESPACE
 
 from stellate.operators.quality import column_profile, manifest_reconcile, required_field_violations
-from stellate.sources.feeds import read_feed
+from stellate.sources.feeds import FEED_SCHEMAS, read_feed
 
 REQUIRED = {
     "customer_feed": ["customer_id", "name"],
@@ -69,3 +69,19 @@ SELECT j.batch_id, j.entity, j.declared_rows,
             ELSE 'match' END AS status
 FROM j
 """
+
+
+def _profile_sql(table: str) -> str:
+    parts = []
+    for f in FEED_SCHEMAS[table].fields:
+        text = f.dataType.typeName() == "string"
+        length = (f"min(length({f.name})), max(length({f.name}))" if text else "NULL, NULL")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+            f"count(*) - count({f.name}) AS null_count, count(DISTINCT {f.name}) AS distinct_count, "
+            f"{length.split(', ')[0]} AS min_length, {length.split(', ')[1]} AS max_length FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+FEED_COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(t) for t in REQUIRED)
