@@ -113,3 +113,7 @@ def landed_order_load_job(spark: SparkSession, folder: str) -> DataFrame:
         "order_id", F.col("batch_id").alias("file_id"), "customer_id", "customer_version", "product_id",
         "product_version", "date_key", "total_amount",
     )
+
+
+def csv_dropped_records_job(spark: SparkSession, folder: str) -> DataFrame:
+    return landed.csv_dropped_records(_parsed(spark, folder))

@@ -236,3 +236,11 @@ def file_audit(parsed: DataFrame) -> DataFrame:
         "file_id", "entity", "source", "format", "status",
         F.when(F.col("status").isin("http_error", "unparseable"), F.lit(0)).otherwise(F.col("records")).cast("bigint").alias("records"),
     )
+
+
+def csv_dropped_records(parsed: DataFrame) -> DataFrame:
+    """Per CSV file: records dropped by the CSV rules (an incomplete last
+    record or a field count that differs from the header's)."""
+    return parsed.where(
+        (F.col("kind") == "file") & (F.col("format") == "csv") & (F.col("http_status") == 200)
+    ).select("file_id", "entity", "status", "records", "dropped")
