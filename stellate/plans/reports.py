@@ -36,11 +36,12 @@ def order_count() -> Column:
     """Number of distinct orders among fact rows.
 
     ``fact_order`` holds one row per order id by construction (loads skip
-    stored ids and refuse batches repeating a new id; the integrity checks
-    verify it), so a plain count is the exact distinct count and spares a
-    shuffle of every (group, order id) pair.
+    stored ids and refuse batches repeating a new id) and order_id is never
+    null (checked before every write), so counting rows is the exact
+    distinct count: it spares a shuffle of every (group, order id) pair and
+    lets the scan skip the order id column.
     """
-    return F.count("order_id")
+    return F.count(F.lit(1))
 
 
 def _current(dim: DataFrame, cols) -> DataFrame:
