@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from stellate.llm.common import staged, table, word_count
 from stellate.llm.contamination import find_contamination
+from stellate.llm.main_text import extract_main_text
 from stellate.llm.mixing import mix_sources
 from stellate.llm.near_copies import find_near_copies
+from stellate.llm.repeated_text import remove_repeats
 from stellate.llm.repetition import judge_repetition
 from stellate.llm.secret_scan import scan_secrets
 from stellate.llm.sharding import shard_rows
@@ -29,6 +31,18 @@ URL_RULES = [
 ]
 
 
+def repeated_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    left = remove_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def main_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    found = extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
 def url_verdicts_job(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on each page's url. Pages carry their document's id as the
     number in the path; a document labelled toxic or of low quality is bad."""

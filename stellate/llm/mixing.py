@@ -113,7 +113,7 @@ def mix_sources(
         F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.struct("*")).alias("h"),
     )
-    buckets = min(4096, max(16, df.count() // ROWS_PER_BUCKET))
+    buckets = min(4096, max(256, df.count() // ROWS_PER_BUCKET))
     rows = rows.withColumn("bucket", F.pmod("h", F.lit(buckets)).cast("int"))
     sums = staged(rows.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "mix-sums")
     total = sums.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]

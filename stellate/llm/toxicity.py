@@ -1,9 +1,10 @@
 """Toxicity grades by ordinal regression on the words of a text.
 
-The model gives a text a score, the sum of its distinct words' weights, and
-compares it with one rising threshold for each grade: the chance of at least
-grade k is the logistic function of the score less threshold k. All grades
-share the weights. It is fitted to a bounded sample of graded texts.
+The model gives a text a score, the sum of the weights of its distinct words and
+word beginnings, and compares it with one rising threshold for each grade: the
+chance of at least grade k is the logistic function of the score less threshold
+k. All grades share the weights. It is fitted to a bounded sample of graded
+texts.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ SLOTS = 1 << 18
 
 
 def features(text: bytes | None) -> np.ndarray:
-    """Hashes of the distinct words of a text."""
-    return np.unique(np.fromiter((zlib.crc32(w) % SLOTS for w in set(plain_words(text))), dtype=np.int64))
+    """Hashes of the distinct words of a text and of their first bytes."""
+    words = set(plain_words(text))
+    parts = words | {w[:4] + b"-" for w in words}
+    return np.unique(np.fromiter((zlib.crc32(w) % SLOTS for w in parts), dtype=np.int64))
 
 
 @dataclass
@@ -39,14 +42,23 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scores[:, None], -60, 60)))
 
 
-def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, penalty: float = 1e-4, steps: int = 300, rate: float = 0.1) -> OrdinalModel:
-    """The model of greatest penalised likelihood, by Adam over all rows."""
+def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, penalty: float = 1e-4, steps: int = 100, rate: float = 0.03, least: int = 5) -> OrdinalModel:
+    """The model of greatest penalised likelihood, by Adam over all rows.
+
+    A feature counts by how much more, or less, often texts above grade 0 have
+    it, so that telling words outweigh the many rare ones. Those of fewer than
+    ``least`` texts don't count.
+    """
     top = int(grades.max(initial=0))
     if not top:
         return OrdinalModel(np.zeros(SLOTS), np.array([60.0]))
     used, slot = np.unique(np.concatenate(rows), return_inverse=True)
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
     n = len(grades)
+    graded = grades > 0
+    with_, without = (np.bincount(slot[side], minlength=len(used)) for side in (graded[row], ~graded[row]))
+    ratio = np.log((with_ + 1) / (graded.sum() + 2)) - np.log((without + 1) / ((~graded).sum() + 2))
+    scale = np.where(with_ + without >= least, np.sign(ratio) * np.abs(ratio) ** 1.5, 0.0)
     # Thresholds are a first value and positive steps, so that they stay in order.
     p = np.zeros(len(used) + top)
     share = [(grades >= k).mean() for k in range(1, top + 1)]
@@ -58,7 +70,7 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, penalty: float = 1e-
     for step in range(1, steps + 1):
         w, t = p[: len(used)], p[len(used) :]
         cuts = np.cumsum(np.r_[t[0], np.exp(t[1:])])
-        score = np.bincount(row, weights=w[slot], minlength=n)
+        score = np.bincount(row, weights=(w * scale)[slot], minlength=n)
         at_least = np.column_stack([np.ones(n), sigmoid(score[:, None] - cuts), np.zeros(n)])
         slope = at_least * (1 - at_least)
         i = np.arange(n)
@@ -68,17 +80,18 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, penalty: float = 1e-
         by_cut = np.array([-(up[grades == k].sum() - down[grades == k - 1].sum()) / n for k in range(1, top + 1)])
         by_step = np.cumsum(by_cut[::-1])[::-1].copy()
         by_step[1:] *= np.exp(t[1:])
-        grad = -np.r_[np.bincount(slot, weights=by_score[row], minlength=len(used)) - penalty * w, by_step]
+        by_weight = scale * np.bincount(slot, weights=by_score[row], minlength=len(used)) - penalty * w
+        grad = -np.r_[by_weight, by_step]
         mean = 0.9 * mean + 0.1 * grad
         square = 0.999 * square + 0.001 * grad**2
         p -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     weights = np.zeros(SLOTS)
-    weights[used] = p[: len(used)]
+    weights[used] = p[: len(used)] * scale
     t = p[len(used) :]
     return OrdinalModel(weights, np.cumsum(np.r_[t[0], np.exp(t[1:])]))
 
 
-def train_toxicity(docs: DataFrame, grades: DataFrame, text: str = "text", key: str = "doc_id", sample: int = 8000) -> OrdinalModel:
+def train_toxicity(docs: DataFrame, grades: DataFrame, text: str = "text", key: str = "doc_id", sample: int = 16_000) -> OrdinalModel:
     """A model fitted to at most ``sample`` documents of ``grades``.
 
     ``grades`` has (``key``, grade), with 0 for harmless. The sample goes by a

@@ -42,7 +42,7 @@ def test_a_widely_copied_key_is_an_example(spark):
     # Invented keys: one that every document holds, and one of a single owner.
     texts = [f"see ExampleKey0123456789abcDEF here {i}" + (" and OwnedKey9876543210xyzXYZ" if i == 3 else "") for i in range(9)]
     got = {r["doc_id"]: r for r in scan_secrets(documents(spark, texts)).collect()}
-    assert got[3]["n_owned"] == 1 and got[3]["n_copied"] == 1 and got[3]["spans"] == "owned:41:66"
+    assert got[3]["n_owned"] == 1 and got[3]["n_copied"] == 1 and got[3]["spans"] == "owned:42:66"
     assert got[2]["n_owned"] == 0 and got[2]["n_copied"] == 1 and got[2]["spans"] == ""
     assert scan_secrets(empty(spark)).count() == 0
 
