@@ -192,7 +192,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
             yield pd.concat(held)
 
     def home(row: np.ndarray) -> np.ndarray:
-        return (row.astype(np.uint64) % np.uint64(blocks)).astype(np.int64)
+        return (row.astype(np.uint32) % np.uint32(blocks)).astype(np.int64)
 
     def documents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in batches(frames):
@@ -214,9 +214,10 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
         return *[np.concatenate([p[c] for p in parts]) for c in ("id", "null", "row")], texts
 
     # The first digit. Receivers from ``blocks`` on get what is settled already.
+    # Parts of hashes do here: a chance match only sends a context in vain.
     def first_digit(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in batches(frames):
-            row = f["row"].to_numpy().view(np.uint64)
+            row = f["row"].to_numpy().astype(np.uint32)
             a = all_anchors(f["text"].tolist(), least)
             order = np.argsort(a["hash"], kind="stable")
             h, t, place = a["hash"][order], a["text"][order], a["place"][order].astype(np.uint32)
@@ -228,7 +229,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
             one[start] = True
             to = (h[one] % np.uint64(blocks)).astype(np.int64)
             yield _frame([
-                *_dealt(to, hash=h[one] >> np.uint64(20), row=row[t[one]], place=np.where(shared[one], np.uint32(0xFFFFFFFF), place[one])),
+                *_dealt(to, hash=h[one] >> np.uint64(28), row=row[t[one]], place=np.where(shared[one], np.uint32(0xFFFFFFFF), place[one])),
                 *((to + blocks, data) for to, data in _dealt(home(row[t[shared]]), row=row[t[shared]], place=place[shared])),
             ])
 
@@ -245,15 +246,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
         back = order[shared & (place[order] != 0xFFFFFFFF)]
         return _frame(list(_dealt(home(row[back]), row=row[back], place=place[back])))
 
+    def place_of(row: np.ndarray, place: np.ndarray) -> np.ndarray:
+        return row.astype(np.uint32).astype(np.uint64) << np.uint64(32) | place.astype(np.uint64)
+
     # The other digits, over the contexts of shared anchors.
     def contexts(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
             return _frame([])
         ids, _, row, texts = texts_of(left["data"])
         parts = [unpack(b) for b in right["data"]]
-        wanted = np.unique(_mixed(np.concatenate([p["row"] for p in parts]), 0x9E3779B97F4A7C15) + np.concatenate([p["place"] for p in parts]))
+        wanted = np.unique(np.concatenate([place_of(p["row"], p["place"]) for p in parts]))
         a = all_anchors(texts, least)
-        hit = np.isin(_mixed(row[a["text"]].view(np.uint64), 0x9E3779B97F4A7C15) + a["place"].astype(np.uint64), wanted)
+        hit = np.isin(place_of(row[a["text"]], a["place"]), wanted)
         a = {c: v[hit] for c, v in a.items()}
         if not hit.any():
             return _frame([])
@@ -283,7 +287,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
             member = rest[x:y]
             new, run = _runs(same[member])
             out.append((int(to[x]), pack(
-                around=around[lead[same[member[new]]]].tobytes(), doc=doc[member[new]], which=run.astype(np.uint32),
+                around=around[lead[same[member[new]]]].tobytes(), hash=a["hash"][member[new]], doc=doc[member[new]], which=run.astype(np.uint32),
                 row=row[a["text"][member]], first=a["first"][member].astype(np.uint32),
             )))
         return _frame(out)
@@ -299,16 +303,36 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", lea
         doc = np.concatenate([p["doc"] for p in parts])
         shift = np.cumsum([0, *(len(p["doc"]) for p in parts)])
         which = np.concatenate([p["which"].astype(np.int64) + s for p, s in zip(parts, shift)])
-        data = np.frombuffer(b"".join(p["around"] for p in parts), dtype=np.uint8)
+        around = np.frombuffer(b"".join(p["around"] for p in parts), dtype=f"V{context + 1}")
+        # Equal contexts are repeated whole, and one stands for them all.
+        _, head, same = np.unique(around, return_index=True, return_inverse=True)
+        smallest = np.full(len(head), LAST)
+        np.minimum.at(smallest, same, doc)
+        whole = np.flatnonzero(doc > smallest[same])
+        # Only contexts that share an anchor with another can share less.
+        h = np.concatenate([p["hash"] for p in parts])[head]
+        _, group, members = np.unique(h, return_inverse=True, return_counts=True)
+        lead = np.flatnonzero(members[group] > 1)
+        data = around[head[lead]].view(np.uint8)
         count = data.reshape(-1, context + 1)[:, -1].astype(np.int64) - least + 1
-        of = np.repeat(np.arange(len(doc)), count)
+        of = np.repeat(np.arange(len(lead)), count)
         offset = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
-        string, group = equal_strings(data, of * (context + 1) + offset, least)
-        if not len(string):
-            return _frame([])
+        string, group = equal_strings(data, of * (context + 1) + offset, least) if len(lead) else (of, of)
         start, run = _runs(group)
-        repeated = string[doc[of[string]] > np.minimum.reduceat(doc[of[string]], start)[run]]
-        c, a, b = merged(of[repeated], offset[repeated], offset[repeated] + least)
+        owner = smallest[lead][of[string]]
+        repeated = string[owner > np.minimum.reduceat(owner, start)[run]] if len(string) else string
+        # The members' whole contexts, and the parts of the contexts that stand
+        # for those with the smallest document.
+        length = around.view(np.uint8).reshape(-1, context + 1)[:, -1].astype(np.int64)
+        x, a, b = merged(lead[of[repeated]], offset[repeated], offset[repeated] + least)
+        least_docs = np.flatnonzero(doc == smallest[same])
+        least_docs = least_docs[np.argsort(same[least_docs], kind="stable")]
+        low, high = np.searchsorted(same[least_docs], x), np.searchsorted(same[least_docs], x, side="right")
+        n = high - low
+        c = np.r_[whole, least_docs[np.repeat(low - (np.cumsum(n) - n), n) + np.arange(n.sum())]]
+        a, b = np.r_[np.zeros(len(whole), dtype=np.int64), np.repeat(a, n)], np.r_[length[whole], np.repeat(b, n)]
+        if not len(c):
+            return _frame([])
         # Each member of a context has its repeats.
         by = np.argsort(which, kind="stable")
         low, high = np.searchsorted(which[by], c), np.searchsorted(which[by], c, side="right")
