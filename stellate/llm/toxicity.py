@@ -101,14 +101,14 @@ def train_toxicity(docs: DataFrame, grades: DataFrame, text: str = "text", key:
     chosen = grades.where(F.col(key).isNotNull() & F.col("grade").isNotNull()).select(key, F.col("grade").cast("int").alias("grade"))
     chosen = chosen.orderBy(F.xxhash64(key), "grade").limit(sample)
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(t).astype(np.int32) for t in texts])
+        return pd.Series([features(t).astype("<i4").tobytes() for t in texts], dtype=object)
 
     # The sample has a fixed bound, so it may be broadcast.
     known = docs.select(key, text).join(F.broadcast(chosen), key)
     rows = known.select("grade", hashed(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("x")).toLocalIterator()
-    pairs = [(r["grade"], np.array(r["x"], dtype=np.int32)) for r in rows]
+    pairs = [(r["grade"], np.frombuffer(r["x"], dtype="<i4")) for r in rows]
     return fit_ordinal([x for _, x in pairs], np.array([g for g, _ in pairs], dtype=np.int64))
 
 
