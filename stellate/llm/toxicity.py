@@ -107,7 +107,7 @@ def train_toxicity(docs: DataFrame, grades: DataFrame, text: str = "text", key:
 
     # The sample has a fixed bound, so it may be broadcast.
     known = docs.select(key, text).join(F.broadcast(chosen), key)
-    rows = known.select("grade", hashed(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("x")).toLocalIterator()
+    rows = known.select("grade", hashed(F.coalesce(F.col(text), F.lit("")).cast("binary")).alias("x")).collect()
     pairs = [(r["grade"], np.frombuffer(r["x"], dtype="<i4")) for r in rows]
     return fit_ordinal([x for _, x in pairs], np.array([g for g, _ in pairs], dtype=np.int64))
 
