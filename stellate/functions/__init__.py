@@ -2,7 +2,7 @@
 
 from stellate.functions.text import UNICODE_WHITESPACE, is_blank, utrim
 from stellate.functions.numbers import NUMERIC_PATTERN, parse_number
-from stellate.functions.dates import date_key, month_key, parse_order_date
+from stellate.functions.dates import date_key, instant, month_key, parse_order_date
 
 __all__ = [
     "UNICODE_WHITESPACE",
@@ -12,5 +12,6 @@ __all__ = [
     "parse_number",
     "parse_order_date",
     "date_key",
+    "instant",
     "month_key",
 ]

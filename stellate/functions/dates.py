@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+
+def instant(value: datetime) -> Column:
+    """A fixed wall-clock time in the session's time zone, wherever the driver
+    runs; a plain literal would shift with the driver's own zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp")
+
+
 _DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DAY_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 

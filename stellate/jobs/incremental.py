@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stellate.functions import instant
 from stellate.jobs.cleaning import CLEAN_CUSTOMERS_SQL as _CLEAN_CUSTOMERS
 from stellate.jobs.cleaning import CLEAN_ORDERS_SQL as _CLEAN_ORDERS
 from stellate.jobs.cleaning import CLEAN_PRODUCTS_SQL as _CLEAN_PRODUCTS
@@ -67,9 +68,10 @@ def warehouse_load_restart_job(
         F.lit(None).cast("double").alias("quantity"), F.lit(None).cast("double").alias("unit_price"),
         F.lit(None).cast("double").alias("total_amount"), F.lit(0.0).alias("discount_amount"),
         F.lit(None).cast("double").alias("tax_amount"), F.lit(5.0).alias("shipping_amount"),
-        F.col("status").alias("order_status"), F.lit(JOB_AS_OF).cast("timestamp").alias("created_at"),
+        F.col("status").alias("order_status"), instant(JOB_AS_OF).alias("created_at"),
         "batch_id", F.lit(None).cast("int").alias("date_month"),
     )
+    wh.append("started_batches", nxt.select("batch_id", instant(JOB_AS_OF).alias("started_at")))
     wh.append("fact_order", partial)
     run_incremental(spark, feeds, manifest, wh, datetime(2026, 1, 6))
     return fact_rows(wh).select(*INCREMENTAL_COLUMNS)
@@ -172,7 +174,7 @@ def deferred_order_retry_job(spark: SparkSession, folder: str) -> DataFrame:
     facts = assign_surrogate_keys(resolved, "order_key", ["order_id"], start)
     wh.append(
         "fact_order",
-        facts.withColumn("created_at", F.lit(JOB_AS_OF).cast("timestamp")).withColumn(
+        facts.withColumn("created_at", instant(JOB_AS_OF)).withColumn(
             "date_month", (F.col("date_key") / 100).cast("int")
         ),
     )

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stellate.functions import instant
 from stellate.jobs.common import JOB_AS_OF, fresh_warehouse, full_warehouse
 from stellate.jobs.reports import sales_fact_rows
 from stellate.operators.cleaning import clean_customers, clean_products
@@ -49,7 +50,7 @@ def append_sales(wh: Warehouse, as_of: datetime) -> None:
     keyed = assign_surrogate_keys(new, "sale_key", ["sale_id"], start)
     wh.append(
         "fact_sales",
-        keyed.withColumn("created_at", F.lit(as_of).cast("timestamp")).withColumn(
+        keyed.withColumn("created_at", instant(as_of)).withColumn(
             "date_month", (F.col("date_key") / 100).cast("int")
         ),
     )
@@ -139,7 +140,7 @@ def scd2_integrity_check_job(spark: SparkSession, folder: str) -> DataFrame:
 def new_order_keys_job(spark: SparkSession, folder: str, split: datetime = datetime(2024, 1, 1)) -> DataFrame:
     """Order ids of the later delivery that the earlier one has not stored."""
     feed = read_feed(spark, folder, "order_feed").select("order_id", "received_at")
-    t = F.lit(split).cast("timestamp")
+    t = instant(split)
     stored = feed.where(F.col("received_at") < t).select("order_id")
     later = feed.where(F.col("received_at") >= t)
     return later.join(stored, "order_id", "left_anti").groupBy("order_id").agg(F.count(F.lit(1)).alias("rows"))
@@ -183,7 +184,7 @@ def incremental_fact_load_job(
     feeds = Feeds.from_folder(spark, folder)
     load_dimensions_only(spark, wh, feeds, JOB_AS_OF)
     first_seen = feeds.orders.groupBy("batch_id").agg(F.min("received_at").alias("_first"))
-    early = first_seen.where(F.col("_first") < F.lit(split).cast("timestamp")).select("batch_id")
+    early = first_seen.where(F.col("_first") < instant(split)).select("batch_id")
     # One row per batch: a bounded broadcast.
     run1 = feeds.orders.join(F.broadcast(early), "batch_id", "left_semi")
     run2 = feeds.orders.join(F.broadcast(early), "batch_id", "left_anti")
@@ -192,7 +193,7 @@ def incremental_fact_load_job(
     append_orders(wh, run2, second)
     return (
         wh.read("fact_order")
-        .where(F.col("created_at") == F.lit(second).cast("timestamp"))
+        .where(F.col("created_at") == instant(second))
         .select("order_id", "batch_id", "total_amount")
     )
 
@@ -215,7 +216,7 @@ def surrogate_key_assignment_job(
     wh = fresh_warehouse(spark, "keys", folder)
     wh.create_tables(["dim_customer"])
     clean, _ = clean_customers(read_feed(spark, folder, "customer_feed"))
-    t = F.lit(split).cast("timestamp")
+    t = instant(split)
     wh.overwrite("dim_customer", build_scd2(clean.where(F.col("changed_at") < t), CUSTOMER, JOB_AS_OF))
     stored = wh.read("dim_customer")
     wh.overwrite("dim_customer", build_scd2(clean, CUSTOMER, datetime(2026, 1, 6), stored=stored))

@@ -125,7 +125,7 @@ def order_measures(
         unit_price.alias("unit_price"),
         (quantity * unit_price).alias("total_amount"),
         F.lit(0.0).alias("discount_amount"),
-        (F.lit(tax_rate) * quantity * unit_price).alias("tax_amount"),
+        (F.lit(tax_rate) * (quantity * unit_price)).alias("tax_amount"),
         F.lit(float(shipping)).alias("shipping_amount"),
         day.alias("order_date"),
         date_key(day).alias("date_key"),

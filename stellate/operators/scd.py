@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stellate.functions import instant
 from stellate.operators.keys import assign_surrogate_keys, max_key
 from stellate.schemas import DimensionSpec, dimension_schema, struct
 
@@ -140,7 +141,7 @@ def finish_dimension(
     kept = versions.where(F.col(sk).isNotNull())
     fresh = assign_surrogate_keys(versions.where(F.col(sk).isNull()).drop(sk), sk, [bk, "version"], start)
     out = kept.unionByName(fresh)
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     out = out.withColumn("created_at", F.coalesce("_created", ts)).withColumn("updated_at", ts)
     if "closed_batch_id" not in out.columns:
         out = out.withColumn("closed_batch_id", F.lit(None).cast("bigint"))
@@ -190,15 +191,17 @@ def scd1_upsert(
     """A type 1 dimension after applying a cleaned batch, in the stored layout.
 
     Every column of a matched key is overwritten by its latest batch record,
-    nulls included; its surrogate key, effective_date and created_at stay and
-    updated_at becomes ``as_of``. With ``only_newer`` a record replaces the
+    nulls included; its surrogate key, version, effective_date and created_at
+    stay and updated_at becomes ``as_of``. In a table with history that is the
+    current version; closed ones stay as they are. With ``only_newer`` a record replaces the
     stored row only when its (changed_at, batch_id) is greater, so arrival
     order does not matter. Keys absent from the batch are untouched.
     """
     bk, sk = spec.business_key, spec.surrogate_key
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     latest = latest_records(batch, spec)
-    s = stored.alias("s")
+    closed = stored.where(~F.coalesce("is_current", F.lit(True)))
+    s = stored.where(F.coalesce("is_current", F.lit(True))).alias("s")
     n = latest.alias("n")
     joined = s.join(n, F.col(f"s.{bk}") == F.col(f"n.{bk}"), "full_outer")
     take_new = F.col(f"n.{bk}").isNotNull()
@@ -211,7 +214,7 @@ def scd1_upsert(
     for c in [*spec.attributes, "changed_at", "batch_id"]:
         cols.append(F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
     cols += [
-        F.lit(1).alias("version"),
+        F.coalesce(F.col("s.version"), F.lit(1)).alias("version"),
         F.coalesce(F.col("s.effective_date"), ts).alias("effective_date"),
         F.lit(None).cast("timestamp").alias("end_date"),
         F.lit(True).alias("is_current"),
@@ -222,7 +225,7 @@ def scd1_upsert(
     start = max_key(stored, sk)
     kept = merged.where(F.col(sk).isNotNull())
     fresh = assign_surrogate_keys(merged.where(F.col(sk).isNull()).drop(sk), sk, [bk], start)
-    return conform(kept.unionByName(fresh), spec)
+    return conform(kept.unionByName(fresh), spec).unionByName(conform(closed, spec))
 
 
 # ---------------------------------------------------------------------------
@@ -353,7 +356,7 @@ def apply_fold(
     )
     closing = stored.join(firsts, bk, "left")
     close_now = F.col("is_current") & F.col("_first").isNotNull()
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     closed = closing.select(
         *[c for c in stored.columns if c not in ("end_date", "is_current", "closed_batch_id", "updated_at")],
         F.when(close_now, F.col("_first.effective_date")).otherwise(F.col("end_date")).alias("end_date"),

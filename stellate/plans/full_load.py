@@ -15,7 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.functions import month_key
+from stellate.functions import instant, month_key
 from stellate.operators.calendar import DEFAULT_END, DEFAULT_START, calendar_dimension
 from stellate.operators.cleaning import clean_customers, clean_orders, clean_products
 from stellate.operators.facts import OrderLoad, load_order_batches, resolve_keys
@@ -60,7 +60,7 @@ def quarantine_rows(q: DataFrame, spec: DimensionSpec, as_of: datetime) -> DataF
         "batch_id",
         "changed_at",
         "reason",
-        F.lit(as_of).cast("timestamp").alias("quarantined_at"),
+        instant(as_of).alias("quarantined_at"),
     )
 
 
@@ -71,11 +71,7 @@ def load_dimension_full(
     keep their keys. Returns the quarantine rows for the caller to write, so
     loads running side by side never write one table at the same time."""
     stored = wh.read(spec.table)
-    if stored.isEmpty():
-        # Nothing stored: the new rows do not read the table they replace.
-        wh.overwrite(spec.table, build_scd2(clean, spec, as_of), reads_table=False)
-    else:
-        wh.overwrite(spec.table, build_scd2(clean, spec, as_of, stored=stored))
+    wh.overwrite(spec.table, build_scd2(clean, spec, as_of, stored=None if stored.isEmpty() else stored))
     return quarantine_rows(quarantined, spec, as_of)
 
 
@@ -120,7 +116,7 @@ def append_orders(
     start = max_key(wh.read("fact_order"), "order_key")
     facts = result.facts
     keyed = assign_surrogate_keys(facts, "order_key", ["order_id"], start).withColumn(
-        "created_at", F.lit(as_of).cast("timestamp")
+        "created_at", instant(as_of)
     ).withColumn("date_month", month_key("date_key"))
     check_constraints(
         keyed,
@@ -133,12 +129,12 @@ def append_orders(
     written, rejected, skipped = run_concurrently(
         lambda: wh.append("fact_order", keyed, count=True),
         lambda: wh.append(
-            "order_rejects", rejects.withColumn("rejected_at", F.lit(as_of).cast("timestamp")), count=True
+            "order_rejects", rejects.withColumn("rejected_at", instant(as_of)), count=True
         ),
         lambda: wh.append(
             "skipped_orders",
             result.skipped.select(
-                "order_id", "batch_id", "loaded_batch_id", "changed", F.lit(as_of).cast("timestamp").alias("skipped_at")
+                "order_id", "batch_id", "loaded_batch_id", "changed", instant(as_of).alias("skipped_at")
             ),
             count=True,
         ),
@@ -187,8 +183,8 @@ def full_warehouse_load(
         ),
     ]
     audit = spark.createDataFrame(
-        [(as_of, *c) for c in counts],
-        "run_at timestamp, table_name string, rows_read bigint, rows_rejected bigint, "
+        [(as_of.isoformat(sep=" "), *c) for c in counts],
+        "run_at string, table_name string, rows_read bigint, rows_rejected bigint, "
         "rows_skipped bigint, rows_written bigint",
     )
     wh.append("load_audit", audit)

@@ -12,10 +12,11 @@ is set-based rather than a loop over batches:
 * order batches then load as in the full load, in ``_seq`` order, skipping
   ids already stored.
 
-Progress is recorded in ``processed_batches`` after all tables are written.
-Rows of a batch that was written but not recorded (a stop inside a batch)
-are removed before the run, so no batch applies twice and stored surrogate
-keys never change.
+A run notes its batches in ``started_batches`` before it writes, and in
+``processed_batches`` once all tables are written. What a stopped run left for
+batches it never recorded is removed before the next one, so no batch applies
+twice and stored surrogate keys never change. Rows of other loads into the same
+warehouse stay.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stellate.functions import month_key
+from stellate.functions import instant, month_key
 from stellate.operators.cleaning import clean_customers, clean_orders, clean_products
 from stellate.operators.facts import load_order_batches
 from stellate.operators.joins import asof_join
@@ -60,41 +61,42 @@ def pending_batches(
         processed.select("batch_id"), "batch_id", "left_anti"
     )
     if stop_before is not None:
-        m = m.where(F.col("opened_at") < F.lit(stop_before).cast("timestamp"))
+        m = m.where(F.col("opened_at") < instant(stop_before))
     w = Window.orderBy("opened_at", "batch_id")
     return m.select("batch_id", "entity", "opened_at", F.row_number().over(w).cast("bigint").alias("_seq"))
 
 
-def discard_unrecorded(wh: Warehouse) -> None:
-    """Remove rows written by batches that never got recorded as processed."""
-    done = wh.read("processed_batches").select("batch_id")
-    for table in ("fact_order", "order_rejects", "pending_orders"):
+def discard_unfinished(wh: Warehouse) -> None:
+    """Remove what a stopped run wrote for batches it never recorded.
+
+    A run notes its batches and its clock in ``started_batches`` before it
+    writes, and its rows carry both. Rows of other loads, or of finished
+    runs, stay; without a stopped run no table is read.
+    """
+    started = wh.read("started_batches").join(wh.read("processed_batches"), "batch_id", "left_anti").distinct()
+    if started.isEmpty():
+        return
+    # One row per batch: a bounded broadcast.
+    opened = F.broadcast(started.select("batch_id", "started_at"))
+    clocks = {"fact_order": "created_at", "order_rejects": "rejected_at", "quarantine": "quarantined_at"}
+    for table, clock in clocks.items():
         t = wh.read(table)
-        stray = t.join(done, "batch_id", "left_anti")
-        if not stray.isEmpty():
-            wh.overwrite(table, t.join(done, "batch_id", "left_semi"))
+        stray = (t["batch_id"] == opened["batch_id"]) & (t[clock] == opened["started_at"])
+        wh.overwrite(table, t.join(opened, stray, "left_anti"))
+    # Only these runs write pending orders.
+    wh.overwrite("pending_orders", wh.read("pending_orders").join(opened, "batch_id", "left_anti"))
+    closed = F.broadcast(started.select(F.col("batch_id").alias("closed_batch_id"), F.col("started_at").alias("updated_at"), F.lit(True).alias("_undo")))
     for spec in (CUSTOMER, PRODUCT):
         d = wh.read(spec.table)
-        opened_stray = d.join(done, "batch_id", "left_anti")
-        closed_stray = d.where(F.col("closed_batch_id").isNotNull()).join(
-            done.withColumnRenamed("batch_id", "closed_batch_id"), "closed_batch_id", "left_anti"
-        )
-        if opened_stray.isEmpty() and closed_stray.isEmpty():
-            continue
-        kept = d.join(done, "batch_id", "left_semi")
-        recorded_close = F.col("closed_batch_id").isNull() | F.col("_closed_ok")
-        kept = kept.join(
-            F.broadcast(done.select(F.col("batch_id").alias("closed_batch_id"), F.lit(True).alias("_closed_ok"))),
-            "closed_batch_id",
-            "left",
-        )
-        reopened = kept.select(
+        stray = (d["batch_id"] == opened["batch_id"]) & (d["created_at"] == opened["started_at"])
+        kept = d.join(opened, stray, "left_anti").join(closed, ["closed_batch_id", "updated_at"], "left")
+        undo = F.coalesce("_undo", F.lit(False))
+        wh.overwrite(spec.table, kept.select(
             *[c for c in d.columns if c not in ("end_date", "is_current", "closed_batch_id")],
-            F.when(recorded_close, F.col("end_date")).alias("end_date"),
-            F.when(recorded_close, F.col("is_current")).otherwise(F.lit(True)).alias("is_current"),
-            F.when(recorded_close, F.col("closed_batch_id")).alias("closed_batch_id"),
-        )
-        wh.overwrite(spec.table, reopened.select(*d.columns))
+            F.when(~undo, F.col("end_date")).alias("end_date"),
+            (undo | F.col("is_current")).alias("is_current"),
+            F.when(~undo, F.col("closed_batch_id")).alias("closed_batch_id"),
+        ))
 
 
 def _apply_dimension(
@@ -142,10 +144,11 @@ def run_incremental(
 ) -> IncrementalRun:
     """Apply every closed, unprocessed manifest batch; a rerun changes nothing."""
     wh.create_tables()
-    discard_unrecorded(wh)
+    discard_unfinished(wh)
     if wh.read("dim_date").isEmpty():
         load_calendar(wh)
     batches = pending_batches(manifest, wh.read("processed_batches"), stop_before).checkpoint()
+    wh.append("started_batches", batches.select("batch_id", instant(as_of).alias("started_at")))
     (cust_fold, q_cust), (prod_fold, q_prod) = run_concurrently(
         lambda: _apply_dimension(wh, feeds.customers, batches, "customers", CUSTOMER, clean_customers, as_of),
         lambda: _apply_dimension(wh, feeds.products, batches, "products", PRODUCT, clean_products, as_of),
@@ -169,13 +172,13 @@ def run_incremental(
     facts = result.facts
     start = max_key(wh.read("fact_order"), "order_key")
     keyed = assign_surrogate_keys(facts, "order_key", ["order_id"], start).withColumn(
-        "created_at", F.lit(as_of).cast("timestamp")
+        "created_at", instant(as_of)
     ).withColumn("date_month", month_key("date_key"))
     cols = ["order_id", "customer_id", "product_id", "batch_id", "reason"]
     rejects = bad.select(*cols).unionByName(result.rejects.select(*cols))
     run_concurrently(
         lambda: wh.append("fact_order", keyed),
-        lambda: wh.append("order_rejects", rejects.withColumn("rejected_at", F.lit(as_of).cast("timestamp"))),
+        lambda: wh.append("order_rejects", rejects.withColumn("rejected_at", instant(as_of))),
         lambda: wh.append(
             "pending_orders", result.rejects.where(F.col("reason").isin("unknown_customer", "unknown_product"))
         ),
@@ -183,6 +186,6 @@ def run_incremental(
     result.release()
     wh.append(
         "processed_batches",
-        batches.select("batch_id", "entity", "opened_at", F.lit(as_of).cast("timestamp").alias("processed_at")),
+        batches.select("batch_id", "entity", "opened_at", instant(as_of).alias("processed_at")),
     )
     return IncrementalRun(batches=batches, customer_fold=cust_fold, product_fold=prod_fold)

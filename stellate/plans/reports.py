@@ -15,6 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stellate.functions import instant
 from stellate.operators.joins import lookup_join
 from stellate.plans.warehouse import Warehouse
 from stellate.schemas import CUSTOMER, PRODUCT, DimensionSpec
@@ -22,14 +23,21 @@ from stellate.schemas import CUSTOMER, PRODUCT, DimensionSpec
 MONEY_SCALE = 10
 
 
+# Amounts below this are summed as decimals; ten billion of them still fit.
+EXACT_BELOW = 1e18
+
+
 def exact_sum(col: str | Column) -> Column:
+    """The sum of amounts, exact but for those too large for a decimal."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(f"decimal(38,{MONEY_SCALE})")).cast("double")
+    exact = F.sum(F.when(F.abs(c) < EXACT_BELOW, c).cast(f"decimal(38,{MONEY_SCALE})")).cast("double")
+    rest = F.sum(F.when(F.abs(c) >= EXACT_BELOW, c))
+    return F.coalesce(exact + rest, exact, rest)
 
 
 def exact_avg(col: str | Column) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.cast(f"decimal(38,{MONEY_SCALE})")).cast("double") / F.count(c)
+    return exact_sum(c) / F.count(c)
 
 
 def order_count() -> Column:
@@ -330,7 +338,7 @@ def dimension_changes_by_month(wh: Warehouse) -> DataFrame:
 
 def dimension_asof(wh: Warehouse, spec: DimensionSpec, as_of: datetime) -> DataFrame:
     """Rows of a type 2 dimension valid at ``as_of`` (start inclusive, end exclusive)."""
-    t = F.lit(as_of).cast("timestamp")
+    t = instant(as_of)
     d = wh.read(spec.table)
     return d.where((F.col("effective_date") <= t) & (F.col("end_date").isNull() | (t < F.col("end_date"))))
 

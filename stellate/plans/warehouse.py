@@ -1,8 +1,9 @@
 """Path-based Parquet tables of one warehouse, under a root folder.
 
-Each table is a Parquet dataset at ``<root>/<table>``. Facts are append-only
-and partitioned by month; dimensions are rewritten whole, from a checkpoint
-of their new content so a table is never overwritten while it is read.
+Each table is a Parquet dataset at ``<root>/<table>/<version>``. Facts are
+appended to and partitioned by month. Replacing a table writes its next version
+beside the one that is read; Spark marks a finished write with ``_SUCCESS``, and
+readers take the newest marked version. A write that fails leaves the old rows.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from stellate.schemas import PARTITION_COLUMNS, TABLES
 
@@ -30,18 +30,28 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._replaced: set[str] = set()
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder of the version that readers see, or of the first one."""
+        return f"{self.root}/{table}/{max(self._versions(table), default=1)}"
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.root)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def exists(self, table: str) -> bool:
+    def _versions(self, table: str, finished: bool = True) -> list[int]:
         fs, jvm = self._fs()
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(table) + "/_SUCCESS"))
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        if not fs.exists(folder):
+            return []
+        names = [int(f.getPath().getName()) for f in fs.listStatus(folder)]
+        done = lambda n: fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/{n}/_SUCCESS"))
+        return [n for n in names if not finished or done(n)]
+
+    def exists(self, table: str) -> bool:
+        return bool(self._versions(table))
 
     def empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], TABLES[table])
@@ -56,15 +66,16 @@ class Warehouse:
         if not absent:
             return
         with ThreadPoolExecutor(max_workers=min(8, len(absent))) as pool:
-            list(pool.map(lambda t: self._write(self.empty(t), t, "overwrite"), absent))
+            list(pool.map(self.truncate, absent))
 
     def read(self, table: str) -> DataFrame:
-        try:
-            return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
-        except AnalysisException:
+        """A table's rows; none if it was never created. A table that was
+        created and can't be read is an error."""
+        if not self.exists(table):
             return self.empty(table)
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
-    def _write(self, df: DataFrame, table: str, mode: str) -> None:
+    def _write(self, df: DataFrame, table: str, path: str, mode: str) -> None:
         schema = TABLES[table]
         df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         parts = PARTITION_COLUMNS.get(table)
@@ -75,24 +86,33 @@ class Warehouse:
         w = df.write.mode(mode)
         if parts:
             w = w.partitionBy(*parts)
-        w.parquet(self.path(table))
+        w.parquet(path)
 
     def append(self, table: str, df: DataFrame, count: bool = False) -> int | None:
         """Append rows; with ``count``, return how many were written, observed
         during the write itself rather than by a second pass."""
         if not count:
-            self._write(df, table, "append")
+            self._write(df, table, self.path(table), "append")
             return None
         obs = Observation(f"rows-{table}-{uuid.uuid4().hex[:8]}")
-        self._write(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, "append")
+        self._write(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, self.path(table), "append")
         return int(obs.get["rows"])
 
-    def overwrite(self, table: str, df: DataFrame, reads_table: bool = True) -> None:
-        """Replace a table's rows. When the new rows are derived from the
-        table itself they are checkpointed first, so the overwrite never reads
-        the files it deletes; ``reads_table=False`` says they are not."""
-        self._write(df.checkpoint() if reads_table else df, table, "overwrite")
+    def overwrite(self, table: str, df: DataFrame) -> None:
+        """Replace a table's rows; the new ones may be derived from the old.
+
+        The version before stays for frames that still read it. The one before
+        that goes, if this object wrote it.
+        """
+        version = max(self._versions(table, finished=False), default=0) + 1
+        self._write(df, table, f"{self.root}/{table}/{version}", "errorifexists")
+        self._replaced.add(f"{self.root}/{table}/{version}")
+        old = f"{self.root}/{table}/{version - 2}"
+        if old in self._replaced:
+            fs, jvm = self._fs()
+            fs.delete(jvm.org.apache.hadoop.fs.Path(old), True)
+            self._replaced.discard(old)
 
     def truncate(self, table: str) -> None:
         """Remove all rows, keeping the table and its schema."""
-        self._write(self.empty(table), table, "overwrite")
+        self.overwrite(table, self.empty(table))

@@ -182,6 +182,7 @@ TABLES = {
     "load_audit": LOAD_AUDIT,
     "skipped_orders": SKIPPED_ORDERS,
     "processed_batches": PROCESSED_BATCHES,
+    "started_batches": struct("batch_id bigint, started_at timestamp"),
     "pending_orders": PENDING_ORDERS,
 }
 

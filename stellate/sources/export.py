@@ -30,4 +30,5 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an exported folder back with the report's declared types."""
-    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
+    options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
+    return spark.read.options(**options, multiLine="true").schema(schema).csv(path)

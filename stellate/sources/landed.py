@@ -110,9 +110,25 @@ def _leaf(v) -> str | None:
         return None
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, (list, dict)):
-        return json.dumps(v, ensure_ascii=False)
-    return str(v)
+    return _json_text(v) if isinstance(v, (list, dict)) else str(v)
+
+
+class _Number(str):
+    """A number as its JSON text: 42 stays 42, 1.50 stays 1.50."""
+
+
+def _json_text(v) -> str:
+    if isinstance(v, _Number):
+        return str(v)
+    if isinstance(v, list):
+        return "[" + ", ".join(map(_json_text, v)) + "]"
+    if isinstance(v, dict):
+        return "{" + ", ".join(f"{_json_text(k)}: {_json_text(x)}" for k, x in v.items()) + "}"
+    return json.dumps(v, ensure_ascii=False)
+
+
+def _no_constant(name: str):
+    raise ValueError(f"{name} is not JSON")
 
 
 def flatten(obj: dict, prefix: str = "", out: dict | None = None) -> dict:
@@ -128,12 +144,16 @@ def flatten(obj: dict, prefix: str = "", out: dict | None = None) -> dict:
 
 
 def parse_json(text: str, fmt: str) -> tuple[list, str]:
-    """Records of a JSON body of format ``json_records`` or ``json_columns``."""
+    """Records of a JSON body of format ``json_records`` or ``json_columns``.
+    A body that is no JSON, or nested too deeply to read, has none."""
     try:
-        # Numbers keep their JSON text: 42 stays "42", 1.50 stays "1.50".
-        doc = json.loads(text, parse_int=str, parse_float=str, parse_constant=str)
-    except ValueError:
+        doc = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_no_constant)
+        return _records(doc, fmt)
+    except (ValueError, RecursionError):
         return [], "unparseable"
+
+
+def _records(doc, fmt: str) -> tuple[list, str]:
     if fmt == "json_records":
         if not isinstance(doc, list) or not all(isinstance(r, dict) for r in doc):
             return [], "unparseable"

@@ -3,9 +3,10 @@
 import os
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from stellate.plans.full_load import Feeds, fact_rows
+from stellate.plans.full_load import Feeds, fact_rows, full_warehouse_load
 from stellate.plans.incremental import run_incremental
 from stellate.plans.warehouse import Warehouse
 from stellate.sources.feeds import read_feed
@@ -36,6 +37,40 @@ def test_rerun_changes_nothing(spark, scratch):
     assert processed.join(never_closed, "batch_id", "left_semi").isEmpty()
 
 
+class Stopped(Exception):
+    pass
+
+
+def test_stop_before_recording_leaves_nothing_twice_and_other_loads_alone(spark, scratch):
+    folder = sf("sf0.001")
+    feeds = Feeds.from_folder(spark, folder)
+    manifest = read_feed(spark, folder, "load_batches")
+    wh = Warehouse(spark, os.path.join(scratch, "both"))
+    half = Feeds(feeds.customers, feeds.products, feeds.orders.where("order_id < 'ORD00000001500'"))
+    full_warehouse_load(spark, half, wh, datetime(2026, 1, 4))
+    facts, dims = _snapshot(wh)
+    append = wh.append
+
+    def stopping(table, *args, **kwargs):
+        if table == "processed_batches":
+            raise Stopped
+        return append(table, *args, **kwargs)
+
+    wh.append = stopping
+    with pytest.raises(Stopped):
+        run_incremental(spark, feeds, manifest, wh, AS_OF)
+    wh.append = append
+    run_incremental(spark, feeds, manifest, wh, datetime(2026, 1, 6))
+    after, dims_after = _snapshot(wh)
+    assert facts and set(facts) <= set(after)
+    assert {d[:3] for d in dims} <= {d[:3] for d in dims_after}
+    ids = [f[0] for f in after]
+    assert len(ids) == len(set(ids))
+    assert wh.read("fact_order").where(F.col("created_at") == F.lit("2026-01-05").cast("timestamp")).isEmpty()
+    run_incremental(spark, feeds, manifest, wh, datetime(2026, 1, 7))
+    assert _snapshot(wh) == (after, dims_after)
+
+
 def test_restart_after_partial_batch_equals_one_run(spark, scratch):
     folder = sf("sf0.001")
     feeds = Feeds.from_folder(spark, folder)
@@ -49,6 +84,7 @@ def test_restart_after_partial_batch_equals_one_run(spark, scratch):
     stray = two.read("fact_order").limit(1).withColumn("batch_id", F.lit(-7).cast("bigint")).withColumn(
         "order_id", F.lit("STRAY")
     )
+    two.append("started_batches", stray.select("batch_id", F.col("created_at").alias("started_at")))
     two.append("fact_order", stray.checkpoint())
     run_incremental(spark, feeds, manifest, two, datetime(2026, 1, 6))
     f1, _ = _snapshot(one)
