@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+EMPTY = "\x00"
+
 # Writer options: comma separator, fields with commas, quotes or line breaks
 # quoted with doubled inner quotes, null as an empty field, ISO timestamps.
 CSV_OPTIONS = {
@@ -29,6 +32,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an exported folder back with the report's declared types."""
-    options = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"}
-    return spark.read.options(**options, multiLine="true").schema(schema).csv(path)
+    """Read an exported folder back with the report's declared types.
+
+    Spark takes empty text for null, so it is read as a mark and put back."""
+    rows = spark.read.options(**{**CSV_OPTIONS, "emptyValue": EMPTY}, multiLine="true").schema(schema).csv(path)
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts})
