@@ -44,12 +44,11 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_feed(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The same feed as a file stream with its declared schema.
 
-    New files of the feed (``<name>.parquet`` or ``<name>*.parquet`` parts
-    landing in the folder) are picked up as they arrive.
+    New files of the feed are picked up as they arrive, be they
+    ``<name>*.parquet`` in the folder or parts in directories of such names.
     """
     return (
         spark.readStream.schema(FEED_SCHEMAS[name])
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     )
