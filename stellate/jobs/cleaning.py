@@ -4,22 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stellate.functions import instant
 from stellate.functions.text import UNICODE_WHITESPACE
-
+from stellate.jobs.common import JOB_AS_OF, keep_rejected
 from stellate.operators.cleaning import clean_customers, clean_orders, clean_products
+from stellate.plans.full_load import quarantine_rows
+from stellate.schemas import CUSTOMER, PRODUCT
 from stellate.sources.feeds import read_feed
 
 
 def clean_customers_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_customers(read_feed(spark, folder, "customer_feed"))[0]
+    clean, rejected = clean_customers(read_feed(spark, folder, "customer_feed"))
+    keep_rejected(spark, "clean-customers", folder, quarantine_rows(rejected, CUSTOMER, JOB_AS_OF))
+    return clean
 
 
 def clean_products_job(spark: SparkSession, folder: str) -> DataFrame:
-    return clean_products(read_feed(spark, folder, "product_feed"))[0]
+    clean, rejected = clean_products(read_feed(spark, folder, "product_feed"))
+    keep_rejected(spark, "clean-products", folder, quarantine_rows(rejected, PRODUCT, JOB_AS_OF))
+    return clean
 
 
 def clean_orders_job(spark: SparkSession, folder: str) -> DataFrame:
-    ok, _ = clean_orders(read_feed(spark, folder, "order_feed"))
+    ok, rejected = clean_orders(read_feed(spark, folder, "order_feed"))
+    keep_rejected(spark, "clean-orders", folder, rejected.withColumn("rejected_at", instant(JOB_AS_OF)), "order_rejects")
     return ok.select(
         "order_id", "customer_id", "product_id", "quantity", "unit_price", "total_amount",
         "discount_amount", "tax_amount", "shipping_amount", "order_date", "date_key",

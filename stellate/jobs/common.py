@@ -6,7 +6,7 @@ import hashlib
 import uuid
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stellate.plans.full_load import Feeds, full_warehouse_load
 from stellate.plans.warehouse import Warehouse
@@ -33,6 +33,11 @@ def fresh_warehouse(spark: SparkSession, name: str, folder: str) -> Warehouse:
     return Warehouse(spark, f"{job_root(spark, name, folder)}/{uuid.uuid4().hex[:8]}")
 
 
+def keep_rejected(spark: SparkSession, name: str, folder: str, rows: DataFrame, table: str = "quarantine") -> None:
+    """Store the rows that a cleaning job turned away, replacing those of its last run."""
+    Warehouse(spark, job_root(spark, name, folder)).overwrite(table, rows)
+
+
 def full_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """The warehouse of one full load of ``folder``'s feeds.
 

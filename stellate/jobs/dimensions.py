@@ -110,7 +110,7 @@ def product_change_report_job(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_load_by_spec_job(spark: SparkSession, folder: str) -> DataFrame:
     """Type 2 product load through the spec-driven entry point, into an empty table."""
     wh = fresh_warehouse(spark, "dim-spec", folder)
-    load_dimension(wh, read_feed(spark, folder, "product_feed"), "product", "type_2", as_of=JOB_AS_OF)
+    load_dimension(wh, read_feed(spark, folder, "product_feed"), "product", "type_2", as_of=JOB_AS_OF, whole_feed=True)
     return wh.read("dim_product").select(
         "product_id", "version", "product_name", "category", "brand", "price",
         "effective_date", "end_date", "is_current",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellate.functions import instant
@@ -12,11 +12,10 @@ from stellate.jobs.cleaning import CLEAN_CUSTOMERS_SQL as _CLEAN_CUSTOMERS
 from stellate.jobs.cleaning import CLEAN_ORDERS_SQL as _CLEAN_ORDERS
 from stellate.jobs.cleaning import CLEAN_PRODUCTS_SQL as _CLEAN_PRODUCTS
 from stellate.jobs.common import JOB_AS_OF, fresh_warehouse, job_root
-from stellate.operators.joins import asof_join
-from stellate.operators.keys import assign_surrogate_keys, max_key
 from stellate.plans import reports
 from stellate.plans.full_load import Feeds, fact_rows
 from stellate.plans.incremental import run_incremental
+from stellate.plans.pending import retry_pending_orders
 from stellate.plans.warehouse import Warehouse
 from stellate.session import apply_recommended_conf
 from stellate.sources.feeds import read_feed
@@ -63,10 +62,10 @@ def warehouse_load_restart_job(
         .select("batch_id")
     )
     partial = feeds.orders.join(nxt, "batch_id", "left_semi").select(
-        F.lit(-1).cast("bigint").alias("order_key"), "order_id", F.lit(None).cast("bigint").alias("customer_key"),
-        F.lit(None).cast("bigint").alias("product_key"), F.lit(None).cast("int").alias("date_key"),
-        F.lit(None).cast("double").alias("quantity"), F.lit(None).cast("double").alias("unit_price"),
-        F.lit(None).cast("double").alias("total_amount"), F.lit(0.0).alias("discount_amount"),
+        F.lit(-1).cast("bigint").alias("order_key"), "order_id", F.lit(-1).cast("bigint").alias("customer_key"),
+        F.lit(-1).cast("bigint").alias("product_key"), F.lit(0).alias("date_key"),
+        F.lit(0.0).alias("quantity"), F.lit(0.0).alias("unit_price"),
+        F.lit(0.0).alias("total_amount"), F.lit(0.0).alias("discount_amount"),
         F.lit(None).cast("double").alias("tax_amount"), F.lit(5.0).alias("shipping_amount"),
         F.col("status").alias("order_status"), instant(JOB_AS_OF).alias("created_at"),
         "batch_id", F.lit(None).cast("int").alias("date_month"),
@@ -99,86 +98,14 @@ def dimension_batch_split_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def deferred_retries(wh: Warehouse, batches: DataFrame) -> DataFrame:
-    """Orders rejected for a missing customer or product that a later retry loads.
-
-    A pending row of batch ``s`` becomes loadable after the first later
-    batch ``t`` by which both of its keys have a version (the larger of
-    ``s + 1`` and the two first-version batches). It loads then unless a
-    regular batch at or before ``t`` already loaded its id; among an id's
-    pending rows the earliest ``t`` wins, ties going to the first in
-    (batch_id, received_at) order. Versions are those current after ``t``.
-    All of it is joins and windows over the pending rows, not a loop over
-    batches.
-    """
-    seq = batches.select("batch_id", "_seq")
-    last = batches.agg(F.max("_seq")).first()[0] or 0
-    pending = wh.read("pending_orders").join(F.broadcast(seq), "batch_id")
-    stored_seq = F.coalesce(F.col("_seq"), F.lit(0))
-
-    def first_seen(table: str, key: str) -> DataFrame:
-        d = wh.read(table).where(F.col("version") == 1).select(key, "batch_id")
-        return d.join(F.broadcast(seq), "batch_id", "left").select(key, stored_seq.alias(f"_first_{key}"))
-
-    p = pending.join(first_seen("dim_customer", "customer_id"), "customer_id", "left").join(
-        first_seen("dim_product", "product_id"), "product_id", "left"
-    )
-    t = F.greatest(F.col("_seq") + 1, F.col("_first_customer_id"), F.col("_first_product_id"))
-    p = p.withColumn("_t", t).where(
-        F.col("_first_customer_id").isNotNull() & F.col("_first_product_id").isNotNull() & (F.col("_t") <= last)
-    )
-    regular = wh.read("fact_order").select("order_id", "batch_id").join(F.broadcast(seq), "batch_id").select(
-        "order_id", F.col("_seq").alias("_loaded_seq")
-    )
-    p = p.join(regular, "order_id", "left").where(F.col("_loaded_seq").isNull() | (F.col("_loaded_seq") > F.col("_t")))
-    w = Window.partitionBy("order_id").orderBy("_t", "batch_id", "received_at")
-    first_reject = F.min_by("batch_id", "_seq").over(Window.partitionBy("order_id"))
-    chosen = p.withColumn("_rejected", first_reject).withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    cust = wh.read("dim_customer").select("customer_id", "customer_key", "version", "batch_id").join(
-        F.broadcast(seq), "batch_id", "left"
-    ).select("customer_id", "customer_key", F.col("version").alias("customer_version"), stored_seq.alias("_from"))
-    prod = wh.read("dim_product").select("product_id", "product_key", "version", "batch_id").join(
-        F.broadcast(seq), "batch_id", "left"
-    ).select("product_id", "product_key", F.col("version").alias("product_version"), stored_seq.alias("_from"))
-    wc = Window.partitionBy("customer_id").orderBy("customer_version")
-    wp = Window.partitionBy("product_id").orderBy("product_version")
-    cust = cust.withColumn("_to", F.lead("_from").over(wc))
-    prod = prod.withColumn("_to", F.lead("_from").over(wp))
-    out = asof_join(chosen, cust, "customer_id", "_t", "_from", "_to").drop("_from", "_to")
-    out = asof_join(out, prod, "product_id", "_t", "_from", "_to").drop("_from", "_to")
-    after = batches.select(F.col("_seq").alias("_t"), F.col("batch_id").alias("loaded_after_batch_id"))
-    return out.join(F.broadcast(after), "_t").withColumnRenamed("_rejected", "rejected_batch_id")
-
-
 def deferred_order_retry_job(spark: SparkSession, folder: str) -> DataFrame:
     """The incremental load with pending orders retried after later batches."""
-    src, run = incremental_warehouse(spark, folder)
+    src, _ = incremental_warehouse(spark, folder)
     wh = fresh_warehouse(spark, "deferred", folder)
     wh.create_tables()
     for t in ("dim_customer", "dim_product", "dim_date", "fact_order", "pending_orders", "processed_batches"):
         wh.append(t, src.read(t))
-    resolved = deferred_retries(wh, run.batches).checkpoint()
-    # An id loaded by a retry is loaded from then on: a regular fact of it
-    # from a later batch becomes a skip.
-    seq = run.batches.select("batch_id", F.col("_seq").alias("_fact_seq"))
-    later = (
-        wh.read("fact_order")
-        .join(F.broadcast(seq), "batch_id")
-        .join(resolved.select("order_id", "_t"), "order_id")
-        .where(F.col("_fact_seq") > F.col("_t"))
-        .select("order_id")
-    )
-    if not later.isEmpty():
-        wh.overwrite("fact_order", wh.read("fact_order").join(later, "order_id", "left_anti"))
-    start = max_key(wh.read("fact_order"), "order_key")
-    facts = assign_surrogate_keys(resolved, "order_key", ["order_id"], start)
-    wh.append(
-        "fact_order",
-        facts.withColumn("created_at", instant(JOB_AS_OF)).withColumn(
-            "date_month", (F.col("date_key") / 100).cast("int")
-        ),
-    )
-    return resolved.select(
+    return retry_pending_orders(wh, JOB_AS_OF).select(
         "order_id", "rejected_batch_id", "loaded_after_batch_id", "customer_version", "product_version"
     )
 

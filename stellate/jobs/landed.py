@@ -5,33 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.jobs.common import JOB_AS_OF, fresh_warehouse, full_warehouse
+from stellate.jobs.common import JOB_AS_OF, fresh_warehouse, full_warehouse, keep_rejected
 from stellate.operators.cleaning import clean_customers, clean_products
-from stellate.plans.full_load import append_orders, fact_rows
+from stellate.plans.full_load import append_orders, fact_rows, quarantine_rows
+from stellate.schemas import CUSTOMER, PRODUCT, DimensionSpec
 from stellate.session import apply_recommended_conf
 from stellate.sources import landed
 from stellate.sources.feeds import read_feed
 
 
-def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+def _parsed(spark: SparkSession, folder: str, files: str = "true") -> DataFrame:
+    """The parsed bodies of the landed files that the condition ``files`` picks;
+    others aren't read."""
     apply_recommended_conf(spark)
-    return landed.parse_landed(read_feed(spark, folder, "landed_files"))
+    return landed.parse_landed(read_feed(spark, folder, "landed_files").where(files))
 
 
 def csv_file_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return landed.csv_records(_parsed(spark, folder))
+    return landed.csv_records(_parsed(spark, folder, "format = 'csv' and http_status = 200"))
 
 
 def json_file_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return landed.json_records(_parsed(spark, folder))
+    return landed.json_records(_parsed(spark, folder, "format <> 'csv' and source = 'share' and http_status = 200"))
 
 
 def api_page_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
-    return landed.api_records(_parsed(spark, folder))
+    return landed.api_records(_parsed(spark, folder, "source = 'api'"))
 
 
 def api_failure_log_job(spark: SparkSession, folder: str) -> DataFrame:
-    return landed.api_failures(_parsed(spark, folder))
+    return landed.api_failures(_parsed(spark, folder, "source = 'api'"))
 
 
 def landed_file_audit_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +45,12 @@ def _field(name: str):
     return F.col("fields").getItem(name)
 
 
+def landed_quarantine(rejected: DataFrame, spec: DimensionSpec) -> DataFrame:
+    """Rejected records as quarantine rows; their file is their batch."""
+    dated = rejected.withColumn("batch_id", F.col("file_id")).withColumn("changed_at", F.lit(None).cast("timestamp"))
+    return quarantine_rows(dated, spec, JOB_AS_OF)
+
+
 def landed_customer_rows(parsed: DataFrame) -> DataFrame:
     """Customer records of all landed files in the raw customer shape."""
     r = landed.all_records(parsed).where(F.col("entity") == "customers")
@@ -61,8 +70,9 @@ def landed_customer_rows(parsed: DataFrame) -> DataFrame:
 
 
 def landed_customer_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    rows = landed_customer_rows(_parsed(spark, folder))
-    clean, _ = clean_customers(rows, carry=("file_id", "record_index"))
+    rows = landed_customer_rows(_parsed(spark, folder, "entity = 'customers'"))
+    clean, rejected = clean_customers(rows, carry=("file_id", "record_index"))
+    keep_rejected(spark, "landed-customers", folder, landed_quarantine(rejected, CUSTOMER))
     return clean.select(
         "file_id", "record_index", "customer_id", "customer_name", "email", "phone", "address",
         "city", "state", "country", "postal_code",
@@ -80,7 +90,9 @@ def landed_product_rows(parsed: DataFrame) -> DataFrame:
 
 
 def landed_product_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    clean, _ = clean_products(landed_product_rows(_parsed(spark, folder)), carry=("file_id", "record_index"))
+    rows = landed_product_rows(_parsed(spark, folder, "entity = 'products'"))
+    clean, rejected = clean_products(rows, carry=("file_id", "record_index"))
+    keep_rejected(spark, "landed-products", folder, landed_quarantine(rejected, PRODUCT))
     return clean.select(
         "file_id", "record_index", "product_id", "product_name", "category", "subcategory", "brand", "price", "cost"
     )
@@ -104,7 +116,7 @@ def landed_order_load_job(spark: SparkSession, folder: str) -> DataFrame:
     wh.create_tables()
     for t in ("dim_customer", "dim_product", "dim_date", "fact_order"):
         wh.append(t, src.read(t))
-    rows = landed_order_rows(_parsed(spark, folder)).drop("record_index")
+    rows = landed_order_rows(_parsed(spark, folder, "entity = 'orders'")).drop("record_index")
     rows = rows.withColumn("received_at", F.lit(None).cast("timestamp"))
     marker = wh.read("fact_order").agg(F.max("order_key")).first()[0] or 0
     append_orders(wh, rows, JOB_AS_OF)
@@ -116,4 +128,4 @@ def landed_order_load_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_dropped_records_job(spark: SparkSession, folder: str) -> DataFrame:
-    return landed.csv_dropped_records(_parsed(spark, folder))
+    return landed.csv_dropped_records(_parsed(spark, folder, "format = 'csv' and http_status = 200"))

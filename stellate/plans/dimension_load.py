@@ -24,14 +24,17 @@ def load_dimension(
     scd_type: str = "type_1",
     tracked=None,
     as_of: datetime | None = None,
+    whole_feed: bool = False,
 ) -> None:
     """Clean a batch and apply it to ``dim_<dimension>`` as type 1 or type 2.
 
     ``tracked`` defaults to the dimension's tracked columns; names the table
     lacks are ignored. An unknown type or dimension fails before anything is
-    written. Type 2 into an empty table builds the full history; into a
-    stored table, records apply in (batch_id, changed_at) order and a record
-    no later than its key's current version is discarded as late.
+    written. In type 2, records apply in (batch_id, changed_at) order, and one
+    no later than its key's current version is discarded as late. With
+    ``whole_feed`` the batch is all there ever was of the feed: the history is
+    built anew in ``changed_at`` order, late records included, and stored
+    versions keep their keys.
     """
     if scd_type not in CHANGE_TYPES:
         raise ValueError(f"unknown change type {scd_type!r}; expected one of {CHANGE_TYPES}")
@@ -46,8 +49,8 @@ def load_dimension(
     stored = wh.read(spec.table)
     if scd_type == "type_1":
         new = scd1_upsert(stored, clean, spec, as_of)
-    elif stored.isEmpty():
-        new = build_scd2(clean, spec, as_of)
+    elif whole_feed:
+        new = build_scd2(clean, spec, as_of, stored=None if stored.isEmpty() else stored)
     else:
         recs = clean.withColumn("_seq", F.col("batch_id"))
         folded = fold_scd2(recs, stored.where("is_current").withColumn("changed_at", F.col("effective_date")), spec)

@@ -1,8 +1,8 @@
 """The incremental warehouse load: delivery batches applied in manifest order.
 
 Closed batches of the manifest that are not recorded as processed are
-applied in order of (opened_at, batch_id), numbered ``_seq``. The whole run
-is set-based rather than a loop over batches:
+applied in order of (opened_at, batch_id), numbered ``_seq``. Many batches apply at
+once, set-based rather than in a loop over batches:
 
 * customer and product records fold into their type 2 dimensions per
   business key in apply order (late records discarded), so every new
@@ -12,7 +12,7 @@ is set-based rather than a loop over batches:
 * order batches then load as in the full load, in ``_seq`` order, skipping
   ids already stored.
 
-A run notes its batches in ``started_batches`` before it writes, and in
+A step notes its batches in ``started_batches`` before it writes, and in
 ``processed_batches`` once all tables are written. What a stopped run left for
 batches it never recorded is removed before the next one, so no batch applies
 twice and stored surrogate keys never change. Rows of other loads into the same
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from stellate.operators.joins import asof_join
 from stellate.operators.keys import assign_surrogate_keys, max_key
 from stellate.operators.scd import apply_fold, fold_scd2
 from stellate.plans.full_load import Feeds, load_calendar, quarantine_rows, stored_facts
+from stellate.plans.pending import retry_pending_orders
 from stellate.plans.warehouse import Warehouse, run_concurrently
 from stellate.schemas import CUSTOMER, PRODUCT, DimensionSpec
 
@@ -134,20 +136,8 @@ def _version_timeline(wh: Warehouse, spec: DimensionSpec, fold: DataFrame) -> Da
     return t.select(bk, sk, "version", "_from", F.lead("_from").over(w).alias("_to"))
 
 
-def run_incremental(
-    spark: SparkSession,
-    feeds: Feeds,
-    manifest: DataFrame,
-    wh: Warehouse,
-    as_of: datetime,
-    stop_before: datetime | None = None,
-) -> IncrementalRun:
-    """Apply every closed, unprocessed manifest batch; a rerun changes nothing."""
-    wh.create_tables()
-    discard_unfinished(wh)
-    if wh.read("dim_date").isEmpty():
-        load_calendar(wh)
-    batches = pending_batches(manifest, wh.read("processed_batches"), stop_before).checkpoint()
+def _apply_batches(feeds: Feeds, batches: DataFrame, wh: Warehouse, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """Apply numbered batches together and record them; the fold of each dimension."""
     wh.append("started_batches", batches.select("batch_id", instant(as_of).alias("started_at")))
     (cust_fold, q_cust), (prod_fold, q_prod) = run_concurrently(
         lambda: _apply_dimension(wh, feeds.customers, batches, "customers", CUSTOMER, clean_customers, as_of),
@@ -188,4 +178,37 @@ def run_incremental(
         "processed_batches",
         batches.select("batch_id", "entity", "opened_at", instant(as_of).alias("processed_at")),
     )
-    return IncrementalRun(batches=batches, customer_fold=cust_fold, product_fold=prod_fold)
+    return cust_fold, prod_fold
+
+
+def run_incremental(
+    spark: SparkSession,
+    feeds: Feeds,
+    manifest: DataFrame,
+    wh: Warehouse,
+    as_of: datetime,
+    stop_before: datetime | None = None,
+    step: int = 500,
+    retry: bool = False,
+) -> IncrementalRun:
+    """Apply every closed, unprocessed manifest batch; a rerun changes nothing.
+
+    Batches apply in steps of at most ``step``, each recorded when it is done,
+    so a run that was stopped goes on at the step it was in. Smaller steps
+    repeat less after a stop and cost more jobs. With ``retry``, pending
+    orders whose customer and product have arrived load after each step.
+    """
+    wh.create_tables()
+    discard_unfinished(wh)
+    if wh.read("dim_date").isEmpty():
+        load_calendar(wh)
+    batches = pending_batches(manifest, wh.read("processed_batches"), stop_before).checkpoint()
+    last = batches.agg(F.max("_seq")).first()[0] or 0
+    folds = []
+    for done in range(0, max(last, 1), step):
+        part = batches.where((F.col("_seq") > done) & (F.col("_seq") <= done + step))
+        folds.append(_apply_batches(feeds, part, wh, as_of))
+        if retry:
+            retry_pending_orders(wh, as_of)
+    customers, products = (reduce(DataFrame.unionByName, f) for f in zip(*folds))
+    return IncrementalRun(batches=batches, customer_fold=customers, product_fold=products)

@@ -11,10 +11,10 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stellate.schemas import PARTITION_COLUMNS, TABLES
+from stellate.schemas import PARTITION_COLUMNS, REQUIRED_COLUMNS, TABLES
 
 
 def run_concurrently(*steps) -> list:
@@ -76,8 +76,17 @@ class Warehouse:
         return self.spark.read.schema(TABLES[table]).parquet(self.path(table))
 
     def _write(self, df: DataFrame, table: str, path: str, mode: str) -> None:
-        schema = TABLES[table]
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        """Write rows in the table's schema. A null in a required column fails
+        the write, and then none of its rows are stored."""
+        required = REQUIRED_COLUMNS.get(table, ())
+
+        def checked(field) -> Column:
+            value = F.col(field.name).cast(field.dataType)
+            if field.name in required:
+                value = F.coalesce(value, F.raise_error(F.lit(f"{table}.{field.name} is null")).cast(field.dataType))
+            return value.alias(field.name)
+
+        df = df.select(*[checked(f) for f in TABLES[table].fields])
         parts = PARTITION_COLUMNS.get(table)
         if parts:
             # Adaptive rebalancing by the partition columns: files of a useful

@@ -186,4 +186,11 @@ TABLES = {
     "pending_orders": PENDING_ORDERS,
 }
 
+# Columns that no stored row may lack.
+REQUIRED_COLUMNS = {
+    "dim_customer": ("customer_key", "version"),
+    "dim_product": ("product_key", "version"),
+    "fact_order": ("order_id", "customer_key", "product_key", "date_key", "quantity", "unit_price", "total_amount"),
+}
+
 PARTITION_COLUMNS = {"fact_order": ["date_month"], "fact_sales": ["date_month"]}

@@ -180,8 +180,8 @@ def _records(doc, fmt: str) -> tuple[list, str]:
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in PARSED_SCHEMA.fields]
     for pdf in batches:
-        out = []
         for r in pdf.to_dict("records"):
+            out = []
             base = {k: r[k] for k in ("file_id", "entity", "source", "format", "http_status")}
             records, dropped = [], 0
             if r["http_status"] != 200:
@@ -198,11 +198,11 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "status": None, "records": None, "dropped": None})
             out.append({**base, "kind": "file", "record_index": None, "fields": None,
                         "status": status, "records": len(records), "dropped": dropped})
-        frame = pd.DataFrame(out, columns=cols)
-        frame["record_index"] = frame["record_index"].astype("Int32")
-        frame["records"] = frame["records"].astype("Int64")
-        frame["dropped"] = frame["dropped"].astype("Int64")
-        yield frame
+            frame = pd.DataFrame(out, columns=cols)
+            frame["record_index"] = frame["record_index"].astype("Int32")
+            frame["records"] = frame["records"].astype("Int64")
+            frame["dropped"] = frame["dropped"].astype("Int64")
+            yield frame
 
 
 def parse_landed(landed: DataFrame) -> DataFrame:

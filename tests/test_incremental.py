@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stellate.plans.full_load import Feeds, fact_rows, full_warehouse_load
 from stellate.plans.incremental import run_incremental
+from stellate.plans.pending import loadable_orders
 from stellate.plans.warehouse import Warehouse
 from stellate.sources.feeds import read_feed
 from stellate.streaming.loads import customer_scd1_writer
@@ -94,6 +95,25 @@ def test_restart_after_partial_batch_equals_one_run(spark, scratch):
     assert all(after[k] == v for k, v in keys_before.items())
 
 
+def test_steps_and_runs_retry_and_load_what_one_run_does(spark, scratch):
+    folder = sf("sf0.001")
+    feeds = Feeds.from_folder(spark, folder)
+    manifest = read_feed(spark, folder, "load_batches")
+
+    def loaded(wh):
+        facts = fact_rows(wh).select("order_id", "batch_id", "customer_version", "product_version").collect()
+        return sorted(map(tuple, facts)), sorted(r.order_id for r in wh.read("pending_orders").collect())
+
+    one = Warehouse(spark, os.path.join(scratch, "whole"))
+    run_incremental(spark, feeds, manifest, one, AS_OF, retry=True)
+    two = Warehouse(spark, os.path.join(scratch, "steps"))
+    run_incremental(spark, feeds, manifest, two, AS_OF, stop_before=datetime(2023, 1, 1), retry=True)
+    run_incremental(spark, feeds, manifest, two, datetime(2026, 1, 6), step=8, retry=True)
+    assert loaded(two) == loaded(one)
+    ids = [r[0] for r in loaded(one)[0]]
+    assert len(ids) == len(set(ids))
+
+
 def test_replayed_stream_epoch_is_a_no_op(spark, scratch):
     folder = sf("sf0.001")
     wh = Warehouse(spark, os.path.join(scratch, "s1"))
@@ -107,14 +127,12 @@ def test_replayed_stream_epoch_is_a_no_op(spark, scratch):
 
 
 def test_deferred_retries_follow_the_batch_order(spark, scratch):
-    from stellate.jobs.incremental import deferred_retries
-
     folder = sf("sf0.001")
     feeds = Feeds.from_folder(spark, folder)
     manifest = read_feed(spark, folder, "load_batches")
     wh = Warehouse(spark, os.path.join(scratch, "d"))
     run = run_incremental(spark, feeds, manifest, wh, AS_OF)
-    got = deferred_retries(wh, run.batches).collect()
+    got = loadable_orders(wh).collect()
     seq = {r.batch_id: r._seq for r in run.batches.collect()}
     regular = {r.order_id: seq[r.batch_id] for r in wh.read("fact_order").collect()}
     pending = {}

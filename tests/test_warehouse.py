@@ -12,7 +12,7 @@ from stellate.operators.scd import build_scd2
 from stellate.plans.dimension_load import load_dimension
 from stellate.plans.reports import exact_sum
 from stellate.plans.warehouse import Warehouse
-from stellate.schemas import CUSTOMER
+from stellate.schemas import CUSTOMER, TABLES
 from stellate.sources.export import read_csv, write_csv
 from stellate.sources.feeds import read_feed
 from stellate.sources.landed import parse_json
@@ -37,7 +37,8 @@ def test_failed_overwrite_keeps_the_old_rows(spark, scratch):
 def test_truncate_whatever_the_overwrite_mode(spark, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
     wh.create_tables(["fact_order"])
-    wh.append("fact_order", spark.createDataFrame([(None,) * 14 + (202401,)], wh.read("fact_order").schema))
+    wh.append("fact_order", spark.range(1).select(*[F.lit("2024").cast(f.dataType).alias(f.name) for f in TABLES["fact_order"]]))
+    assert wh.read("fact_order").count() == 1
     before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -82,3 +83,12 @@ def test_json_that_is_none():
     assert parse_json('[{"a": NaN}]', "json_records") == ([], "unparseable")
     assert parse_json("[" * 100_000, "json_records") == ([], "unparseable")
     assert parse_json('[{"a": [1, 2.50, "x"], "b": 1.50}]', "json_records") == ([(1, {"a": '[1, 2.50, "x"]', "b": "1.50"})], "ok")
+
+
+def test_null_in_required_column_fails_the_write(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "required"))
+    wh.create_tables(["dim_customer"])
+    row = spark.createDataFrame([(None,) * len(TABLES["dim_customer"])], TABLES["dim_customer"])
+    with pytest.raises(Exception, match="dim_customer.customer_key is null"):
+        wh.append("dim_customer", row)
+    assert wh.read("dim_customer").isEmpty()
