@@ -243,18 +243,18 @@ def main_blocks(page: Element, wrapper: Element) -> Iterator[str]:
                     line.append(c.text)
                 continue
             # The wrapper's next element of this kind; one stays for repeats.
-            slot = next((i for i in [*range(k, len(slots)), *range(k)] if slots[i].tag == c.tag and slots[i].frame == c.frame), None)
+            slot = next((i for i in [*range(k, len(slots)), *range(k)] if _kind(slots[i]) == _kind(c)), None)
             if slot is not None:
                 k = slot
             known = slots[slot] if slot is not None else None
-            if (known or c).frame:
+            if c.frame:
                 continue
             block = c.tag not in INLINE
             if block:
                 yield from flush()
             elif c.tag in ("br", "td", "th"):
                 line.append(" ")
-            yield from walk(c, known, inside or (known or c).main)
+            yield from walk(c, known, inside or c.main)
             if block:
                 yield from flush()
 

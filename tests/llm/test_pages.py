@@ -59,6 +59,13 @@ def test_wrapper_has_optional_and_repeated_parts():
     assert list(main_blocks(parse(pages[0]), wrapper)) == ["A", "x", "y"]
 
 
+def test_a_marked_main_part_beside_a_plain_one_is_kept():
+    for mark in ('role="main"', 'itemprop="articleBody"'):
+        pages = [f"<body><div>Top {i}</div><div {mark}><p>Story {i}</p></div></body>" for i in range(3)]
+        wrapper = read_wrapper(written(infer_wrapper(pages)))
+        assert [list(main_blocks(parse(p), wrapper)) for p in pages] == [[f"Story {i}"] for i in range(3)]
+
+
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/")]
 
 
