@@ -6,16 +6,20 @@ element. Where both have an element they share it; where one lacks it, it
 becomes optional; neighbours of one kind become a repeated group; text that
 differs becomes a slot. Further pages are aligned with the result in turn.
 
-The wrapper says which elements frame the pages: menus, notices, adverts,
-comments. It is then laid over every page of the host, and the text in its other
-elements is the main text.
+Text that a host repeats at one place of its pages is part of the template:
+menus, notices, adverts. The wrapper holds it as constants of that place. It is
+then laid over every page of the host; text that equals a constant is dropped,
+and what fills the slots is the main text. Elements that say themselves that they
+frame a page, by tag, role or class, are dropped as well, and a part marked as
+the main one is kept whole.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -30,6 +34,8 @@ TOKEN = re.compile(
 )
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|itemprop)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=\s|/|$)""", re.I)
 WORDS = re.compile(r"[a-z]+|[0-9]+")
+# What has a meaning in a written wrapper is replaced in tags.
+ODD = re.compile(r"[()!=?+*#@]")
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript iframe xmp noembed noframes template".split())
@@ -56,7 +62,8 @@ MAIN_NAMES = set("article main".split())
 @dataclass
 class Element:
     """An element of a page or a wrapper. In a wrapper ``count`` is one of 1,
-    ``?``, ``+`` and ``*``; text is None where it differs between pages."""
+    ``?``, ``+`` and ``*``; text is None where it differs between pages, and
+    ``constants`` are digests of text blocks that the host repeats there."""
 
     tag: str
     frame: bool = False
@@ -64,6 +71,7 @@ class Element:
     children: list[Element] = field(default_factory=list)
     text: str | None = None
     count: str = "1"
+    constants: frozenset[str] = frozenset()
 
 
 def _marks(tag: str, attributes: str) -> tuple[bool, bool]:
@@ -102,7 +110,7 @@ def parse(html: str) -> Element:
         at = m.end()
         if not m[2]:
             continue
-        tag = m[2].lower()
+        tag = ODD.sub("_", m[2].lower())
         if m[1]:
             for i in range(len(open_) - 1, 0, -1):
                 if open_[i].tag == tag:
@@ -194,11 +202,11 @@ def infer_wrapper(pages: list[str]) -> Element:
 
 
 def written(e: Element) -> str:
-    """A wrapper as an expression: ``!`` marks a frame, ``=`` a main part and
-    ``#`` a text slot; brackets hold what is inside."""
+    """A wrapper as an expression: ``!`` marks a frame, ``=`` a main part, ``#``
+    a text slot and ``@`` a constant; brackets hold what is inside."""
     mark = "!" if e.frame else "=" if e.main else ""
     inside = "" if e.tag == "#text" or e.frame else " ".join(written(c) for c in e.children)
-    name = "#" if e.tag == "#text" else e.tag
+    name = "".join(["#" if e.tag == "#text" else e.tag, *(f"@{c}" for c in sorted(e.constants))])
     return f"{mark}{name}{'(' + inside + ')' if inside else ''}{'' if e.count == '1' else e.count}"
 
 
@@ -208,7 +216,8 @@ def read_wrapper(text: str) -> Element:
     stack = [root]
     for mark, name, opens, ends, count in re.findall(r"([!=]?)([^\s()!=?+*]+)(\()?|(\))|([?+*])", text):
         if name:
-            e = Element("#text" if name == "#" else name, mark == "!", mark == "=")
+            name, *constants = name.split("@")
+            e = Element("#text" if name == "#" else name, mark == "!", mark == "=", constants=frozenset(constants))
             stack[-1].children.append(e)
             if opens:
                 stack.append(e)
@@ -223,66 +232,155 @@ def _has_main(e: Element) -> bool:
     return not e.frame and (e.main or any(map(_has_main, e.children)))
 
 
-def main_blocks(page: Element, wrapper: Element) -> Iterator[str]:
-    """The text blocks of a page in the wrapper's main parts, or in all that
-    doesn't frame the page if it has none."""
+def _digest(*parts: str) -> str:
+    return blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def _place(above: str, e: Element) -> str:
+    """A digest of the kinds from the page down to ``e``."""
+    return _digest(above, e.tag, "=" if e.main else "")
+
+
+def _blocks(page: Element, wrapper: Element | None, places: bool = False) -> Iterator[tuple[str, str, bool, bool]]:
+    """The text blocks of a page outside its frames: (place, text, is it in a
+    main part, is it a constant of the wrapper)."""
     line: list[str] = []
 
-    def flush() -> Iterator[str]:
+    def flush(home: tuple[str, Element | None], inside: bool) -> Iterator[tuple[str, str, bool, bool]]:
         block = " ".join(unescape("".join(line)).split())
         line.clear()
         if block:
-            yield block
+            place, w = home
+            yield place, block, inside, bool(w and w.constants) and _digest(block) in w.constants
 
-    def walk(e: Element, w: Element | None, inside: bool) -> Iterator[str]:
+    def walk(e: Element, w: Element | None, home: tuple[str, Element | None], inside: bool) -> Iterator[tuple[str, str, bool, bool]]:
         slots = w.children if w else []
         k = 0
         for c in e.children:
             if c.tag == "#text":
-                if inside:
-                    line.append(c.text)
+                line.append(c.text)
+                continue
+            if c.frame:
                 continue
             # The wrapper's next element of this kind; one stays for repeats.
             slot = next((i for i in [*range(k, len(slots)), *range(k)] if _kind(slots[i]) == _kind(c)), None)
             if slot is not None:
                 k = slot
             known = slots[slot] if slot is not None else None
-            if c.frame:
-                continue
-            block = c.tag not in INLINE
+            # A main part begins a block of its own, whatever its tag.
+            block = c.tag not in INLINE or (c.main and not inside)
             if block:
-                yield from flush()
+                yield from flush(home, inside)
             elif c.tag in ("br", "td", "th"):
                 line.append(" ")
-            yield from walk(c, known, inside or c.main)
+            at = (_place(home[0], c) if places else "", known) if block else home
+            yield from walk(c, known, at, inside or c.main)
             if block:
-                yield from flush()
+                yield from flush(at, inside or c.main)
+
+    top = ("", wrapper)
+    yield from walk(page, wrapper, top, False)
+    yield from flush(top, False)
+
+
+def main_blocks(page: Element, wrapper: Element) -> Iterator[str]:
+    """The text blocks of a page in its marked main parts; if it has none, all
+    that neither frames the page nor is a constant of the wrapper."""
+    marked = _has_main(page)
+    for _, block, inside, constant in _blocks(page, wrapper):
+        if inside if marked else not constant:
+            yield block
+
+
+def repeatable(page: Element) -> tuple[str, list[str]]:
+    """A digest of the page's text, and what may belong to its template: the
+    places outside main parts, as ``place:``, and their blocks, as
+    ``place:digest``."""
+    blocks = list(_blocks(page, None, places=True))
+    around = [(place, block) for place, block, inside, _ in blocks if not inside]
+    found = {f"{place}:" for place, _ in around} | {f"{place}:{_digest(block)}" for place, block in around}
+    return _digest(*(block for _, block, _, _ in blocks)), sorted(found)
 
-    yield from walk(page, wrapper, not (_has_main(wrapper) and _has_main(page)))
-    yield from flush()
 
+def with_constants(wrapper: Element, found: Iterable[str]) -> Element:
+    """``wrapper`` with the constants given as ``place:digest``."""
+    constants: dict[str, set[str]] = {}
+    for f in found:
+        place, _, digest = f.partition(":")
+        constants.setdefault(place, set()).add(digest)
 
-def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", sample: int = 6) -> DataFrame:
+    def put(e: Element, home: str) -> None:
+        for c in e.children:
+            if c.tag == "#text" or c.frame:
+                continue
+            at = home
+            if c.tag not in INLINE or c.main:
+                at = _place(home, c)
+                c.constants = frozenset(constants.get(at, ()))
+            put(c, at)
+
+    wrapper.constants = frozenset(constants.get("", ()))
+    put(wrapper, "")
+    return wrapper
+
+
+def repeated_texts(seen: DataFrame, least_pages: int, least_share: float) -> DataFrame:
+    """The constants of each host, (host, constants), from ``seen`` (host, page,
+    texts), which holds what :func:`repeatable` gives for each page.
+
+    Pages with the same text count once, so that copies of an article don't
+    make it a constant."""
+    texts = seen.where(F.size("texts") > 0).dropDuplicates(["host", "page"]).select("host", F.explode("texts").alias("text"))
+    counts = texts.groupBy("host", "text").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    place = F.concat(F.substring_index("text", ":", 1), F.lit(":"))
+    places = counts.where(F.col("text").endswith(":")).select("host", F.col("text").alias("place"), F.col("pages").alias("all_pages"))
+    return (
+        counts.where(~F.col("text").endswith(":"))
+        .withColumn("place", place)
+        .join(places, ["host", "place"])
+        .where(F.col("pages") >= least_share * F.col("all_pages"))
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list("text")).alias("constants"))
+    )
+
+
+def extract_main_text(
+    pages: DataFrame, html: str = "html", url: str = "url", sample: int = 6, least_pages: int = 3, least_share: float = 0.1
+) -> DataFrame:
     """``pages`` without html, with ``text``, the main text, and ``wrapper``,
     the template of the page's host.
 
     A wrapper is inferred from at most ``sample`` pages of a host, chosen by a
-    hash, and laid over all of them. Blocks of the text are joined by an empty
-    line; character references are decoded and white space in a block is one
-    space. A page without main text has the empty string.
+    hash, and laid over all of them. A text block is a constant of the wrapper
+    if at least ``least_pages`` pages of the host with different texts have it at
+    one place, and at least ``least_share`` of those that have the place. Blocks of
+    the text are joined by an empty line; character references are decoded and
+    white space in a block is one space. A page without main text has the empty
+    string.
 
     Pages are whole and any length; null is empty. Pages without a host share a
     wrapper. Equal rows each get their result, an empty table gives an empty
     result, and columns with the new names are replaced.
     """
     source = pages.select(F.struct(*[c for c in pages.columns if c != html]).alias("row"), host_of(F.col(url)).alias("host"), F.coalesce(F.col(html), F.lit("")).alias("html"))
+
+    @F.pandas_udf("page string, texts array<string>")
+    def seen_in(htmls: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([repeatable(parse(h)) for h in htmls], columns=["page", "texts"])
+
+    constants = repeated_texts(source.select("host", seen_in("html").alias("seen")).select("host", "seen.*"), least_pages, least_share)
     first = Window.partitionBy("host").orderBy(F.xxhash64("html"))
     chosen = source.select("host", "html").withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample)
 
     def infer(f: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"host": [f["host"].iat[0]], "wrapper": [written(infer_wrapper(sorted(f["html"])))]})
 
-    wrappers = staged(chosen.groupBy("host").applyInPandas(infer, "host string, wrapper string"), "wrappers")
+    @F.pandas_udf("string")
+    def completed(templates: pd.Series, found: pd.Series) -> pd.Series:
+        return pd.Series([written(with_constants(read_wrapper(t), () if f is None else f)) for t, f in zip(templates, found)], dtype=object)
+
+    inferred = chosen.groupBy("host").applyInPandas(infer, "host string, wrapper string").join(constants, "host", "left")
+    wrappers = staged(inferred.select("host", completed("wrapper", "constants").alias("wrapper")), "wrappers")
 
     @F.pandas_udf("string")
     def text_of(htmls: pd.Series, templates: pd.Series) -> pd.Series:

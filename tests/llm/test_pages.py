@@ -66,6 +66,17 @@ def test_a_marked_main_part_beside_a_plain_one_is_kept():
         assert [list(main_blocks(parse(p), wrapper)) for p in pages] == [[f"Story {i}"] for i in range(3)]
 
 
+def test_text_that_a_host_repeats_is_dropped_without_any_mark(spark):
+    top = "<div><a href='/'>Home</a> <a href='/b'>Blog</a></div><div><ul><li>Shop<li>About us</ul></div>"
+    adverts = ["Buy a boat", "Fly to Rome"]
+    html = [f"<body>{top}<div><h1>Title {i}</h1><p>Story {i}</p></div><div><p>{adverts[i % 2]}</p></div></body>" for i in range(12)]
+    # Copies of one story are no template.
+    html += [html[0].replace("</body>", f"<!-- {i} --></body>") for i in range(9)]
+    rows = [(i, f"http://plain.example.com/{i}", h) for i, h in enumerate(html)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {k}\n\nStory {k}" for i in range(21) for k in [i if i < 12 else 0]}
+
+
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/")]
 
 
