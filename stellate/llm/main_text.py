@@ -23,7 +23,7 @@ from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stellate.llm.common import staged, with_columns
@@ -344,19 +344,38 @@ def repeated_texts(seen: DataFrame, least_pages: int, least_share: float) -> Dat
     )
 
 
-def extract_main_text(
-    pages: DataFrame, html: str = "html", url: str = "url", sample: int = 6, least_pages: int = 3, least_share: float = 0.1
-) -> DataFrame:
+def host_wrappers(layouts: DataFrame, group: int = 64) -> DataFrame:
+    """One wrapper for each host, (host, wrapper), from those of its pages.
+
+    At most about ``group`` different ones are aligned in a task; what comes out
+    is aligned in turn until each host has one."""
+
+    def align(f: pd.DataFrame) -> pd.DataFrame:
+        first, *others = map(read_wrapper, sorted(f["wrapper"]))
+        for other in others:
+            first = _aligned(first, other)
+        return pd.DataFrame({"host": [f["host"].iat[0]], "wrapper": [written(first)]})
+
+    level = staged(layouts.distinct(), "layouts")
+    while True:
+        counts = level.groupBy("host").agg(F.count("*").alias("n"))
+        if (counts.agg(F.max("n")).first()[0] or 0) <= 1:
+            return level
+        part = F.pmod(F.xxhash64("wrapper"), F.ceil(F.col("n") / group))
+        groups = level.join(counts, "host").select("host", "wrapper", part.alias("part")).groupBy("host", "part")
+        level = staged(groups.applyInPandas(align, "host string, wrapper string"), "layouts")
+
+
+def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", least_pages: int = 3, least_share: float = 0.1) -> DataFrame:
     """``pages`` without html, with ``text``, the main text, and ``wrapper``,
     the template of the page's host.
 
-    A wrapper is inferred from at most ``sample`` pages of a host, chosen by a
-    hash, and laid over all of them. A text block is a constant of the wrapper
-    if at least ``least_pages`` pages of the host with different texts have it at
-    one place, and at least ``least_share`` of those that have the place. Blocks of
-    the text are joined by an empty line; character references are decoded and
-    white space in a block is one space. A page without main text has the empty
-    string.
+    A wrapper is inferred from all pages of a host and laid over each of them. A
+    text block is a constant of the wrapper if at least ``least_pages`` pages of
+    the host with different texts have it at one place, and at least
+    ``least_share`` of those that have the place. Blocks of the text are joined by
+    an empty line; character references are decoded and white space in a block
+    is one space. A page without main text has the empty string.
 
     Pages are whole and any length; null is empty. Pages without a host share a
     wrapper. Equal rows each get their result, an empty table gives an empty
@@ -364,22 +383,19 @@ def extract_main_text(
     """
     source = pages.select(F.struct(*[c for c in pages.columns if c != html]).alias("row"), host_of(F.col(url)).alias("host"), F.coalesce(F.col(html), F.lit("")).alias("html"))
 
-    @F.pandas_udf("page string, texts array<string>")
+    @F.pandas_udf("wrapper string, page string, texts array<string>")
     def seen_in(htmls: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([repeatable(parse(h)) for h in htmls], columns=["page", "texts"])
-
-    constants = repeated_texts(source.select("host", seen_in("html").alias("seen")).select("host", "seen.*"), least_pages, least_share)
-    first = Window.partitionBy("host").orderBy(F.xxhash64("html"))
-    chosen = source.select("host", "html").withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample)
+        parsed = map(parse, htmls)
+        return pd.DataFrame([(written(template(p)), *repeatable(p)) for p in parsed], columns=["wrapper", "page", "texts"])
 
-    def infer(f: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": [f["host"].iat[0]], "wrapper": [written(infer_wrapper(sorted(f["html"])))]})
+    seen = staged(source.select("host", seen_in("html").alias("seen")).select("host", "seen.*"), "pages-seen")
+    constants = repeated_texts(seen, least_pages, least_share)
 
     @F.pandas_udf("string")
     def completed(templates: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([written(with_constants(read_wrapper(t), () if f is None else f)) for t, f in zip(templates, found)], dtype=object)
 
-    inferred = chosen.groupBy("host").applyInPandas(infer, "host string, wrapper string").join(constants, "host", "left")
+    inferred = host_wrappers(seen.select("host", "wrapper")).join(constants, "host", "left")
     wrappers = staged(inferred.select("host", completed("wrapper", "constants").alias("wrapper")), "wrappers")
 
     @F.pandas_udf("string")

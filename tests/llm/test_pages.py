@@ -77,6 +77,16 @@ def test_text_that_a_host_repeats_is_dropped_without_any_mark(spark):
     assert got == {i: f"Title {k}\n\nStory {k}" for i in range(21) for k in [i if i < 12 else 0]}
 
 
+def test_a_rare_layout_is_in_the_wrapper(spark):
+    html = [f"<body><p>Story {i}</p></body>" for i in range(200)]
+    html += [f"<body><section><div>Subscribe now</div><h2>Essay {i}</h2></section></body>" for i in range(3)]
+    html += [f"<body><div>Around {i}</div><article><p>Report {i}</p></article></body>" for i in range(2)]
+    rows = [(f"http://mixed.example.com/{i}", h) for i, h in enumerate(html)]
+    got = extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert sorted(r["text"] for r in got) == sorted([f"Story {i}" for i in range(200)] + [f"Essay {i}" for i in range(3)] + [f"Report {i}" for i in range(2)])
+    assert len({r["wrapper"] for r in got}) == 1 and "section" in got[0]["wrapper"] and "=article" in got[0]["wrapper"]
+
+
 RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/")]
 
 
