@@ -45,14 +45,12 @@ def path_templates(
     paths: DataFrame,
     depth: int = 6,
     least_pages: int = 20,
-    least_share: float = 0.02,
     z: float = 2.0,
 ) -> DataFrame:
     """``paths`` (host, path, pages, labelled, bad) with each path's template.
 
-    A segment stays literal if at least ``least_pages`` pages and
-    ``least_share`` of its node's pages have it, and if its bad rate differs
-    from its node's by more than ``z`` standard errors. Segments from ``depth``
+    A segment stays literal if at least ``least_pages`` pages have it, and if
+    its bad rate differs from its node's by more than ``z`` standard errors. Segments from ``depth``
     on are taken as one.
     """
     split = F.split(F.regexp_replace("path", "^/", ""), "/", depth)
@@ -68,7 +66,7 @@ def path_templates(
         differs = (F.col("labelled") > 0) & (F.abs(F.col("bad") / F.greatest(F.col("labelled"), F.lit(1)) - rate) > z * error)
         literal = (
             child.join(node, ["host", "template"])
-            .where((F.col("pages") >= least_pages) & (F.col("pages") >= least_share * F.col("all_pages")) & differs)
+            .where((F.col("pages") >= least_pages) & differs)
             .select(*key, F.lit(True).alias("literal"))
         )
         name = F.when(F.col("segment").isNull(), "").when(F.col("literal"), F.concat(F.lit("/"), F.col("segment"))).otherwise("/*")

@@ -116,3 +116,10 @@ def test_a_bad_branch_is_rejected(spark):
     got = judge_urls(pages.drop("bad"), pages.where("bad is not null").sample(0.5, 1)).collect()
     assert {(r["template"], r["verdict"]) for r in got} == {("/spam/*/*", "block"), ("/news/*/*", "allow")}
     assert judge_urls(pages.limit(0).drop("bad"), pages.limit(0)).count() == 0
+
+
+def test_a_bad_branch_among_many_is_rejected(spark):
+    rows = [(f"http://a.org/{'spam' if i % 80 == 0 else f'news{i % 80}'}/{i}", int(i % 80 == 0)) for i in range(8000)]
+    pages = spark.createDataFrame(rows, "url string, bad int")
+    got = judge_urls(pages.drop("bad"), pages).groupBy("verdict", "template").count().collect()
+    assert {(r["verdict"], r["template"], r["count"]) for r in got} == {("block", "/spam/*", 100), ("allow", "/*/*", 7900)}
