@@ -43,24 +43,28 @@ def rule_for(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> tu
 
 def path_templates(
     paths: DataFrame,
-    depth: int = 6,
     least_pages: int = 20,
     z: float = 2.0,
 ) -> DataFrame:
     """``paths`` (host, path, pages, labelled, bad) with each path's template.
 
     A segment stays literal if at least ``least_pages`` pages have it, and if
-    its bad rate differs from its node's by more than ``z`` standard errors. Segments from ``depth``
-    on are taken as one.
+    its bad rate differs from its node's by more than ``z`` standard errors.
     """
-    split = F.split(F.regexp_replace("path", "^/", ""), "/", depth)
+    split = F.split(F.regexp_replace("path", "^/", ""), "/", -1)
     level = paths.withColumn("segments", split).withColumn("template", F.lit(""))
-    for i in range(depth):
+    i = 0
+    while True:
+        further = F.greatest(F.size("segments") - i, F.lit(0))
+        nodes = level.where(further > 0).groupBy("host", "template").agg(F.sum("pages").alias("pages"), F.sum("labelled").alias("labelled"))
+        # No segment below a smaller or unlabelled node can stay literal.
+        if nodes.where((F.col("pages") >= least_pages) & (F.col("labelled") > 0)).isEmpty():
+            return level.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), further))).drop("segments")
         key = ["host", "template", "segment"]
         level = level.withColumn("segment", F.get("segments", F.lit(i)))
         sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
         child = level.where("segment is not null").groupBy(*key).agg(*sums)
-        node = child.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "bad")])
+        node = child.groupBy("host", "template").agg(*[F.sum(c).alias(f"all_{c}") for c in ("labelled", "bad")])
         rate = (F.col("all_bad") + 0.5) / (F.col("all_labelled") + 1.0)
         error = F.sqrt(rate * (1 - rate) / F.greatest(F.col("labelled"), F.lit(1)))
         differs = (F.col("labelled") > 0) & (F.abs(F.col("bad") / F.greatest(F.col("labelled"), F.lit(1)) - rate) > z * error)
@@ -72,7 +76,7 @@ def path_templates(
         name = F.when(F.col("segment").isNull(), "").when(F.col("literal"), F.concat(F.lit("/"), F.col("segment"))).otherwise("/*")
         level = level.join(literal, key, "left").withColumn("template", F.concat("template", name)).drop("segment", "literal")
         level = staged(level, "url-level")
-    return level.drop("segments")
+        i += 1
 
 
 def judge_urls(

@@ -123,3 +123,10 @@ def test_a_bad_branch_among_many_is_rejected(spark):
     pages = spark.createDataFrame(rows, "url string, bad int")
     got = judge_urls(pages.drop("bad"), pages).groupBy("verdict", "template").count().collect()
     assert {(r["verdict"], r["template"], r["count"]) for r in got} == {("block", "/spam/*", 100), ("allow", "/*/*", 7900)}
+
+
+def test_a_bad_branch_far_down_is_rejected(spark):
+    rows = [(f"http://a.org/a/b/c/d/e/f/{'spam' if i % 4 == 0 else 'news'}/{i}", int(i % 4 == 0)) for i in range(400)]
+    pages = spark.createDataFrame(rows, "url string, bad int")
+    got = judge_urls(pages.drop("bad"), pages).collect()
+    assert {(r["template"], r["verdict"]) for r in got} == {("/*" * 6 + "/spam/*", "block"), ("/*" * 6 + "/news/*", "allow")}
