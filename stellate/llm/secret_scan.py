@@ -67,8 +67,9 @@ def scan_secrets(
 
     ``n_assign``, ``n_access`` and ``n_hex`` count the secrets found by form,
     ``n_owned`` those found by ownership: key-like strings that, in the whole
-    table, at most ``max_owners`` owners and ``max_repositories`` repositories
-    hold. ``n_copied`` counts spans of any kind whose string is more widespread,
+    table, at most ``max_owners`` owners hold, in at most ``max_repositories``
+    repositories and the square root of the number that these owners have. Rows
+    of one text are one repository. ``n_copied`` counts spans of any kind whose string is more widespread,
     as examples are. ``base_spans`` and ``spans`` list ``kind:start:end`` in
     code points, by start, the first without owned strings.
 
@@ -83,6 +84,7 @@ def scan_secrets(
         F.monotonically_increasing_id().alias("id"),
         F.xxhash64(F.lit(1), repository).alias("repository"),
         F.xxhash64(F.lit(2), owner).alias("owner"),
+        F.xxhash64(t).alias("copy"),
         base.alias("base"),
         _found(t, len(KINDS), "owned", OWNED, 20, False).alias("more"),
     )
@@ -90,11 +92,17 @@ def scan_secrets(
     found = staged(found, "secrets").withColumn(
         "more", F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
     )
-    values = found.select("id", "repository", "owner", F.explode(F.array_distinct(F.concat("base.value", "more.value"))).alias("value"))
-    # First one row for each value and owner, so that a string copied by many
-    # is summed where it is read.
-    holders = values.groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
-    copied = holders.where((F.col("owners") > max_owners) | (F.col("repositories") > max_repositories)).select("value")
+    values = found.select("id", "repository", "owner", "copy", F.explode(F.array_distinct(F.concat("base.value", "more.value"))).alias("value"))
+    # First one row for each value, owner and text, so that a string copied by
+    # many is summed where it is read.
+    texts = values.groupBy("value", "owner", "copy").agg(F.min("repository").alias("repository"))
+    held = texts.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(F.count("*").alias("repositories"))
+    sizes = found.groupBy("owner", "repository").agg(F.lit(1).alias("one")).groupBy("owner").agg(F.count("*").alias("all_repositories"))
+    holders = held.join(sizes, "owner").groupBy("value").agg(
+        F.count("*").alias("owners"), F.sum("repositories").alias("repositories"), F.sum("all_repositories").alias("all_repositories")
+    )
+    limit = max_repositories + F.sqrt("all_repositories")
+    copied = holders.where((F.col("owners") > max_owners) | (F.col("repositories") > limit)).select("value")
     known = values.join(copied, "value").groupBy("id").agg(F.collect_set("value").alias("copied"))
     judged = found.join(known, "id", "left").withColumn("copied", F.coalesce("copied", F.array().cast("array<string>")))
     judged = judged.withColumn("owned", F.filter("more", lambda m: ~F.array_contains("copied", m["value"])))

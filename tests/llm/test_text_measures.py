@@ -47,6 +47,14 @@ def test_a_widely_copied_key_is_an_example(spark):
     assert scan_secrets(empty(spark)).count() == 0
 
 
+def test_a_key_that_its_owner_uses_or_copies_is_a_secret(spark):
+    # Invented keys: one in three texts of an owner, and one in a text with copies.
+    texts = [f"deploy {i} with UsedKey0123456789abcDEF" for i in range(3)] + ["run with KeptKey9876543210xyzXYZ"] * 9
+    rows = [(i, t, "a" if i < 3 else "b") for i, t in enumerate(texts)]
+    got = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [(r["n_owned"], r["n_copied"]) for r in got] == [(1, 0)] * 12
+
+
 def plain(text: str | None) -> list[str]:
     lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
