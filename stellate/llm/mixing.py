@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from stellate.llm.common import WORD, staged, with_columns, word_count
 
 GOLDEN = 0.6180339887498949
+# Words in a block.
+BLOCK = 16
 GRID = 1024
 CHUNK = 16_384
 ROWS_PER_BUCKET = 20_000
@@ -93,7 +95,6 @@ def mix_sources(
     weights: Sequence[float] = (5, 2, 1),
     share: float = 1.5,
     most: int = 2,
-    max_places: int = 1 << 20,
     seed: int = 29,
 ) -> DataFrame:
     """``df`` with ``source_size``, ``target``, ``taken`` and ``place``.
@@ -104,8 +105,7 @@ def mix_sources(
     taken in part gives its first words. ``place`` is where the mix first takes
     the row, null if it doesn't. Null is a source like any other. Equal rows
     are separate rows, an empty table gives an empty result, and columns with
-    the new names are replaced. A block has at least 16 words, and more in a
-    corpus that would need over ``max_places`` blocks.
+    the new names are replaced. A block has 16 words in a corpus of any size.
     """
     rows = df.select(
         F.struct("*").alias("row"),
@@ -117,11 +117,10 @@ def mix_sources(
     rows = rows.withColumn("bucket", F.pmod("h", F.lit(buckets)).cast("int"))
     sums = staged(rows.groupBy("source", "bucket").agg(F.sum("size").alias("words")), "mix-sums")
     total = sums.agg(F.coalesce(F.sum("words"), F.lit(0))).first()[0]
-    block = max(16, -(-int(total * share) // max_places))
     targets = staged(source_targets(sums.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most), "mix-targets")
 
-    places = schedule(targets, max(total * share, 1.0), block)
-    blocks = F.ceil(F.col("source_size") / block)
+    places = schedule(targets, max(total * share, 1.0), BLOCK)
+    blocks = F.ceil(F.col("source_size") / BLOCK)
     limited = (
         places.join(targets.select(F.col("source").alias("s"), "source_size"), F.col("source").eqNullSafe(F.col("s")))
         .where(F.col("rank") < blocks * most)
@@ -139,14 +138,14 @@ def mix_sources(
 
     inside = Window.partitionBy("source", "bucket").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
     passes = F.when(blocks > 0, F.floor(F.col("places") / blocks)).otherwise(0)
-    rest = (F.col("places") - F.col("passes") * blocks) * block
+    rest = (F.col("places") - F.col("passes") * blocks) * BLOCK
     placed = (
         rows.withColumn("upto", F.sum("size").over(inside))
         .join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
         .withColumn("start", F.col("offset") + F.col("upto") - F.col("size"))
         .withColumn("passes", passes)
         .withColumn("taken", F.col("passes") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start"))))
-        .withColumn("first", F.when(F.col("taken") > 0, F.floor(F.col("start") / block)))
+        .withColumn("first", F.when(F.col("taken") > 0, F.floor(F.col("start") / BLOCK)))
         .drop("source", "b", "bucket")
     )
     first = limited.select(F.col("source").alias("p"), "rank", "place")

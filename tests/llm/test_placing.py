@@ -82,6 +82,12 @@ def test_mix_meets_its_targets(spark):
     assert mixed_documents(empty(spark)).count() == 0
 
 
+def test_a_small_source_keeps_its_share_of_a_large_corpus(spark):
+    rows = [(i, "large", 1_000_000) for i in range(60)] + [(60 + i, "small", 2) for i in range(10)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, size long")).where("source = 'small'").collect()
+    assert got[0]["target"] == 40 and abs(sum(r["taken"] for r in got) - 40) <= 16
+
+
 def test_one_source_without_words(spark):
     docs = documents(spark, [None, "", " "]).withColumn("size", word_count("text"))
     assert [r["taken"] for r in mix_sources(docs).collect()] == [0] * 4
