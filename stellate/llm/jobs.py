@@ -6,6 +6,8 @@ or ``labels`` there, and returns one row for each document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,12 @@ from stellate.llm.contamination import find_contamination
 from stellate.llm.main_text import extract_main_text
 from stellate.llm.mixing import mix_sources
 from stellate.llm.near_copies import find_near_copies
+from stellate.llm.personal_data import find_personal_data
 from stellate.llm.repeated_text import remove_repeats
 from stellate.llm.repetition import judge_repetition
 from stellate.llm.secret_scan import scan_secrets
 from stellate.llm.sharding import shard_rows
+from stellate.llm.token_alignment import align_tokens, count_links
 from stellate.llm.toxicity import OrdinalModel, grade_toxicity, train_toxicity
 from stellate.llm.url_filter import judge_urls
 
@@ -112,3 +116,24 @@ def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
     return shard_rows(staged(rows, "row-digests")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document, with a digest of what is found by form."""
+    found = find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans"
+    )
+
+
+def token_alignment_job(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How byte-level tokens and word pieces of each document cover each other.
+    ``tokenizers`` is the folder of the tokenizer files."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    first, second = f"{tokenizers}/byte_bpe_50k.json", f"{tokenizers}/piece_bpe_32k.model"
+    aligned = align_tokens(table(spark, folder, "documents").select("doc_id", "text"), first, second)
+    digest = F.when(F.col("n_a") > 0, F.sha2("token_groups", 256)).otherwise("")
+    aligned = aligned.withColumn("groups_sha256", digest).drop("token_groups")
+    return count_links(aligned, first).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
