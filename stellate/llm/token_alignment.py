@@ -24,8 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bytes of text that are aligned together; a longer text is a block of its own.
-BLOCK_BYTES = 4_000_000
+# Characters that are aligned at a time, and that a block counts its links over.
+# A longer text is taken whole.
+ALIGNED = 1_000_000
+BLOCK = 6_000_000
 
 # How byte-level tokenizers cut a text before they merge bytes.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -190,13 +192,13 @@ def write_groups(flat: list[pa.Array], last_a: np.ndarray, last_b: np.ndarray, u
     return pa.array([bytes(data[a : b - 1]).decode() for a, b in zip(ends[upto[:-1]], ends[upto[1:]])], pa.string())
 
 
-def blocks(batch: pa.RecordBatch, texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Runs of rows with about ``BLOCK_BYTES`` of text."""
+def stretches(texts: list[str | None]) -> Iterator[tuple[int, int, int]]:
+    """Runs of texts to align at a time: start, end and characters."""
     start = size = 0
     for i, t in enumerate(texts):
         size += len(t or "")
-        if size >= BLOCK_BYTES or i == len(texts) - 1:
-            yield start, i + 1
+        if size >= ALIGNED or i == len(texts) - 1:
+            yield start, i + 1, size
             start, size = i + 1, 0
 
 
@@ -211,7 +213,7 @@ def align_tokens(docs: DataFrame, first: str, second: str, text: str = "text") -
     ``a1,a2|b1;a3|b2,b3``. Two tokens that share bytes are linked: ``n_links``
     counts the links, ``pairs`` has each linked pair of ids once, as the second
     id times the first vocabulary's size plus the first id, and ``times`` its
-    links in the document. ``block`` names the documents aligned together.
+    links in the document. ``block`` numbers stretches of the documents.
 
     A text that is null or empty, or that a tokenizer doesn't give back as it
     was, has no tokens: zeros, an empty string and empty lists. Equal rows each
@@ -224,16 +226,16 @@ def align_tokens(docs: DataFrame, first: str, second: str, text: str = "text") -
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabularies = load_vocabulary(first), load_vocabulary(second)
-        block = TaskContext.get().partitionId() << 32
+        block, done = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             texts = batch["_text"].to_pylist()
-            for start, end in blocks(batch, texts):
+            for start, end, size in stretches(texts):
                 aligned = align_texts(texts[start:end], *vocabularies)
                 rows = pa.table(batch.slice(start, end - start)).drop_columns(["_text"])
                 for name in aligned.column_names:
                     rows = rows.append_column(name, aligned[name])
-                yield from rows.append_column("block", pa.array(np.full(end - start, block))).combine_chunks().to_batches()
-                block += 1
+                yield from rows.append_column("block", pa.array(np.full(end - start, block + done // BLOCK))).combine_chunks().to_batches()
+                done += size
 
     kept = docs.select(*others, F.col(text).cast("string").alias("_text"))
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(*others).schema.fields)
