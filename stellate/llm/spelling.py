@@ -30,7 +30,7 @@ RUN = re.compile("[a-zÀ-ÿ]+")
 # one task that has all words with these first letters.
 SHALLOW = 5
 # Distinct words that a task holds before it passes their counts on.
-HELD = 500_000
+HELD = 100_000
 
 
 def count_words(docs: DataFrame, text: str, shortest: int, fewest: int) -> DataFrame:
@@ -48,7 +48,8 @@ def count_words(docs: DataFrame, text: str, shortest: int, fewest: int) -> DataF
         yield partial(found)
 
     def partial(found: Counter[str]) -> pd.DataFrame:
-        return pd.DataFrame([(w, n) for w, n in found.items() if len(w) >= shortest], columns=["word", "n"])
+        long = [w for w in found if len(w) >= shortest]
+        return pd.DataFrame({"word": pd.Series(long, dtype=object), "n": pd.Series([found[w] for w in long], dtype="int64")})
 
     texts = docs.select(F.col(text).cast("string").alias("text"))
     return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest)
