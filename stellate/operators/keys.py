@@ -26,14 +26,21 @@ def assign_surrogate_keys(
     """Add ``key_name`` = ``start`` + 1, 2, ... over the rows of ``df``.
 
     ``order_cols`` must identify a row uniquely; the keys are then a pure
-    function of the row set. ``df`` is read twice (row numbers and bucket
+    function of the row set. Rows that repeat them stand side by side where rows
+    are numbered, so they are found there and fail the job that writes them. ``df`` is read twice (row numbers and bucket
     sizes), so pass a checkpointed or stored frame when it is expensive.
     """
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(buckets)).cast("int")
+    ordered = Window.partitionBy("_bucket").orderBy(*order_cols)
+    ident = F.struct(*order_cols)
+    repeated = F.concat(F.lit(f"{', '.join(order_cols)} repeated: "), F.to_json(ident))
     numbered = df.withColumn("_bucket", bucket).withColumn(
-        "_rn", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
+        "_rn",
+        F.when(F.lag(ident).over(ordered).eqNullSafe(ident), F.raise_error(repeated).cast("int")).otherwise(
+            F.row_number().over(ordered)
+        ),
     )
-    sizes = numbered.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = df.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))
     # At most `buckets` rows: a one-partition running total is cheap and bounded.
     offsets = sizes.select(
         "_bucket",

@@ -124,16 +124,18 @@ def finish_dimension(
 ) -> DataFrame:
     """Give versions surrogate keys and audit stamps, in the stored layout.
 
-    A (business key, version) already stored keeps its key and creation
-    time; new versions get keys above the stored maximum, numbered by
-    (business key, version).
+    A version already stored, known by its business key and effective date,
+    keeps its key and creation time, whatever its number is now; new versions
+    get keys above the stored maximum, numbered by (business key, version).
     """
     bk, sk = spec.business_key, spec.surrogate_key
     start = 0
+    # Versions that begin at one instant follow each other in version order.
+    nth = F.row_number().over(Window.partitionBy(bk, "effective_date").orderBy("version"))
     if stored is not None:
         start = max_key(stored, sk)
-        prior = stored.select(bk, "version", sk, F.col("created_at").alias("_created"))
-        versions = versions.join(prior, [bk, "version"], "left")
+        prior = stored.select(bk, "effective_date", nth.alias("_nth"), sk, F.col("created_at").alias("_created"))
+        versions = versions.withColumn("_nth", nth).join(prior, [bk, "effective_date", "_nth"], "left").drop("_nth")
     else:
         versions = versions.withColumn(sk, F.lit(None).cast("bigint")).withColumn(
             "_created", F.lit(None).cast("timestamp")

@@ -20,6 +20,7 @@ from stellate.operators.calendar import DEFAULT_END, DEFAULT_START, calendar_dim
 from stellate.operators.cleaning import clean_customers, clean_orders, clean_products
 from stellate.operators.facts import OrderLoad, load_order_batches, resolve_keys
 from stellate.operators.joins import lookup_join
+from stellate.operators.history import insert_versions
 from stellate.operators.keys import assign_surrogate_keys, key_map, max_key
 from stellate.operators.quality import assert_scd2_integrity
 from stellate.operators.scd import build_scd2
@@ -67,14 +68,33 @@ def quarantine_rows(q: DataFrame, spec: DimensionSpec, as_of: datetime) -> DataF
 def load_dimension_full(
     wh: Warehouse, clean: DataFrame, quarantined: DataFrame, spec: DimensionSpec, as_of: datetime
 ) -> DataFrame:
-    """Rebuild a type 2 dimension from a whole cleaned feed; stored versions
-    keep their keys. Returns the quarantine rows for the caller to write, so
-    loads running side by side never write one table at the same time."""
+    """Build a type 2 dimension from a cleaned feed, or bring a filled one up to
+    date: stored versions and members that the feed lacks stay, and each record
+    takes its place in the history. The new table is checked before readers see
+    it. Returns the quarantine rows for the caller to write, so loads running
+    side by side never write one table at the same time."""
     stored = wh.read(spec.table)
-    wh.overwrite(spec.table, build_scd2(clean, spec, as_of, stored=None if stored.isEmpty() else stored))
+    new = build_scd2(clean, spec, as_of) if stored.isEmpty() else insert_versions(stored, clean, spec, as_of)
+    wh.overwrite(
+        spec.table, new, check=lambda d: assert_scd2_integrity(d, spec.table, spec.business_key, spec.surrogate_key)
+    )
     return quarantine_rows(quarantined, spec, as_of)
 
 
+def repair_late_customers(wh: Warehouse, as_of: datetime) -> None:
+    """Give the records that running loads kept aside as late their places in
+    the customer history. Repeating the repair changes nothing, so one that was
+    stopped is simply run again."""
+    late = wh.read("late_customers")
+    if late.isEmpty():
+        return
+    repaired = insert_versions(wh.read("dim_customer"), late, CUSTOMER, as_of)
+    wh.overwrite(
+        "dim_customer", repaired, check=lambda d: assert_scd2_integrity(d, "dim_customer", "customer_id", "customer_key")
+    )
+    wh.truncate("late_customers")
+
+
 def current_maps(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     dc = wh.read("dim_customer")
     dp = wh.read("dim_product")
@@ -121,7 +141,8 @@ def append_orders(
     rejects = bad.select("order_id", "customer_id", "product_id", "batch_id", "reason").unionByName(
         result.rejects.select("order_id", "customer_id", "product_id", "batch_id", "reason")
     )
-    written, rejected, skipped = run_concurrently(
+    waiting = result.rejects.where(F.col("reason").isin("unknown_customer", "unknown_product"))
+    written, rejected, skipped, _ = run_concurrently(
         lambda: wh.append("fact_order", keyed, count=True),
         lambda: wh.append(
             "order_rejects", rejects.withColumn("rejected_at", instant(as_of)), count=True
@@ -133,6 +154,8 @@ def append_orders(
             ),
             count=True,
         ),
+        # They may load later, once their customer and product are there.
+        lambda: wh.append("pending_orders", waiting),
     )
     counts = {"written": written, "rejected": rejected, "skipped": skipped}
     load = OrderLoad(
@@ -148,8 +171,14 @@ def full_warehouse_load(
     as_of: datetime,
     calendar_start: date = DEFAULT_START,
     calendar_end: date = DEFAULT_END,
+    batches: DataFrame | None = None,
 ) -> None:
-    """Create absent tables, then load calendar, dimensions and facts, and audit counts."""
+    """Create absent tables, then load calendar, dimensions and facts, and audit counts.
+
+    A filled warehouse keeps what it has: stored versions and facts stay, with
+    their keys. ``batches`` are the manifest rows of what the feeds hold; they
+    are recorded, so that an incremental run goes on after them.
+    """
     wh.create_tables()
     days = load_calendar(wh, calendar_start, calendar_end)
     cust, cust_q = clean_customers(feeds.customers)
@@ -161,8 +190,6 @@ def full_warehouse_load(
     )
     quarantined_customers = wh.append("quarantine", q_cust, count=True)
     quarantined_products = wh.append("quarantine", q_prod, count=True)
-    for spec in (CUSTOMER, PRODUCT):
-        assert_scd2_integrity(wh.read(spec.table), spec.table, spec.business_key, spec.surrogate_key)
     load, _ = append_orders(wh, feeds.orders, as_of)
     load.release()
     counts = [
@@ -183,6 +210,8 @@ def full_warehouse_load(
         "rows_skipped bigint, rows_written bigint",
     )
     wh.append("load_audit", audit)
+    if batches is not None:
+        wh.append("processed_batches", batches.withColumn("processed_at", instant(as_of)))
 
 
 def fact_rows(wh: Warehouse) -> DataFrame:

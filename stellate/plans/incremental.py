@@ -44,11 +44,13 @@ ENTITY_FEEDS = {"customers": "customers", "products": "products", "orders": "ord
 
 @dataclass
 class IncrementalRun:
-    """What one run applied: the batch order and the per-record fold outcomes."""
+    """What one run applied: the batch order, the per-record fold outcomes and
+    the pending orders that a retry loaded (null without one)."""
 
     batches: DataFrame
     customer_fold: DataFrame
     product_fold: DataFrame
+    retried: DataFrame | None = None
 
 
 def pending_batches(
@@ -85,7 +87,7 @@ def discard_unfinished(wh: Warehouse) -> None:
         t = wh.read(table)
         stray = (t["batch_id"] == opened["batch_id"]) & (t[clock] == opened["started_at"])
         wh.overwrite(table, t.join(opened, stray, "left_anti"))
-    # Only these runs write pending orders.
+    # What waits of these batches comes again with them.
     wh.overwrite("pending_orders", wh.read("pending_orders").join(opened, "batch_id", "left_anti"))
     closed = F.broadcast(started.select(F.col("batch_id").alias("closed_batch_id"), F.col("started_at").alias("updated_at"), F.lit(True).alias("_undo")))
     for spec in (CUSTOMER, PRODUCT):
@@ -204,11 +206,11 @@ def run_incremental(
         load_calendar(wh)
     batches = pending_batches(manifest, wh.read("processed_batches"), stop_before).checkpoint()
     last = batches.agg(F.max("_seq")).first()[0] or 0
-    folds = []
+    folds, retried = [], []
     for done in range(0, max(last, 1), step):
         part = batches.where((F.col("_seq") > done) & (F.col("_seq") <= done + step))
         folds.append(_apply_batches(feeds, part, wh, as_of))
         if retry:
-            retry_pending_orders(wh, as_of)
+            retried.append(retry_pending_orders(wh, as_of))
     customers, products = (reduce(DataFrame.unionByName, f) for f in zip(*folds))
-    return IncrementalRun(batches=batches, customer_fold=customers, product_fold=products)
+    return IncrementalRun(batches, customers, products, reduce(DataFrame.unionByName, retried) if retried else None)

@@ -33,14 +33,14 @@ def loadable_orders(wh: Warehouse) -> DataFrame:
     batch ``t`` by which both of its keys have a version (the larger of
     ``s + 1`` and the two first-version batches). It loads then unless its id
     was loaded at or before ``t``; among an id's pending rows the earliest
-    ``t`` wins, ties going to the first in (batch_id, received_at) order.
+    ``t`` wins, ties going to the first by batch_id, received_at and keys.
     Versions are those current after ``t``. What other loads wrote counts as
     there from the start.
     """
     seq = applied_batches(wh).checkpoint()
     last = seq.agg(F.max("_seq")).first()[0] or 0
     since = F.coalesce(F.col("_seq"), F.lit(0))
-    pending = wh.read("pending_orders").join(F.broadcast(seq), "batch_id")
+    pending = wh.read("pending_orders").join(F.broadcast(seq), "batch_id", "left").withColumn("_seq", since)
 
     def versions(name: str) -> DataFrame:
         key = f"{name}_id"
@@ -58,7 +58,7 @@ def loadable_orders(wh: Warehouse) -> DataFrame:
     w = Window.partitionBy("order_id")
     chosen = (
         ready.withColumn("rejected_batch_id", F.min_by("batch_id", "_seq").over(w))
-        .withColumn("_rn", F.row_number().over(w.orderBy("_t", "batch_id", "received_at")))
+        .withColumn("_rn", F.row_number().over(w.orderBy("_t", "batch_id", "received_at", "customer_id", "product_id")))
         .where("_rn = 1")
     )
     out = asof_join(chosen, customers, "customer_id", "_t", "_from", "_to").drop("_from", "_to")
@@ -71,17 +71,23 @@ def retry_pending_orders(wh: Warehouse, as_of: datetime) -> DataFrame:
     """Load the pending orders that can load by now, and return them.
 
     A regular fact of the same id from a batch after the retry gives way to it.
-    Loaded ids leave ``pending_orders`` last, so a retry that was stopped is
-    simply run again; what can't load yet stays pending.
+    Stored ids leave ``pending_orders`` last, whichever load stored them, so a
+    retry that was stopped is simply run again; what can't load yet stays.
     """
     loaded = loadable_orders(wh).checkpoint()
-    if loaded.isEmpty():
-        return loaded
+    if not loaded.isEmpty():
+        _store_retried(wh, loaded, as_of)
+    pending = wh.read("pending_orders")
+    stored = wh.read("fact_order").join(pending.select("order_id").distinct(), "order_id", "left_semi")
+    if not stored.isEmpty():
+        wh.overwrite("pending_orders", pending.join(stored.select("order_id"), "order_id", "left_anti"))
+    return loaded
+
+
+def _store_retried(wh: Warehouse, loaded: DataFrame, as_of: datetime) -> None:
     ids = loaded.select("order_id")
     facts = wh.read("fact_order")
     if not facts.join(ids, "order_id", "left_semi").isEmpty():
         wh.overwrite("fact_order", facts.join(ids, "order_id", "left_anti"))
     keyed = assign_surrogate_keys(loaded, "order_key", ["order_id"], max_key(wh.read("fact_order"), "order_key"))
     wh.append("fact_order", keyed.withColumn("created_at", instant(as_of)).withColumn("date_month", month_key("date_key")))
-    wh.overwrite("pending_orders", wh.read("pending_orders").join(ids, "order_id", "left_anti"))
-    return loaded

@@ -2,13 +2,15 @@
 
 Each table is a Parquet dataset at ``<root>/<table>/<version>``. Facts are
 appended to and partitioned by month. Replacing a table writes its next version
-beside the one that is read; Spark marks a finished write with ``_SUCCESS``, and
-readers take the newest marked version. A write that fails leaves the old rows.
+beside the one that is read. A finished and checked version is marked with a file
+``_READY``, whatever committer Spark writes with, and readers take the newest
+marked one. A write or check that fails leaves the old rows.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +19,9 @@ from pyspark.sql import functions as F
 from stellate.schemas import PARTITION_COLUMNS, REQUIRED_COLUMNS, TABLES
 
 
+READY = "_READY"
+
+
 def run_concurrently(*steps) -> list:
     """Run independent steps (each a function submitting Spark jobs) from
     threads, so their jobs share the cluster instead of queueing; the first
@@ -47,7 +52,7 @@ class Warehouse:
         if not fs.exists(folder):
             return []
         names = [int(f.getPath().getName()) for f in fs.listStatus(folder)]
-        done = lambda n: fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/{n}/_SUCCESS"))
+        done = lambda n: fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}/{n}/{READY}"))
         return [n for n in names if not finished or done(n)]
 
     def exists(self, table: str) -> bool:
@@ -97,9 +102,15 @@ class Warehouse:
             w = w.partitionBy(*parts)
         w.parquet(path)
 
+    def _mark(self, path: str) -> None:
+        fs, jvm = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/{READY}"), True).close()
+
     def append(self, table: str, df: DataFrame, count: bool = False) -> int | None:
         """Append rows; with ``count``, return how many were written, observed
         during the write itself rather than by a second pass."""
+        if not self.exists(table):
+            self.truncate(table)
         if not count:
             self._write(df, table, self.path(table), "append")
             return None
@@ -107,14 +118,20 @@ class Warehouse:
         self._write(df.observe(obs, F.count(F.lit(1)).alias("rows")), table, self.path(table), "append")
         return int(obs.get["rows"])
 
-    def overwrite(self, table: str, df: DataFrame) -> None:
+    def overwrite(self, table: str, df: DataFrame, check: Callable[[DataFrame], None] | None = None) -> None:
         """Replace a table's rows; the new ones may be derived from the old.
+        ``check`` gets the written rows before readers do, and raises if they
+        are wrong.
 
         The version before stays for frames that still read it. The one before
         that goes, if this object wrote it.
         """
         version = max(self._versions(table, finished=False), default=0) + 1
-        self._write(df, table, f"{self.root}/{table}/{version}", "errorifexists")
+        path = f"{self.root}/{table}/{version}"
+        self._write(df, table, path, "errorifexists")
+        if check:
+            check(self.spark.read.schema(TABLES[table]).parquet(path))
+        self._mark(path)
         self._replaced.add(f"{self.root}/{table}/{version}")
         old = f"{self.root}/{table}/{version - 2}"
         if old in self._replaced:

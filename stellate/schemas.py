@@ -164,6 +164,13 @@ PROCESSED_BATCHES = struct(
     "batch_id bigint, entity string, opened_at timestamp, processed_at timestamp"
 )
 
+# Cleaned customer records that came too late for the running load.
+LATE_CUSTOMERS = struct(
+    "customer_id string, "
+    + ", ".join(f"{a} string" for a in CUSTOMER.attributes)
+    + ", changed_at timestamp, batch_id bigint"
+)
+
 PENDING_ORDERS = struct(
     "order_id string, customer_id string, product_id string, quantity double, "
     "unit_price double, total_amount double, discount_amount double, tax_amount double, "
@@ -184,13 +191,15 @@ TABLES = {
     "processed_batches": PROCESSED_BATCHES,
     "started_batches": struct("batch_id bigint, started_at timestamp"),
     "pending_orders": PENDING_ORDERS,
+    "late_customers": LATE_CUSTOMERS,
 }
 
 # Columns that no stored row may lack.
 REQUIRED_COLUMNS = {
-    "dim_customer": ("customer_key", "version"),
-    "dim_product": ("product_key", "version"),
+    "dim_customer": ("customer_key", "customer_id", "version"),
+    "dim_product": ("product_key", "product_id", "version"),
     "fact_order": ("order_id", "customer_key", "product_key", "date_key", "quantity", "unit_price", "total_amount"),
+    "fact_sales": ("sale_key", "sale_id", "customer_key", "product_key", "date_key", "quantity_sold", "unit_price", "total_revenue"),
 }
 
 PARTITION_COLUMNS = {"fact_order": ["date_month"], "fact_sales": ["date_month"]}
