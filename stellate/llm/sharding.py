@@ -21,17 +21,45 @@ MAX_BLOCKS = 2048
 MAX_PARTS = 32
 
 
+def good_drawn(good: int, bad: int, drawn: int, rng: np.random.Generator) -> int:
+    """How many of ``drawn`` items, taken without return, are good ones.
+
+    The chances are laid out from the likeliest number to twelve standard
+    deviations on both sides, which leaves out less than a float can hold, and
+    a uniform number picks one. So the work follows the spread of the result
+    and there is no limit on the number of items.
+    """
+    total = good + bad
+    least, most = max(0, drawn - bad), min(good, drawn)
+    if least == most:
+        return least
+    middle = min(max((drawn + 1) * (good + 1) // (total + 2), least), most)
+    spread = (drawn * (good / total) * (bad / total) * ((total - drawn) / max(total - 1, 1))) ** 0.5
+    low, high = max(least, middle - int(12 * spread) - 20), min(most, middle + int(12 * spread) + 20)
+    k = np.arange(low, high, dtype=np.float64)
+    # From one number to the next.
+    ratio = (good - k) * (drawn - k) / ((k + 1) * (bad - drawn + k + 1))
+    up, down = np.cumprod(ratio[middle - low :]), np.cumprod(1 / ratio[: middle - low][::-1])[::-1]
+    upto = np.cumsum(np.concatenate([down, [1.0], up]))
+    return low + int(np.searchsorted(upto, rng.random() * upto[-1], side="right"))
+
+
 def communication_matrix(blocks: list[int], parts: list[int], seed: int) -> np.ndarray:
     """Rows that each block sends to each part, uniformly over all deals.
 
     ``sum(blocks)`` equals ``sum(parts)``; the result has both as margins.
     """
     rng = np.random.default_rng(seed)
-    left = np.array(parts, dtype=np.int64)
+    left = list(parts)
     out = np.zeros((len(blocks), len(parts)), dtype=np.int64)
     for i, n in enumerate(blocks):
-        out[i] = rng.multivariate_hypergeometric(left, n, method="marginals")
-        left -= out[i]
+        others = sum(left)
+        for j, good in enumerate(left):
+            others -= good
+            got = good_drawn(good, others, n, rng)
+            out[i, j] = got
+            left[j] -= got
+            n -= got
     return out
 
 
