@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellate.llm.common import WORD, staged, with_columns, word_count
 
 GOLDEN = 0.6180339887498949
+# A place's number is split in two, so that its point keeps its digits however
+# long the mix is. The fraction of 2**20 times the golden ratio:
+LOW_PLACES = 1 << 20
+HIGH_STEP = 0.607787409740351
 # Words in a block.
 BLOCK = 16
 GRID = 1024
@@ -52,6 +56,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
     )
 
 
+def golden_point(place: Column) -> Column:
+    """The place's point of the golden-ratio sequence in the unit interval."""
+    low, high = (place % LOW_PLACES + 0.5) * GOLDEN, F.floor(place / LOW_PLACES) * HIGH_STEP
+    point = low - F.floor(low) + high - F.floor(high)
+    return point - F.floor(point)
+
+
 def schedule(targets: DataFrame, total: float, block: int) -> DataFrame:
     """The places of the mix: (source, rank, place), ``rank`` counting a
     source's places from 0 in order."""
@@ -65,10 +76,9 @@ def schedule(targets: DataFrame, total: float, block: int) -> DataFrame:
         .withColumn("high", F.when(F.lead("source").over(upto).isNull() & F.lead("low").over(upto).isNull(), 1.0).otherwise(F.col("high")))
         .select("source", "low", "high", F.explode(F.sequence(F.floor(F.col("low") * GRID), F.floor(F.col("high") * GRID))).alias("cell"))
     )
-    point = (F.col("id") + 0.5) * GOLDEN
     places = (
         spark.range(round(total / block))
-        .select("id", (point - F.floor(point)).alias("point"))
+        .select("id", golden_point(F.col("id")).alias("point"))
         .withColumn("cell", F.floor(F.col("point") * GRID))
         .join(shares, "cell")
         .where("point >= low and point < high")

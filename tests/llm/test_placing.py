@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from math import comb
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stellate.llm.common import word_count
-from stellate.llm.mixing import mix_sources, mixed_documents
-from stellate.llm.sharding import communication_matrix, shard_rows
+from stellate.llm.mixing import golden_point, mix_sources, mixed_documents
+from stellate.llm.sharding import communication_matrix, good_drawn, shard_rows
 from tests.llm.rows import documents, empty
 
 
@@ -19,6 +21,31 @@ def test_matrix_has_its_margins_and_is_even():
     assert abs(m[:, 3, 2].mean() - 10) < 0.5
 
 
+def test_counts_beyond_a_billion_rows():
+    blocks, parts = [1_250_000_000] * 4, [500_000_000] * 10
+    m = communication_matrix(blocks, parts, 7)
+    assert (m.sum(axis=1) == blocks).all() and (m.sum(axis=0) == parts).all()
+    # Even within six standard deviations of the draw.
+    assert abs(m - 125_000_000).max() < 6 * (1.25e9 * 0.1 * 0.9 * 0.75) ** 0.5
+
+
+def test_draws_have_their_chances():
+    rng = np.random.default_rng(1)
+    for good, bad, drawn in ((5, 7, 6), (1, 9, 9), (30, 3, 12)):
+        got = Counter(good_drawn(good, bad, drawn, rng) for _ in range(20_000))
+        for k in range(drawn + 1):
+            chance = comb(good, k) * comb(bad, drawn - k) / comb(good + bad, drawn)
+            assert abs(got[k] / 20_000 - chance) < 0.015
+
+
+def test_places_of_a_long_mix_stay_apart(spark):
+    start = 10**13
+    got = spark.range(start, start + 200_000).select(golden_point(F.col("id")).alias("p")).agg(
+        F.count_distinct("p"), F.count_if(F.col("p") < 0.001), F.min("p"), F.max("p")
+    ).first()
+    assert got[0] == 200_000 and 195 <= got[1] <= 205 and 0 <= got[2] and got[3] < 1
+
+
 def test_shards_are_exact_gapless_and_whole(spark):
     docs = documents(spark)
     rows = shard_rows(docs, shards=7).collect()
