@@ -17,6 +17,7 @@ the main one is kept whole.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from hashlib import blake2b
@@ -40,7 +41,7 @@ ODD = re.compile(r"[()!=?+*#@]")
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea title noscript iframe xmp noembed noframes template".split())
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr td th".split())
-# Elements nested deeper stand side by side.
+# Elements nested deeper stand side by side; a frame still holds all that it has.
 DEEPEST = 120
 # An opening tag ends an open element of these without an end tag.
 ENDS = {
@@ -94,12 +95,19 @@ def parse(html: str) -> Element:
     """The page's elements. Missing and stray end tags are allowed."""
     root = Element("#page")
     open_ = [root]
+    opened: Counter[str] = Counter()
     at = 0
     size = len(html)
 
     def text(s: str) -> None:
-        if s:
-            open_[-1].children.append(Element("#text", text=s))
+        if s and len(open_) > DEEPEST and open_[-1].frame:
+            open_[DEEPEST - 1].children.append(Element(open_[-1].tag, True, children=[Element("#text", text=s)]))
+        elif s:
+            open_[:DEEPEST][-1].children.append(Element("#text", text=s))
+
+    def close(i: int) -> None:
+        opened.subtract(e.tag for e in open_[i:])
+        del open_[i:]
 
     while at < size:
         m = TOKEN.search(html, at)
@@ -112,28 +120,31 @@ def parse(html: str) -> Element:
             continue
         tag = ODD.sub("_", m[2].lower())
         if m[1]:
-            for i in range(len(open_) - 1, 0, -1):
+            for i in range(len(open_) - 1, 0, -1) if opened[tag] else ():
                 if open_[i].tag == tag:
-                    del open_[i:]
+                    close(i)
                     break
                 # An inline end tag doesn't end the block around it.
                 if tag in INLINE and open_[i].tag not in INLINE:
                     break
             continue
         if tag not in INLINE:
-            for i in range(len(open_) - 1, 0, -1):
+            for i in range(len(open_) - 1, max(0, len(open_) - DEEPEST), -1):
                 name = open_[i].tag
                 if name == "p" or name in ENDS.get(tag, ()):
-                    del open_[i:]
+                    close(i)
                 elif name in SCOPES.get(tag, ()) or (name not in INLINE and tag not in ENDS):
                     break
         element = Element(tag, *_marks(tag, m[3]))
-        open_[-1].children.append(element)
+        if len(open_) >= DEEPEST:
+            element.frame |= open_[-1].frame
+        open_[:DEEPEST][-1].children.append(element)
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else size
-        elif tag not in VOID and len(open_) < DEEPEST:
+        elif tag not in VOID:
             open_.append(element)
+            opened[tag] += 1
     return root
 
 

@@ -130,3 +130,11 @@ def test_a_bad_branch_far_down_is_rejected(spark):
     pages = spark.createDataFrame(rows, "url string, bad int")
     got = judge_urls(pages.drop("bad"), pages).collect()
     assert {(r["template"], r["verdict"]) for r in got} == {("/*" * 6 + "/spam/*", "block"), ("/*" * 6 + "/news/*", "allow")}
+
+
+def test_a_menu_hides_its_links_at_any_depth():
+    for depth in (50, 119, 120, 121, 200, 5000):
+        html = "<div>" * depth + "<p>One <b>bold</b> word</p><nav><ul><li>Home<li><a>Shop</a></ul> more</nav><p>Two</p>" + "</div>" * depth
+        blocks = main_blocks(parse(f"<article>{html}</article>"), None)
+        assert " ".join(" ".join(blocks).split()) == "One bold word Two", depth
+    assert parse("<div>" * 100_000 + "</section><li>" * 100_000).children
