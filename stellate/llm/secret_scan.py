@@ -20,8 +20,10 @@ KINDS = {
     "access": (r"AKIA[A-Z0-9]{16,}", 20, False),
     "hex": (r"[0-9a-f]{24,}", 24, False),
 }
-# A key-like string: 20 or more characters with a digit and both cases.
-OWNED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{20,}"
+# A key-like string: 20 or more characters with a digit and both cases. It isn't
+# part of an address, nor a path of plain words and numbers.
+PATH = r"(?:[A-Za-z_-]++|[0-9]++)(?:/(?:[A-Za-z_-]++|[0-9]++))++(?![A-Za-z0-9+/_-])"
+OWNED = rf"(?<![A-Za-z0-9+/_.@:-])(?!{PATH})(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])[A-Za-z0-9+/_-]{{20,}}"
 
 SPANS = "array<struct<start:long,kind:int,end:long,name:string,value:string>>"
 

@@ -55,6 +55,12 @@ def test_a_key_that_its_owner_uses_or_copies_is_a_secret(spark):
     assert [(r["n_owned"], r["n_copied"]) for r in got] == [(1, 0)] * 12
 
 
+def test_paths_are_not_keys(spark):
+    texts = ["see https://example.com/docs/2024/GettingStarted", "in docs/2024/GettingStartedGuide or more", "key wJal7Xn/K7MDENG+bPxRfi9 here"]
+    got = {r["doc_id"]: r["n_owned"] for r in scan_secrets(documents(spark, texts)).collect()}
+    assert got == {0: 0, 1: 0, 2: 1}
+
+
 def plain(text: str | None) -> list[str]:
     lowered = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
