@@ -16,7 +16,7 @@ from stellate.jobs.dimensions import CUSTOMER_HISTORY_SQL as _HC
 from stellate.jobs.dimensions import PRODUCT_HISTORY_SQL as _HP
 from stellate.operators.joins import asof_join, lookup_join
 from stellate.operators.cleaning import clean_orders
-from stellate.plans import reports
+from stellate.plans import changes, reports
 from stellate.plans.full_load import FACT_COLUMNS, fact_rows
 from stellate.sources.feeds import read_feed
 
@@ -43,6 +43,14 @@ def product_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_performance(full_warehouse(spark, folder))
 
 
+def price_change_sales_effect_job(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.price_change_effect(full_warehouse(spark, folder))
+
+
+def active_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.active_customers(full_warehouse(spark, folder))
+
+
 def customer_segment_assignment_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_segment_assignment(full_warehouse(spark, folder))
 
@@ -197,6 +205,45 @@ SELECT order_id, customer_id, customer_version, product_id, product_version, dat
        unit_price, total_amount, tax_amount, order_status, batch_id FROM facts
 """
 
+ORDER_CORRECTIONS_SQL = FULL_LOAD_SQL + """,
+l AS (SELECT *, true AS found FROM ranked WHERE rk > 1
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_id DESC, received_at DESC NULLS LAST,
+              quantity DESC NULLS LAST, unit_price DESC NULLS LAST, date_key DESC, order_status DESC NULLS LAST) = 1)
+SELECT f.order_id,
+       CASE WHEN found THEN l.quantity ELSE f.quantity END AS quantity,
+       CASE WHEN found THEN l.unit_price ELSE f.unit_price END AS unit_price,
+       CASE WHEN found THEN l.total_amount ELSE f.total_amount END AS total_amount,
+       CASE WHEN found THEN l.tax_amount ELSE f.tax_amount END AS tax_amount,
+       CASE WHEN found THEN l.date_key ELSE f.date_key END AS date_key,
+       CASE WHEN found THEN l.order_status ELSE f.order_status END AS order_status,
+       l.batch_id AS corrected_by_batch_id
+FROM facts f LEFT JOIN l USING (order_id)
+"""
+
+PRICE_CHANGE_SALES_EFFECT_SQL = FULL_LOAD_SQL + """,
+readable AS (SELECT product_id, version, CAST(effective_date AS DATE) AS changed_on, price AS new_price,
+                    lag(price) OVER (PARTITION BY product_id ORDER BY version) AS old_price FROM hp WHERE price <> 0),
+sold AS (SELECT product_id, CAST(strptime(CAST(date_key AS VARCHAR), '%Y%m%d') AS DATE) AS day,
+                CAST(quantity AS DECIMAL(38,10)) AS units, CAST(total_amount AS DECIMAL(38,10)) AS revenue FROM facts)
+SELECT r.product_id, version, changed_on, old_price, new_price,
+       CAST(coalesce(sum(units) FILTER (day < changed_on), 0) AS DOUBLE) AS units_before,
+       CAST(coalesce(sum(units) FILTER (day >= changed_on), 0) AS DOUBLE) AS units_after,
+       CAST(coalesce(sum(revenue) FILTER (day < changed_on), 0) AS DOUBLE) AS revenue_before,
+       CAST(coalesce(sum(revenue) FILTER (day >= changed_on), 0) AS DOUBLE) AS revenue_after
+FROM readable r LEFT JOIN sold s ON r.product_id = s.product_id AND day BETWEEN changed_on - 30 AND changed_on + 29
+WHERE new_price <> old_price GROUP BY ALL
+"""
+
+ACTIVE_CUSTOMERS_BY_MONTH_SQL = FULL_LOAD_SQL + """,
+months AS (SELECT DISTINCT year, month, year * 12 + month AS m FROM cal),
+seen AS (SELECT DISTINCT customer_id, year * 12 + month AS m FROM facts JOIN cal USING (date_key)),
+act AS (SELECT DISTINCT customer_id, months.m FROM months JOIN seen ON seen.m BETWEEN months.m - 11 AND months.m)
+SELECT year, month, (SELECT count(*) FROM act WHERE act.m = months.m) AS active,
+       (SELECT count(*) FROM act WHERE act.m = months.m AND customer_id NOT IN (SELECT customer_id FROM act b WHERE b.m = months.m - 1)) AS gained,
+       (SELECT count(*) FROM act WHERE act.m = months.m - 1 AND customer_id NOT IN (SELECT customer_id FROM act b WHERE b.m = months.m)) AS lapsed
+FROM months
+"""
+
 ORDER_REJECTS_SQL = FULL_LOAD_SQL + f"""
 SELECT order_id, customer_id, product_id, batch_id, 'bad_date' AS reason FROM order_feed
 WHERE ({_ORDER_DAY}) IS NULL

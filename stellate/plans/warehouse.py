@@ -97,7 +97,7 @@ class Warehouse:
             # Adaptive rebalancing by the partition columns: files of a useful
             # size per month, a large month split over several tasks.
             df = df.hint("rebalance", *parts)
-        w = df.write.mode(mode)
+        w = df.write.mode(mode).option("partitionOverwriteMode", "dynamic" if mode == "overwrite" else "static")
         if parts:
             w = w.partitionBy(*parts)
         w.parquet(path)
@@ -139,6 +139,11 @@ class Warehouse:
             fs.delete(jvm.org.apache.hadoop.fs.Path(old), True)
             self._replaced.discard(old)
 
+    def replace_partitions(self, table: str, df: DataFrame) -> None:
+        """Replace the partitions that ``df`` has rows for; others aren't touched.
+        ``df`` must not read the table itself, so pass a checkpointed frame."""
+        self._write(df, table, self.path(table), "overwrite")
+
     def truncate(self, table: str) -> None:
         """Remove all rows, keeping the table and its schema."""
         self.overwrite(table, self.empty(table))

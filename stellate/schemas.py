@@ -15,6 +15,7 @@ _TYPES = {
     "timestamp": T.TimestampType(),
     "date": T.DateType(),
     "binary": T.BinaryType(),
+    "money": T.DecimalType(38, 10),
 }
 
 
@@ -164,6 +165,12 @@ PROCESSED_BATCHES = struct(
     "batch_id bigint, entity string, opened_at timestamp, processed_at timestamp"
 )
 
+# Running totals; amounts too large for a decimal are summed apart. The last two
+# columns tell which micro-batch of which stream they include.
+MONTHLY_TOTALS = struct(
+    "year int, month int, total_orders bigint, exact_revenue money, large_revenue double, stream string, epoch bigint"
+)
+
 # Cleaned customer records that came too late for the running load.
 LATE_CUSTOMERS = struct(
     "customer_id string, "
@@ -192,6 +199,8 @@ TABLES = {
     "started_batches": struct("batch_id bigint, started_at timestamp"),
     "pending_orders": PENDING_ORDERS,
     "late_customers": LATE_CUSTOMERS,
+    "monthly_totals": MONTHLY_TOTALS,
+    "stream_epochs": struct("stream string, epoch bigint"),
 }
 
 # Columns that no stored row may lack.

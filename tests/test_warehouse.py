@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from stellate.functions import instant
 from stellate.operators.cleaning import clean_customers
+from stellate.operators.keys import assign_surrogate_keys
 from stellate.operators.scd import build_scd2
+from stellate.plans.corrections import replace_facts
 from stellate.plans.dimension_load import load_dimension
 from stellate.plans.reports import exact_sum
 from stellate.plans.warehouse import Warehouse
@@ -92,3 +94,56 @@ def test_null_in_required_column_fails_the_write(spark, scratch):
     with pytest.raises(Exception, match="dim_customer.customer_key is null"):
         wh.append("dim_customer", row)
     assert wh.read("dim_customer").isEmpty()
+
+
+def _facts(spark, rows):
+    columns = "order_id string, order_key long, date_key int, quantity double"
+    df = spark.createDataFrame(rows, columns).withColumn("date_month", F.floor(F.col("date_key") / 100))
+    absent = {f.name: F.lit(1).cast(f.dataType) for f in TABLES["fact_order"] if f.name not in df.columns}
+    return df.withColumns(absent)
+
+
+def _files(wh):
+    return {f for f in wh.read("fact_order").inputFiles()}
+
+
+def test_replaced_facts_leave_other_months_alone(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.append("fact_order", _facts(spark, [("a", 1, 20240105, 1.0), ("b", 2, 20240106, 1.0), ("c", 3, 20240203, 1.0), ("d", 4, 20240301, 1.0)]))
+    before = _files(wh)
+    replace_facts(wh, _facts(spark, [("a", 1, 20240301, 5.0)]))
+    assert {f for f in before if "202402" in f} <= _files(wh) and not {f for f in before if "202401" in f} & _files(wh)
+    # The only row of a month moves away.
+    replace_facts(wh, _facts(spark, [("c", 3, 20240107, 7.0)]))
+    got = sorted((r.order_id, r.date_key, r.quantity) for r in wh.read("fact_order").collect())
+    assert got == [("a", 20240301, 5.0), ("b", 20240106, 1.0), ("c", 20240107, 7.0), ("d", 20240301, 1.0)]
+
+
+def test_repeated_keys_fail_the_load(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    orders = _facts(spark, [("a", 1, 20240105, 1.0), ("b", 2, 20240106, 1.0), ("a", 3, 20240203, 1.0)]).drop("order_key")
+    with pytest.raises(Exception, match="order_id repeated"):
+        wh.append("fact_order", assign_surrogate_keys(orders, "order_key", ["order_id"]))
+    assert wh.read("fact_order").isEmpty()
+
+
+def test_tables_read_back_with_any_committer(spark, scratch):
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        wh = Warehouse(spark, os.path.join(scratch, "wh"))
+        wh.append("started_batches", spark.createDataFrame([(1, None)], "batch_id long, started_at timestamp"))
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert wh.read("started_batches").count() == 1 and not os.path.exists(os.path.join(wh.path("started_batches"), "_SUCCESS"))
+
+
+def test_a_dimension_that_fails_its_check_is_never_seen(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.overwrite("started_batches", spark.createDataFrame([(1, None)], "batch_id long, started_at timestamp"))
+
+    def refuse(rows):
+        raise ValueError(rows.count())
+
+    with pytest.raises(ValueError, match="2"):
+        wh.overwrite("started_batches", spark.range(2).select(F.col("id").alias("batch_id"), F.lit(None).alias("started_at")), check=refuse)
+    assert [r["batch_id"] for r in wh.read("started_batches").collect()] == [1]
