@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stellate.functions.text import UNICODE_WHITESPACE
 from stellate.jobs.cleaning import ORDER_DAY_SQL as _ORDER_DAY
 from stellate.jobs.cleaning import CLEAN_CUSTOMERS_SQL as _CLEAN_CUSTOMERS
 from stellate.jobs.cleaning import CLEAN_PRODUCTS_SQL as _CLEAN_PRODUCTS
@@ -51,6 +52,10 @@ def active_customers_by_month_job(spark: SparkSession, folder: str) -> DataFrame
     return changes.active_customers(full_warehouse(spark, folder))
 
 
+def order_status_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.status_shares(full_warehouse(spark, folder))
+
+
 def customer_segment_assignment_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_segment_assignment(full_warehouse(spark, folder))
 
@@ -244,6 +249,12 @@ SELECT year, month, (SELECT count(*) FROM act WHERE act.m = months.m) AS active,
 FROM months
 """
 
+ORDER_STATUS_FUNNEL_SQL = FULL_LOAD_SQL + f"""
+SELECT year, month, nullif(lower(trim(order_status, '{UNICODE_WHITESPACE}')), '') AS status, count(*) AS orders,
+       count(*) / sum(count(*)) OVER (PARTITION BY year, month) AS share
+FROM facts JOIN cal USING (date_key) GROUP BY 1, 2, 3
+"""
+
 ORDER_REJECTS_SQL = FULL_LOAD_SQL + f"""
 SELECT order_id, customer_id, product_id, batch_id, 'bad_date' AS reason FROM order_feed
 WHERE ({_ORDER_DAY}) IS NULL

@@ -1,10 +1,12 @@
-"""What changed over time: sales around price changes, customers won and lost."""
+"""What changed over time: sales around price changes, customers won and lost,
+and the statuses that orders have."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stellate.functions.text import utrim
 from stellate.operators.joins import lookup_join
 from stellate.plans.reports import EXACT_BELOW, MONEY_SCALE
 from stellate.plans.warehouse import Warehouse
@@ -92,3 +94,20 @@ def active_customers(wh: Warehouse, months: int = 12) -> DataFrame:
     every = calendar.select("year", "month", "m").distinct().join(counted, "m", "left").na.fill(0, ["gained", "lapsed"])
     running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return every.select("year", "month", F.sum(F.col("gained") - F.col("lapsed")).over(running).alias("active"), "gained", "lapsed")
+
+
+def status_shares(wh: Warehouse) -> DataFrame:
+    """Orders of each calendar month by status, and their share of the month.
+
+    Padding and case of a status don't matter; null and blank ones form a group
+    without a status.
+    """
+    status = F.lower(utrim("order_status"))
+    # One row a day: a bounded broadcast.
+    days = F.broadcast(wh.read("dim_date").select("date_key", "year", "month"))
+    counted = (
+        wh.read("fact_order").select("date_key", F.when(status != "", status).alias("status"))
+        .join(days, "date_key").groupBy("year", "month", "status").agg(F.count("*").alias("orders"))
+    )
+    month = F.sum("orders").over(Window.partitionBy("year", "month"))
+    return counted.withColumn("share", F.col("orders") / month)

@@ -1,4 +1,4 @@
-"""CSV export of reports: a folder of CSV parts with one header line each."""
+"""CSV export of reports: a folder with one CSV file and its header line."""
 
 from __future__ import annotations
 
@@ -26,9 +26,10 @@ CSV_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder; row order is kept by a single writer
-    only when the frame is sorted and small, so callers sort on read."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as a CSV folder with one file, so that there is one header
+    line. The rows of a sorted report keep their order. Only the last step of
+    the report, after its last shuffle, runs in the one task that writes."""
+    df.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -76,7 +76,8 @@ def test_instants_are_wall_clock_times_of_the_session(spark):
 
 def test_csv_keeps_empty_text(spark, scratch):
     df = spark.createDataFrame([(1, ""), (2, None), (3, 'a "b", c'), (4, "two\nlines")], "id int, t string")
-    write_csv(df, os.path.join(scratch, "csv"))
+    write_csv(df.repartition(4), os.path.join(scratch, "csv"))
+    assert len([f for f in os.listdir(os.path.join(scratch, "csv")) if f.endswith(".csv")]) == 1
     got = {r["id"]: r["t"] for r in read_csv(spark, os.path.join(scratch, "csv"), df.schema).collect()}
     assert got == {1: "", 2: None, 3: 'a "b", c', 4: "two\nlines"}
 
