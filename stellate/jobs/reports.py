@@ -56,6 +56,14 @@ def order_status_funnel_job(spark: SparkSession, folder: str) -> DataFrame:
     return changes.status_shares(full_warehouse(spark, folder))
 
 
+def customer_segment_migration_job(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.segment_migration(full_warehouse(spark, folder))
+
+
+def sales_against_list_price_job(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.sales_against_list_price(full_warehouse(spark, folder))
+
+
 def customer_segment_assignment_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_segment_assignment(full_warehouse(spark, folder))
 
@@ -255,6 +263,27 @@ SELECT year, month, nullif(lower(trim(order_status, '{UNICODE_WHITESPACE}')), ''
 FROM facts JOIN cal USING (date_key) GROUP BY 1, 2, 3
 """
 
+CUSTOMER_SEGMENT_MIGRATION_SQL = FULL_LOAD_SQL + f""",
+spent AS (SELECT customer_id, year, {_xsum("total_amount")} AS spent FROM facts JOIN cal USING (date_key) GROUP BY ALL),
+seg AS (SELECT customer_id, year, CASE WHEN spent <= 0 THEN 'None' WHEN spent <= 100 THEN 'Bronze' WHEN spent <= 500 THEN 'Silver'
+               WHEN spent <= 1000 THEN 'Gold' ELSE 'Platinum' END AS segment FROM spent)
+SELECT coalesce(b.year, a.year + 1) AS year, coalesce(a.segment, 'None') AS from_segment,
+       coalesce(b.segment, 'None') AS to_segment, count(*) AS customers
+FROM seg a FULL JOIN seg b ON a.customer_id = b.customer_id AND b.year = a.year + 1
+WHERE coalesce(b.year, a.year + 1) BETWEEN 2021 AND 2025 GROUP BY ALL
+"""
+
+SALES_AGAINST_LIST_PRICE_SQL = FULL_LOAD_SQL + f""",
+sold AS (SELECT f.*, v.price, coalesce(v.price <> 0 AND f.unit_price <> 0, false) AS ok
+         FROM facts f LEFT JOIN hp v ON v.product_id = f.product_id AND v.effective_date <= CAST(f.order_date AS TIMESTAMP)
+              AND (v.end_date IS NULL OR CAST(f.order_date AS TIMESTAMP) < v.end_date))
+SELECT product_id, CAST(date_key // 10000 AS INTEGER) AS year, count(*) FILTER (ok) AS compared,
+       count(*) FILTER (NOT ok) AS not_compared, count(*) FILTER (ok AND unit_price < price) AS below_list,
+       coalesce({_xsum("CASE WHEN ok THEN total_amount END")}, 0) AS charged,
+       coalesce({_xsum("CASE WHEN ok THEN quantity * price END")}, 0) AS at_list
+FROM sold GROUP BY ALL
+"""
+
 ORDER_REJECTS_SQL = FULL_LOAD_SQL + f"""
 SELECT order_id, customer_id, product_id, batch_id, 'bad_date' AS reason FROM order_feed
 WHERE ({_ORDER_DAY}) IS NULL

@@ -9,7 +9,7 @@ next version's start.
 
 Type 2 applied batch by batch, where a record no later than its key's current
 version is discarded as late, needs the state left by the records before it.
-That fold runs per business key in one sorted ``mapInPandas`` pass (:func:`fold_scd2`).
+That fold aggregates each business key's sorted records (:func:`fold_scd2`).
 
 Type 1 keeps the latest record per key (``max_by``, aggregated map-side) and
 overwrites the stored row, keeping its surrogate key.
@@ -19,14 +19,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stellate.functions import instant
 from stellate.operators.keys import assign_surrogate_keys, max_key
-from stellate.schemas import DimensionSpec, dimension_schema, struct
+from stellate.schemas import DimensionSpec, dimension_schema
 
 CHANGE_TYPES = ("new", "changed", "untracked_only", "unchanged")
 
@@ -174,13 +172,14 @@ def build_scd2(
 
 
 def latest_records(clean: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """The last record per key by (changed_at, batch_id), aggregated map-side."""
+    """The last record per key by (changed_at, batch_id), and when its first one
+    changed; aggregated map-side."""
     cols = [spec.business_key, *spec.attributes, "changed_at", "batch_id"]
     order = F.struct("changed_at", "batch_id")
     latest = clean.groupBy(spec.business_key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols[1:]]), order).alias("_r")
+        F.max_by(F.struct(*[F.col(c) for c in cols[1:]]), order).alias("_r"), F.min("changed_at").alias("_first")
     )
-    return latest.select(spec.business_key, "_r.*")
+    return latest.select(spec.business_key, "_r.*", F.col("_first").alias("first_changed_at"))
 
 
 def scd1_upsert(
@@ -189,6 +188,7 @@ def scd1_upsert(
     spec: DimensionSpec,
     as_of: datetime,
     only_newer: bool = False,
+    from_first_record: bool = False,
 ) -> DataFrame:
     """A type 1 dimension after applying a cleaned batch, in the stored layout.
 
@@ -197,7 +197,8 @@ def scd1_upsert(
     stay and updated_at becomes ``as_of``. In a table with history that is the
     current version; closed ones stay as they are. With ``only_newer`` a record replaces the
     stored row only when its (changed_at, batch_id) is greater, so arrival
-    order does not matter. Keys absent from the batch are untouched.
+    order does not matter. Keys absent from the batch are untouched. A new key
+    is valid from ``as_of``, or ``from_first_record`` of its own in the batch.
     """
     bk, sk = spec.business_key, spec.surrogate_key
     ts = instant(as_of)
@@ -217,7 +218,7 @@ def scd1_upsert(
         cols.append(F.when(take_new, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
     cols += [
         F.coalesce(F.col("s.version"), F.lit(1)).alias("version"),
-        F.coalesce(F.col("s.effective_date"), ts).alias("effective_date"),
+        F.coalesce("s.effective_date", F.col("n.first_changed_at") if from_first_record else ts).alias("effective_date"),
         F.lit(None).cast("timestamp").alias("end_date"),
         F.lit(True).alias("is_current"),
         F.coalesce(F.col("s.created_at"), ts).alias("created_at"),
@@ -234,64 +235,6 @@ def scd1_upsert(
 # Batch-by-batch type 2 with late-record discards
 
 
-def fold_schema(spec: DimensionSpec) -> T.StructType:
-    fields = [
-        f"{spec.business_key} string",
-        "changed_at timestamp",
-        "batch_id bigint",
-        "_seq bigint",
-        "action string",
-        "version int",
-    ]
-    fields += [f"{a} {spec.attribute_type(a)}" for a in spec.attributes]
-    return struct(", ".join(fields))
-
-
-def _fold_partitions(spec: DimensionSpec):
-    """A ``mapInPandas`` function folding key-clustered, sorted rows.
-
-    Rows arrive hash-partitioned by business key and sorted by (key, state
-    row first, apply position, changed_at), so one pass with a little state
-    per key folds every key; a key may span Arrow batches.
-    """
-    bk = spec.business_key
-    tracked = list(spec.tracked)
-    out_cols = [f.name for f in fold_schema(spec).fields]
-
-    def _norm(v):
-        return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-    def fold(batches):
-        key, cur = object(), None
-        for pdf in batches:
-            rows = []
-            for rd in pdf.to_dict("records"):
-                if rd[bk] != key:
-                    key, cur = rd[bk], None
-                vals = tuple(_norm(rd[c]) for c in tracked)
-                if rd["_state"]:
-                    cur = (vals, rd["changed_at"], int(rd["version"]))
-                    continue
-                if cur is None:
-                    action, version = "first", 1
-                elif not rd["changed_at"] > cur[1]:
-                    action, version = "late", None
-                elif vals != cur[0]:
-                    action, version = "next", cur[2] + 1
-                else:
-                    action, version = "unchanged", None
-                if version is not None:
-                    cur = (vals, rd["changed_at"], version)
-                row = {c: rd.get(c) for c in out_cols}
-                row["action"], row["version"] = action, version
-                rows.append(row)
-            out = pd.DataFrame(rows, columns=out_cols)
-            out["version"] = out["version"].astype("Int32")
-            yield out
-
-    return fold
-
-
 def fold_scd2(
     records: DataFrame,
     current: DataFrame,
@@ -305,27 +248,50 @@ def fold_scd2(
     effective date, version). A record whose changed_at is not later than its
     key's current effective date is ``late``; one whose tracked values differ
     opens the ``next`` version; the first record of an unknown key opens
-    version 1 (``first``); the rest are ``unchanged``. One row per record.
+    version 1 (``first``); the rest are ``unchanged``. One row per record, with
+    its action and the version that it opens.
 
-    The fold is sequential within a key, so after one shuffle by business
-    key each task sorts its rows and folds them in a single ``mapInPandas``
-    pass; keys are processed in parallel. Only keys that occur in
-    ``records`` are read from ``current``.
+    The fold is sequential within a key: one shuffle brings a key's records
+    together as a sorted array, over which ``aggregate`` carries the open
+    version. Only keys that occur in ``records`` are read from ``current``.
     """
     bk = spec.business_key
-    cols = [bk, *spec.attributes, "changed_at", "batch_id"]
-    recs = records.select(*cols, F.col("_seq").cast("bigint"), F.lit(None).cast("int").alias("version"), F.lit(False).alias("_state"))
-    cur = current.join(records.select(bk).distinct(), bk, "left_semi").select(
-        *cols[:-1],
-        F.lit(None).cast("bigint").alias("batch_id"),
-        F.lit(None).cast("bigint").alias("_seq"),
-        F.col("version").cast("int"),
-        F.lit(True).alias("_state"),
+    record = F.struct(F.col("_seq").cast("bigint").alias("_seq"), "changed_at", "batch_id", *spec.attributes)
+    open_version = F.struct("changed_at", F.col("version").cast("int").alias("version"), _struct(spec.tracked).alias("tracked"))
+    stored = current.join(records.select(bk).distinct(), bk, "left_semi").select(bk, open_version.alias("_open"))
+    keys = (
+        records.select(bk, record.alias("_record"))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(bk)
+        .agg(F.array_sort(F.collect_list("_record")).alias("_records"), F.max("_open").alias("_open"))
     )
-    both = recs.unionByName(cur).repartition(bk).sortWithinPartitions(
-        bk, F.col("_state").desc(), F.col("_seq").asc_nulls_first(), "changed_at"
+
+    def step(state: Column, r: Column) -> Column:
+        tracked = F.struct(*[r[c].alias(c) for c in spec.tracked])
+        action = (
+            F.when(state["open"].isNull(), "first")
+            .when(~F.coalesce(r["changed_at"] > state["open"]["changed_at"], F.lit(False)), "late")
+            .when(_differs(tracked, state["open"]["tracked"]), "next")
+            .otherwise("unchanged")
+        )
+        version = F.coalesce(state["open"]["version"], F.lit(0)) + 1
+        opened = F.struct(r["changed_at"].alias("changed_at"), version.alias("version"), tracked.alias("tracked"))
+        return F.struct(
+            F.when(action.isin("first", "next"), opened).otherwise(state["open"]).alias("open"),
+            F.concat(state["steps"], F.array(F.struct(action.alias("action"), version.alias("version")))).alias("steps"),
+        )
+
+    start = F.struct(F.col("_open").alias("open"), F.array().cast("array<struct<action:string,version:int>>").alias("steps"))
+    steps = F.aggregate("_records", start, step, lambda state: state["steps"])
+    folded = keys.select(bk, F.explode(F.arrays_zip("_records", steps.alias("_steps"))).alias("_r"))
+    action = F.col("_r._steps.action")
+    return folded.select(
+        bk,
+        *[F.col(f"_r._records.{c}").alias(c) for c in ("changed_at", "batch_id", "_seq")],
+        action.alias("action"),
+        F.when(action.isin("first", "next"), F.col("_r._steps.version")).alias("version"),
+        *[F.col(f"_r._records.{a}").alias(a) for a in spec.attributes],
     )
-    return both.mapInPandas(_fold_partitions(spec), fold_schema(spec))
 
 
 def apply_fold(

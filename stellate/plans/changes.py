@@ -1,5 +1,5 @@
-"""What changed over time: sales around price changes, customers won and lost,
-and the statuses that orders have."""
+"""What changed over time: sales around price changes and against list prices,
+customers won, lost and moved between spend segments, and order statuses."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellate.functions.text import utrim
-from stellate.operators.joins import lookup_join
-from stellate.plans.reports import EXACT_BELOW, MONEY_SCALE
+from stellate.operators.joins import asof_join, lookup_join
+from stellate.plans.reports import EXACT_BELOW, MONEY_SCALE, exact_sum, spend_segment
 from stellate.plans.warehouse import Warehouse
 
 
@@ -111,3 +111,56 @@ def status_shares(wh: Warehouse) -> DataFrame:
     )
     month = F.sum("orders").over(Window.partitionBy("year", "month"))
     return counted.withColumn("share", F.col("orders") / month)
+
+
+def segment_migration(wh: Warehouse, none: str = "None") -> DataFrame:
+    """Customers by their spend segment in a calendar year and the year before.
+
+    A year without orders, or with a spend of 0 or less, is in the segment
+    ``none``. Each year's spend counts towards two pairs of years, so a
+    customer's years meet in one aggregation and not in a self join.
+    """
+    customers = wh.read("dim_customer").select("customer_key", "customer_id")
+    # One row a day: a bounded broadcast.
+    days = F.broadcast(wh.read("dim_date").select("date_key", "year"))
+    facts = wh.read("fact_order").select("customer_key", "date_key", "total_amount").join(days, "date_key")
+    spent = lookup_join(facts, customers, "customer_key", "inner").groupBy("customer_id", "year").agg(
+        exact_sum("total_amount").alias("spent")
+    )
+    segment = F.coalesce(spend_segment(F.col("spent")), F.lit(none))
+    turns = F.array(
+        F.struct(F.col("year").alias("year"), F.lit(None).cast("string").alias("before"), segment.alias("after")),
+        F.struct((F.col("year") + 1).alias("year"), segment.alias("before"), F.lit(None).cast("string").alias("after")),
+    )
+    moves = spent.select("customer_id", F.inline(turns)).groupBy("customer_id", "year").agg(
+        F.coalesce(F.max("before"), F.lit(none)).alias("from_segment"), F.coalesce(F.max("after"), F.lit(none)).alias("to_segment")
+    )
+    years = wh.read("dim_date").select("year").distinct()
+    compared = F.broadcast(years.join(years.select((F.col("year") + 1).alias("year")), "year"))
+    return moves.join(compared, "year").groupBy("year", "from_segment", "to_segment").agg(F.count("*").alias("customers"))
+
+
+def sales_against_list_price(wh: Warehouse) -> DataFrame:
+    """What each product sold for in a year, and what its list prices on the
+    order dates would have given.
+
+    Facts without a version valid on their date, and those with a price of 0,
+    which stands for an unreadable one, are only counted.
+    """
+    versions = wh.read("dim_product").select("product_key", "product_id", "price", "effective_date", "end_date")
+    facts = wh.read("fact_order").select("product_key", "date_key", "quantity", "unit_price", "total_amount")
+    facts = lookup_join(facts, versions.select("product_key", "product_id"), "product_key", "inner")
+    day = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").cast("timestamp")
+    sold = asof_join(facts.withColumn("ordered_at", day), versions.drop("product_key"), "product_id", "ordered_at")
+    compared = F.coalesce((F.col("price") != 0) & (F.col("unit_price") != 0), F.lit(False))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(exact_sum(F.when(compared, amount)), F.lit(0.0))
+
+    return sold.groupBy("product_id", (F.col("date_key") / 10000).cast("int").alias("year")).agg(
+        F.count_if(compared).alias("compared"),
+        F.count_if(~compared).alias("not_compared"),
+        F.count_if(compared & (F.col("unit_price") < F.col("price"))).alias("below_list"),
+        total(F.col("total_amount")).alias("charged"),
+        total(F.col("quantity") * F.col("price")).alias("at_list"),
+    )

@@ -71,3 +71,23 @@ def test_history_and_fold_match_sequential_apply(spark, recs):
     )
     assert sorted(tuple(r) for r in opened.collect()) == brute_fold(rows)
     assert folded.count() == len(rows)
+
+
+def test_fold_continues_stored_versions_without_python(spark):
+    def at(minute):
+        return T0 + timedelta(minutes=minute)
+
+    def row(key, email, minute, batch):
+        return (key, "N", email, None, "", "", "", "", "", at(minute), batch)
+
+    # k1 is stored with version 4 since minute 5; nothing is known of k2.
+    stored = spark.createDataFrame([(*row("k1", "a", 5, 0)[:10], 4), (*row("k3", "a", 5, 0)[:10], 9)], COLS.replace("batch_id bigint", "version int"))
+    records = [row("k1", "b", 5, 1), row("k1", "a", 8, 1), row("k1", "b", 7, 2), row("k1", None, 9, 2), row("k2", None, 1, 2), row("k2", None, 3, 3)]
+    folded = fold_scd2(spark.createDataFrame(records, COLS).withColumn("_seq", F.col("batch_id")), stored, SPEC)
+    got = {(r["customer_id"], r["changed_at"], r["batch_id"]): (r["action"], r["version"]) for r in folded.collect()}
+    assert got == {
+        ("k1", at(5), 1): ("late", None), ("k1", at(8), 1): ("unchanged", None), ("k1", at(7), 2): ("next", 5),
+        ("k1", at(9), 2): ("next", 6), ("k2", at(1), 2): ("first", 1), ("k2", at(3), 3): ("unchanged", None),
+    }
+    plan = folded._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Pandas" not in plan
