@@ -3,15 +3,16 @@
 A wrapper is a template of a host's pages, learned from pages alone: a union-free
 regular expression over tags and text slots. Two pages are aligned element by
 element. Where both have an element they share it; where one lacks it, it
-becomes optional; neighbours of one kind become a repeated group; text that
+becomes optional; a kind that comes back makes a repeated group; text that
 differs becomes a slot. Further pages are aligned with the result in turn.
 
 Text that a host repeats at one place of its pages is part of the template:
 menus, notices, adverts. The wrapper holds it as constants of that place. It is
 then laid over every page of the host; text that equals a constant is dropped,
 and what fills the slots is the main text. Elements that say themselves that they
-frame a page, by tag, role or class, are dropped as well, and a part marked as
-the main one is kept whole.
+frame a page, by tag, role or class, are dropped as well. If a part is marked as
+the main one, only that is kept. Articles may share a sentence, so inside a main
+part text is a constant only at places that hold hardly anything else.
 """
 
 from __future__ import annotations
@@ -58,6 +59,7 @@ FRAME_NAMES = set(
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_NAMES = set("article main".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 
 @dataclass
@@ -153,15 +155,14 @@ def _kind(e: Element) -> tuple:
 
 
 def _folded(children: list[Element]) -> list[Element]:
-    """Neighbours of one kind as one repeated element."""
-    out: list[Element] = []
+    """Each kind once: what comes back belongs to a repeated group."""
+    out: dict[tuple, Element] = {}
     for c in children:
-        if out and _kind(out[-1]) == _kind(c):
-            out[-1] = _aligned(out[-1], c)
-            out[-1].count = "*" if "?" in (out[-1].count, c.count) or "*" in (out[-1].count, c.count) else "+"
-        else:
-            out.append(c)
-    return out
+        known = out.get(_kind(c))
+        out[_kind(c)] = _aligned(known, c) if known else c
+        if known:
+            out[_kind(c)].count = "*" if {known.count, c.count} & {"?", "*"} else "+"
+    return list(out.values())
 
 
 def _aligned(a: Element, b: Element) -> Element:
@@ -252,65 +253,91 @@ def _place(above: str, e: Element) -> str:
     return _digest(above, e.tag, "=" if e.main else "")
 
 
-def _blocks(page: Element, wrapper: Element | None, places: bool = False) -> Iterator[tuple[str, str, bool, bool]]:
-    """The text blocks of a page outside its frames: (place, text, is it in a
-    main part, is it a constant of the wrapper)."""
+@dataclass
+class Block:
+    """A text block of a page outside its frames."""
+
+    place: str
+    text: str
+    # Whether it lies in a main part, and whether it is a constant of the wrapper.
+    inside: bool
+    constant: bool
+    # Whether it is a heading, the depth of its element, and the least depth
+    # that the page came back to since the block before.
+    heading: bool
+    depth: int
+    least: int
+
+
+def _blocks(page: Element, wrapper: Element | None, places: bool = False) -> Iterator[Block]:
     line: list[str] = []
+    least = 0
 
-    def flush(home: tuple[str, Element | None], inside: bool) -> Iterator[tuple[str, str, bool, bool]]:
+    def flush(home: tuple[str, Element | None], inside: bool, tag: str, depth: int) -> Iterator[Block]:
+        nonlocal least
         block = " ".join(unescape("".join(line)).split())
         line.clear()
         if block:
             place, w = home
-            yield place, block, inside, bool(w and w.constants) and _digest(block) in w.constants
+            yield Block(place, block, inside, bool(w and w.constants) and _digest(block) in w.constants, tag in HEADINGS, depth, least)
+            least = depth
 
-    def walk(e: Element, w: Element | None, home: tuple[str, Element | None], inside: bool) -> Iterator[tuple[str, str, bool, bool]]:
-        slots = w.children if w else []
-        k = 0
+    def walk(e: Element, w: Element | None, home: tuple[str, Element | None], inside: bool, tag: str, depth: int) -> Iterator[Block]:
+        nonlocal least
+        slots = {_kind(s): s for s in w.children} if w else {}
         for c in e.children:
             if c.tag == "#text":
                 line.append(c.text)
                 continue
             if c.frame:
                 continue
-            # The wrapper's next element of this kind; one stays for repeats.
-            slot = next((i for i in [*range(k, len(slots)), *range(k)] if _kind(slots[i]) == _kind(c)), None)
-            if slot is not None:
-                k = slot
-            known = slots[slot] if slot is not None else None
+            known = slots.get(_kind(c))
             # A main part begins a block of its own, whatever its tag.
             block = c.tag not in INLINE or (c.main and not inside)
             if block:
-                yield from flush(home, inside)
+                yield from flush(home, inside, tag, depth)
             elif c.tag in ("br", "td", "th"):
                 line.append(" ")
             at = (_place(home[0], c) if places else "", known) if block else home
-            yield from walk(c, known, at, inside or c.main)
+            name, level = (c.tag, depth + 1) if block else (tag, depth)
+            yield from walk(c, known, at, inside or c.main, name, level)
             if block:
-                yield from flush(at, inside or c.main)
+                yield from flush(at, inside or c.main, name, level)
+                least = min(least, depth)
 
     top = ("", wrapper)
-    yield from walk(page, wrapper, top, False)
-    yield from flush(top, False)
+    yield from walk(page, wrapper, top, False, "", 0)
+    yield from flush(top, False, "", 0)
+
 
+def main_blocks(page: Element, wrapper: Element | None) -> Iterator[str]:
+    """The text blocks of a page that aren't constants of the wrapper; if it has
+    marked main parts, only those in them.
 
-def main_blocks(page: Element, wrapper: Element) -> Iterator[str]:
-    """The text blocks of a page in its marked main parts; if it has none, all
-    that neither frames the page nor is a constant of the wrapper."""
+    A heading that a host repeats, such as "Summary", goes with what it heads:
+    it stays if other text than constants follows in the element around it."""
     marked = _has_main(page)
-    for _, block, inside, constant in _blocks(page, wrapper):
-        if inside if marked else not constant:
-            yield block
+    headings: list[Block] = []
+    for block in _blocks(page, wrapper):
+        headings = [h for h in headings if block.least >= h.depth - 1]
+        if marked and not block.inside:
+            continue
+        if block.constant and block.heading:
+            headings.append(block)
+            continue
+        if not block.constant:
+            yield from (h.text for h in headings)
+            yield block.text
+        headings = []
 
 
 def repeatable(page: Element) -> tuple[str, list[str]]:
-    """A digest of the page's text, and what may belong to its template: the
-    places outside main parts, as ``place:``, and their blocks, as
-    ``place:digest``."""
+    """A digest of the page's text, and what may belong to its template: its
+    places, as ``place:``, and their blocks, as ``place:digest``. Places in main
+    parts begin with ``=``."""
     blocks = list(_blocks(page, None, places=True))
-    around = [(place, block) for place, block, inside, _ in blocks if not inside]
-    found = {f"{place}:" for place, _ in around} | {f"{place}:{_digest(block)}" for place, block in around}
-    return _digest(*(block for _, block, _, _ in blocks)), sorted(found)
+    found = {("=" if b.inside else "") + b.place + end for b in blocks for end in (":", ":" + _digest(b.text))}
+    return _digest(*(b.text for b in blocks)), sorted(found)
 
 
 def with_constants(wrapper: Element, found: Iterable[str]) -> Element:
@@ -318,7 +345,7 @@ def with_constants(wrapper: Element, found: Iterable[str]) -> Element:
     constants: dict[str, set[str]] = {}
     for f in found:
         place, _, digest = f.partition(":")
-        constants.setdefault(place, set()).add(digest)
+        constants.setdefault(place.lstrip("="), set()).add(digest)
 
     def put(e: Element, home: str) -> None:
         for c in e.children:
@@ -335,21 +362,26 @@ def with_constants(wrapper: Element, found: Iterable[str]) -> Element:
     return wrapper
 
 
-def repeated_texts(seen: DataFrame, least_pages: int, least_share: float) -> DataFrame:
+def repeated_texts(seen: DataFrame, least_pages: int, least_share: float, least_constant: float) -> DataFrame:
     """The constants of each host, (host, constants), from ``seen`` (host, page,
     texts), which holds what :func:`repeatable` gives for each page.
 
     Pages with the same text count once, so that copies of an article don't
-    make it a constant."""
+    make it a constant. In main parts, at least ``least_constant`` of a place's
+    blocks must be repeated ones."""
     texts = seen.where(F.size("texts") > 0).dropDuplicates(["host", "page"]).select("host", F.explode("texts").alias("text"))
-    counts = texts.groupBy("host", "text").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
-    place = F.concat(F.substring_index("text", ":", 1), F.lit(":"))
-    places = counts.where(F.col("text").endswith(":")).select("host", F.col("text").alias("place"), F.col("pages").alias("all_pages"))
+    counts = texts.groupBy("host", "text").agg(F.count("*").alias("pages")).withColumn("place", F.substring_index("text", ":", 1))
+    whole, repeated = F.col("text").endswith(":"), F.col("pages") >= least_pages
+    places = counts.groupBy("host", "place").agg(
+        F.max(F.when(whole, F.col("pages"))).alias("all_pages"),
+        F.sum(F.when(~whole, F.col("pages"))).alias("blocks"),
+        F.sum(F.when(~whole & repeated, F.col("pages"))).alias("repeated"),
+    ).where("repeated > 0")
+    settled = ~F.col("place").startswith("=") | (F.col("repeated") >= least_constant * F.col("blocks"))
     return (
-        counts.where(~F.col("text").endswith(":"))
-        .withColumn("place", place)
+        counts.where(~whole & repeated)
         .join(places, ["host", "place"])
-        .where(F.col("pages") >= least_share * F.col("all_pages"))
+        .where((F.col("pages") >= least_share * F.col("all_pages")) & settled)
         .groupBy("host")
         .agg(F.sort_array(F.collect_list("text")).alias("constants"))
     )
@@ -377,14 +409,15 @@ def host_wrappers(layouts: DataFrame, group: int = 64) -> DataFrame:
         level = staged(groups.applyInPandas(align, "host string, wrapper string"), "layouts")
 
 
-def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", least_pages: int = 3, least_share: float = 0.1) -> DataFrame:
+def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", least_pages: int = 3, least_share: float = 0.1, least_constant: float = 0.9) -> DataFrame:
     """``pages`` without html, with ``text``, the main text, and ``wrapper``,
     the template of the page's host.
 
     A wrapper is inferred from all pages of a host and laid over each of them. A
     text block is a constant of the wrapper if at least ``least_pages`` pages of
     the host with different texts have it at one place, and at least
-    ``least_share`` of those that have the place. Blocks of the text are joined by
+    ``least_share`` of those that have the place; in marked main parts, only if
+    ``least_constant`` of the blocks there are repeated ones. Blocks of the text are joined by
     an empty line; character references are decoded and white space in a block
     is one space. A page without main text has the empty string.
 
@@ -400,7 +433,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", url: str = "url", le
         return pd.DataFrame([(written(template(p)), *repeatable(p)) for p in parsed], columns=["wrapper", "page", "texts"])
 
     seen = staged(source.select("host", seen_in("html").alias("seen")).select("host", "seen.*"), "pages-seen")
-    constants = repeated_texts(seen, least_pages, least_share)
+    constants = repeated_texts(seen, least_pages, least_share, least_constant)
 
     @F.pandas_udf("string")
     def completed(templates: pd.Series, found: pd.Series) -> pd.Series:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from stellate.llm.main_text import extract_main_text, infer_wrapper, main_blocks, parse, read_wrapper, written
 from stellate.llm.url_filter import judge_urls
@@ -77,6 +78,37 @@ def test_text_that_a_host_repeats_is_dropped_without_any_mark(spark):
     assert got == {i: f"Title {k}\n\nStory {k}" for i in range(21) for k in [i if i < 12 else 0]}
 
 
+def test_template_text_in_a_marked_article_is_dropped(spark):
+    advert = "<div><h4>Partner offer</h4><p>Buy a boat</p></div>"
+    shared = "<p>A sentence that articles share.</p>"
+    html = [
+        f"<body><article><h1>Title {i}</h1><h2>Summary</h2><p>Story {i}</p>{shared if i % 3 else ''}{advert}<h2>Details</h2><p>More {i}</p></article></body>"
+        for i in range(12)
+    ]
+    rows = [(i, f"http://marked.example.com/{i}", h) for i, h in enumerate(html)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(12):
+        shared_text = ["A sentence that articles share."] if i % 3 else []
+        assert got[i].split("\n\n") == [f"Title {i}", "Summary", f"Story {i}", *shared_text, "Details", f"More {i}"]
+
+
+def test_a_repeated_heading_stays_with_its_text(spark):
+    html = [f"<body><div><h3>About us</h3><p>We sell boats</p></div><div><h1>My site</h1></div><div><h2>Summary</h2><p>Story {i}</p></div></body>" for i in range(9)]
+    rows = [(i, f"http://heads.example.com/{i}", h) for i, h in enumerate(html)]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Summary\n\nStory {i}" for i in range(9)}
+
+
+def test_pages_with_many_siblings_are_aligned_in_seconds():
+    rng = random.Random(1)
+    tags = ["h2", "p", "ul", "blockquote", "pre", "div"]
+    pages = ["<body>" + "".join(f"<{t}>{i}</{t}>" for i in range(20_000) for t in [rng.choice(tags)]) + "</body>" for _ in range(2)]
+    start = time.monotonic()
+    wrapper = infer_wrapper(pages)
+    assert len(list(main_blocks(parse(pages[0]), wrapper))) == 20_000
+    assert time.monotonic() - start < 20
+
+
 def test_a_rare_layout_is_in_the_wrapper(spark):
     html = [f"<body><p>Story {i}</p></body>" for i in range(200)]
     html += [f"<body><section><div>Subscribe now</div><h2>Essay {i}</h2></section></body>" for i in range(3)]
