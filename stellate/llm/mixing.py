@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stellate.llm.common import WORD, staged, with_columns, word_count
+from stellate.llm.common import staged, with_columns, word_count
 
 GOLDEN = 0.6180339887498949
 # A place's number is split in two, so that its point keeps its digits however
@@ -170,23 +170,11 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``.
 
-    A document taken k times is there k times; where the last taken block ends
-    inside a document, that copy holds the words up to there. Texts without
-    words carry nothing to mix and are left out.
+    A document is there as often as the mix takes it, and always whole: where
+    the last taken block ends inside a document, all of it comes. That adds less
+    than one document to each source. Texts without words carry nothing to mix
+    and are left out.
     """
     doc = docs.select(F.struct("*").alias("doc"), "source", word_count(F.col("text")).alias("size"))
-    mixed = mix_sources(doc, **options).where("taken > 0")
-    full = F.floor(F.col("taken") / F.col("size"))
-    part = F.col("taken") - full * F.col("size")
-    copies = F.concat(
-        F.array_repeat(F.col("size"), full.cast("int")), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<long>"))
-    )
-    out = mixed.select("doc", "size", F.explode(copies).alias("take"))
-    words = F.regexp_extract_all(F.col("doc")["text"], F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    whole = F.col("take") == F.col("size")
-    text = F.when(whole, F.col("doc")["text"]).otherwise(F.array_join(F.slice(words, F.lit(1), F.col("take").cast("int")), ""))
-    new = {"text": text}
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        new["n_chars"] = F.when(whole, F.col("doc")["n_chars"]).otherwise(F.char_length(text).cast(kind))
-    return with_columns("doc", out, new).select(*docs.columns)
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    return mix_sources(doc, **options).where("taken > 0").select("doc", F.explode(F.array_repeat(F.lit(0), times))).select("doc.*")

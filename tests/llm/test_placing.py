@@ -96,15 +96,16 @@ def test_mix_meets_its_targets(spark):
 
     mixed = mixed_documents(docs.drop("size"))
     assert mixed.columns == docs.drop("size").columns
-    words = {r[0]: r[1] for r in mixed.groupBy("source").agg({"text": "count"}).collect()}
-    assert words
-    got = Counter()
-    for r in mixed.withColumn("n", word_count("text")).collect():
-        got[r["doc_id"]] += r["n"]
-    first = Counter()
-    for r in rows:
-        first[r["doc_id"]] += r["taken"]
-    assert sum(got.values()) and abs(sum(got.values()) - sum(first.values())) <= 200
+    texts = {r["doc_id"]: r["text"] for r in rows}
+    copies = Counter()
+    for r in mixed.collect():
+        assert r["text"] == texts[r["doc_id"]]
+        copies[r["source"], r["doc_id"]] += 1
+    # Every document is whole, so a source has at most one document more than taken.
+    for s in sizes:
+        size = {r["doc_id"]: r["size"] for r in rows if r["source"] == s}
+        more = sum(size[d] * n for (source, d), n in copies.items() if source == s) - taken[s]
+        assert 0 <= more < max(size.values())
     assert mix_sources(empty(spark).withColumn("size", word_count("text"))).count() == 0
     assert mixed_documents(empty(spark)).count() == 0
 
