@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stellate.functions import instant
 from stellate.jobs.common import JOB_AS_OF, fresh_warehouse, full_warehouse, keep_rejected
 from stellate.operators.cleaning import clean_customers, clean_products
-from stellate.plans.full_load import append_orders, fact_rows, quarantine_rows
+from stellate.operators.quality import assert_scd2_integrity
+from stellate.operators.scd import build_scd2
+from stellate.plans.full_load import append_orders, fact_rows, load_calendar, quarantine_rows
+from stellate.plans.warehouse import Warehouse, run_concurrently
 from stellate.schemas import CUSTOMER, PRODUCT, DimensionSpec
 from stellate.session import apply_recommended_conf
 from stellate.sources import landed
@@ -127,5 +133,56 @@ def landed_order_load_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def landed_warehouse_load(files: DataFrame, wh: Warehouse, as_of: datetime) -> None:
+    """Fill an empty warehouse from landed files alone.
+
+    A file is one batch, taken by the time it was received, then by its id; the
+    records of a file count in their order. Records without an id or a name go
+    to ``quarantine``, orders without an id to ``order_rejects``. Failed calls
+    and unparseable files are noted in ``file_failures`` and stop nothing.
+    """
+    wh.create_tables()
+    load_calendar(wh)
+    parsed = landed.parse_landed(files).checkpoint()
+    received = files.groupBy("file_id").agg(F.min("received_at").alias("received_at")).checkpoint()
+    failed = parsed.where((F.col("kind") == "file") & F.col("status").isin("http_error", "unparseable"))
+    wh.append("file_failures", failed.withColumn("failure", F.col("status")).withColumn("logged_at", instant(as_of)))
+
+    def dimension(rows: DataFrame, clean, spec: DimensionSpec) -> DataFrame:
+        dated = rows.join(received.withColumnRenamed("received_at", "changed_at"), "file_id").withColumn("batch_id", F.col("file_id"))
+        known, unnamed = clean(dated.where(F.col(spec.business_key).isNotNull()), carry=("record_index",))
+        versions = build_scd2(known, spec, as_of, order=("changed_at", "batch_id", "record_index"))
+        wh.overwrite(
+            spec.table, versions, check=lambda d: assert_scd2_integrity(d, spec.table, spec.business_key, spec.surrogate_key)
+        )
+        no_id = dated.where(F.col(spec.business_key).isNull()).withColumn("reason", F.lit("missing_id"))
+        return quarantine_rows(unnamed, spec, as_of).unionByName(quarantine_rows(no_id, spec, as_of))
+
+    turned_away = run_concurrently(
+        lambda: dimension(landed_customer_rows(parsed), clean_customers, CUSTOMER),
+        lambda: dimension(landed_product_rows(parsed), clean_products, PRODUCT),
+    )
+    wh.append("quarantine", turned_away[0].unionByName(turned_away[1]))
+
+    orders = landed_order_rows(parsed).join(received.withColumnRenamed("file_id", "batch_id"), "batch_id")
+    no_id = orders.where(F.col("order_id").isNull())
+    wh.append("order_rejects", no_id.withColumn("reason", F.lit("missing_id")).withColumn("rejected_at", instant(as_of)))
+    # One row per file of orders.
+    taken = F.row_number().over(Window.orderBy("received_at", "batch_id")).cast("bigint")
+    sequence = orders.select("batch_id", "received_at").distinct().select("batch_id", taken.alias("_seq"))
+    load, _ = append_orders(wh, orders.where(F.col("order_id").isNotNull()).drop("record_index"), as_of, batch_seq=sequence)
+    load.release()
+
+
+def landed_files_warehouse_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts of a warehouse built from landed files alone."""
+    wh = fresh_warehouse(spark, "landed-only", folder)
+    landed_warehouse_load(read_feed(spark, folder, "landed_files"), wh, JOB_AS_OF)
+    return fact_rows(wh).select(
+        "order_id", F.col("batch_id").alias("file_id"), "customer_id", "customer_version", "product_id",
+        "product_version", "date_key", "total_amount",
+    )
+
+
 def csv_dropped_records_job(spark: SparkSession, folder: str) -> DataFrame:
     return landed.csv_dropped_records(_parsed(spark, folder, "format = 'csv' and http_status = 200"))

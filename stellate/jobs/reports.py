@@ -17,7 +17,7 @@ from stellate.jobs.dimensions import CUSTOMER_HISTORY_SQL as _HC
 from stellate.jobs.dimensions import PRODUCT_HISTORY_SQL as _HP
 from stellate.operators.joins import asof_join, lookup_join
 from stellate.operators.cleaning import clean_orders
-from stellate.plans import changes, reports
+from stellate.plans import affinity, changes, reports
 from stellate.plans.full_load import FACT_COLUMNS, fact_rows
 from stellate.sources.feeds import read_feed
 
@@ -64,6 +64,10 @@ def sales_against_list_price_job(spark: SparkSession, folder: str) -> DataFrame:
     return changes.sales_against_list_price(full_warehouse(spark, folder))
 
 
+def products_bought_together_job(spark: SparkSession, folder: str) -> DataFrame:
+    return affinity.products_bought_together(full_warehouse(spark, folder))
+
+
 def customer_segment_assignment_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_segment_assignment(full_warehouse(spark, folder))
 
@@ -284,6 +288,16 @@ SELECT product_id, CAST(date_key // 10000 AS INTEGER) AS year, count(*) FILTER (
 FROM sold GROUP BY ALL
 """
 
+PRODUCTS_BOUGHT_TOGETHER_SQL = FULL_LOAD_SQL + """,
+bought AS (SELECT DISTINCT customer_id, product_id FROM facts),
+n AS (SELECT count(DISTINCT customer_id) AS n FROM bought),
+k AS (SELECT product_id, count(*) AS k FROM bought GROUP BY ALL),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS customers
+      FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT p.*, ka.k AS customers_a, kb.k AS customers_b, customers * n / (ka.k * kb.k) AS lift
+FROM p JOIN k ka ON ka.product_id = product_a JOIN k kb ON kb.product_id = product_b, n WHERE customers * 200 >= n
+"""
+
 ORDER_REJECTS_SQL = FULL_LOAD_SQL + f"""
 SELECT order_id, customer_id, product_id, batch_id, 'bad_date' AS reason FROM order_feed
 WHERE ({_ORDER_DAY}) IS NULL

@@ -38,18 +38,22 @@ def _differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
-def _record_window(spec: DimensionSpec) -> Window:
-    return Window.partitionBy(spec.business_key).orderBy("changed_at", "batch_id")
+# What orders the records of a key; records equal in all of it are copies.
+RECORD_ORDER = ("changed_at", "batch_id")
 
 
-def _flag_records(clean: DataFrame, spec: DimensionSpec) -> DataFrame:
+def _record_window(spec: DimensionSpec, order=RECORD_ORDER) -> Window:
+    return Window.partitionBy(spec.business_key).orderBy(*order)
+
+
+def _flag_records(clean: DataFrame, spec: DimensionSpec, order=RECORD_ORDER) -> DataFrame:
     """Mark copies, key firsts and tracked changes, in record order per key."""
-    w = _record_window(spec)
+    w = _record_window(spec, order)
     tracked = _struct(spec.tracked)
-    prev_stamp = F.lag(F.struct("changed_at", "batch_id")).over(w)
+    prev_stamp = F.lag(_struct(order)).over(w)
     return (
         clean.withColumn("_rn", F.row_number().over(w))
-        .withColumn("_copy", F.coalesce(prev_stamp.eqNullSafe(F.struct("changed_at", "batch_id")), F.lit(False)))
+        .withColumn("_copy", F.coalesce(prev_stamp.eqNullSafe(_struct(order)), F.lit(False)))
         .withColumn(
             "_opens",
             (F.col("_rn") == 1) | (~F.col("_copy") & _differs(tracked, F.lag(tracked).over(w))),
@@ -57,14 +61,14 @@ def _flag_records(clean: DataFrame, spec: DimensionSpec) -> DataFrame:
     )
 
 
-def scd2_versions(clean: DataFrame, spec: DimensionSpec) -> DataFrame:
+def scd2_versions(clean: DataFrame, spec: DimensionSpec, order=RECORD_ORDER) -> DataFrame:
     """One row per version of every key from a whole cleaned feed (no keys yet).
 
     Columns: business key, version, attributes, effective_date, end_date,
     is_current, changed_at and batch_id of the opening record.
     """
-    w = _record_window(spec)
-    flagged = _flag_records(clean, spec).withColumn(
+    w = _record_window(spec, order)
+    flagged = _flag_records(clean, spec, order).withColumn(
         "version",
         F.sum(F.col("_opens").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"),
     )
@@ -164,9 +168,10 @@ def build_scd2(
     spec: DimensionSpec,
     as_of: datetime,
     stored: DataFrame | None = None,
+    order=RECORD_ORDER,
 ) -> DataFrame:
     """The type 2 dimension of a whole cleaned feed, in the stored layout."""
-    versions = scd2_versions(clean, spec)
+    versions = scd2_versions(clean, spec, order)
     versions = versions.checkpoint()  # read twice by key assignment; cut lineage
     return finish_dimension(versions, spec, as_of, stored)
 

@@ -108,6 +108,22 @@ def stored_facts(wh: Warehouse) -> DataFrame:
     )
 
 
+def unloaded_orders(result: OrderLoad, bad: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
+    """Rows for the tables that keep what a load turned away: rejects with their
+    reason, skipped re-sent orders, and orders that wait for a customer or product."""
+    named = ["order_id", "customer_id", "product_id", "batch_id", "reason"]
+    return {
+        "order_rejects": bad.select(*named).unionByName(result.rejects.select(*named)).withColumn(
+            "rejected_at", instant(as_of)
+        ),
+        "skipped_orders": result.skipped.select(
+            "order_id", "batch_id", "loaded_batch_id", "changed", instant(as_of).alias("skipped_at")
+        ),
+        # They may load later, once their customer and product are there.
+        "pending_orders": result.rejects.where(F.col("reason").isin("unknown_customer", "unknown_product")),
+    }
+
+
 def append_orders(
     wh: Warehouse,
     orders_raw: DataFrame,
@@ -138,28 +154,16 @@ def append_orders(
     keyed = assign_surrogate_keys(facts, "order_key", ["order_id"], start).withColumn(
         "created_at", instant(as_of)
     ).withColumn("date_month", month_key("date_key"))
-    rejects = bad.select("order_id", "customer_id", "product_id", "batch_id", "reason").unionByName(
-        result.rejects.select("order_id", "customer_id", "product_id", "batch_id", "reason")
-    )
-    waiting = result.rejects.where(F.col("reason").isin("unknown_customer", "unknown_product"))
+    others = unloaded_orders(result, bad, as_of)
     written, rejected, skipped, _ = run_concurrently(
         lambda: wh.append("fact_order", keyed, count=True),
-        lambda: wh.append(
-            "order_rejects", rejects.withColumn("rejected_at", instant(as_of)), count=True
-        ),
-        lambda: wh.append(
-            "skipped_orders",
-            result.skipped.select(
-                "order_id", "batch_id", "loaded_batch_id", "changed", instant(as_of).alias("skipped_at")
-            ),
-            count=True,
-        ),
-        # They may load later, once their customer and product are there.
-        lambda: wh.append("pending_orders", waiting),
+        lambda: wh.append("order_rejects", others["order_rejects"], count=True),
+        lambda: wh.append("skipped_orders", others["skipped_orders"], count=True),
+        lambda: wh.append("pending_orders", others["pending_orders"]),
     )
     counts = {"written": written, "rejected": rejected, "skipped": skipped}
     load = OrderLoad(
-        facts=facts, rejects=rejects, skipped=result.skipped, refused=result.refused, cached=result.cached, counts=counts
+        facts=facts, rejects=others["order_rejects"].drop("rejected_at"), skipped=result.skipped, refused=result.refused, cached=result.cached, counts=counts
     )
     return load, bad
 

@@ -139,6 +139,20 @@ class Warehouse:
             fs.delete(jvm.org.apache.hadoop.fs.Path(old), True)
             self._replaced.discard(old)
 
+    def drop_old_versions(self, table: str) -> list[str]:
+        """Delete the copies of a table that readers don't see any more, so that
+        values removed from it are gone. Frames that still read them fail.
+        Only copies that this object wrote go; the folders of others are returned.
+        """
+        current = self.path(table)
+        old = {f"{self.root}/{table}/{v}" for v in self._versions(table, finished=False)} - {current}
+        fs, jvm = self._fs()
+        for path in old & self._replaced:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+            self._replaced.discard(path)
+            old.discard(path)
+        return sorted(old)
+
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Replace the partitions that ``df`` has rows for; others aren't touched.
         ``df`` must not read the table itself, so pass a checkpointed frame."""

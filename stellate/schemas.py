@@ -197,6 +197,8 @@ TABLES = {
     "skipped_orders": SKIPPED_ORDERS,
     "processed_batches": PROCESSED_BATCHES,
     "started_batches": struct("batch_id bigint, started_at timestamp"),
+    "withdrawn_batches": struct("batch_id bigint, withdrawn_at timestamp"),
+    "file_failures": struct("file_id bigint, entity string, http_status int, failure string, logged_at timestamp"),
     "pending_orders": PENDING_ORDERS,
     "late_customers": LATE_CUSTOMERS,
     "monthly_totals": MONTHLY_TOTALS,
