@@ -9,9 +9,11 @@ are compared word by word.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,55 +28,124 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return text.translate(LETTERS).split() if text else []
 
 
+FACTOR = 1_000_003  # spreads pairs of word numbers over the tables
+BLOCK_BITS = 0xFFFFFFFF
+
+
+class LengthTable:
+    """What finds the windows of ``n`` words.
+
+    ``numbers`` holds the words of all items, as numbers; a window is the place
+    where it begins. The tables are arrays of fixed width, so that they take
+    some 50 bytes for each word of the items.
+    """
+
+    def __init__(self, numbers: np.ndarray, starts: np.ndarray, items: np.ndarray, n: int) -> None:
+        self.n = n
+        firsts, self.items, self.bounds = self._distinct(numbers, starts, items, n)
+        size = 1 << max(10, int(4 * len(firsts)).bit_length())
+        self.mask = size - 1
+        word = lambda at: numbers[firsts + at].astype(np.int64)
+        pair = lambda end: (word(end - 1) * FACTOR + word(end)) & BLOCK_BITS if n > 1 else word(end)
+        # How far the search may go on from a pair of words; pairs that share a
+        # place take the least. Nearer ends are written last.
+        least = np.full(size, min(max(n - 1, 1), 255), dtype=np.uint8)
+        for end in range(min(1, n - 1), n):
+            least[pair(end) & self.mask] = min(n - 1 - end, 255)
+        self.shift = bytearray(least)
+        last, first = pair(n - 1), word(0)
+        begun = np.zeros(size, dtype=np.uint8)
+        begun[(last ^ first * FACTOR) & self.mask] = 1
+        self.begun = bytearray(begun)
+        keys = (last << 31) | first
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.windows, self.firsts = array("q", keys[order].tobytes()), order, firsts
+
+    @staticmethod
+    def _distinct(numbers: np.ndarray, starts: np.ndarray, items: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each distinct window begins, and the items that have it: those
+        of window i are items[bounds[i] : bounds[i + 1]]."""
+        mixed = np.zeros(len(starts), dtype=np.uint64)
+        for j in range(n):
+            mixed = (mixed ^ numbers[starts + j].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(29)
+        _, chosen, window = np.unique(mixed, return_index=True, return_inverse=True)
+        same = np.ones(len(starts), dtype=bool)
+        for j in range(n):
+            same &= numbers[starts + j] == numbers[starts[chosen[window]] + j]
+        # A window that only shares its number with another is one of its own.
+        alone = np.flatnonzero(~same)
+        window[alone] = len(chosen) + np.arange(len(alone))
+        firsts = starts[np.concatenate([chosen, alone])]
+        order = np.argsort(window, kind="stable")
+        return firsts, items[order], np.concatenate([[0], np.cumsum(np.bincount(window, minlength=len(firsts)))])
+
+
 class WindowSearch:
     """Finds the windows of ``items`` (name, words) in a list of words."""
 
     def __init__(self, items: Iterable[tuple[str, list[bytes]]], window: int) -> None:
-        by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
+        self.names: list[str] = []
+        self.ids: dict[bytes, int] = {}
+        numbers, lengths = array("i"), []
         for name, words in items:
-            n = min(window, len(words))
-            for i in range(len(words) - n + 1 if n else 0):
-                by_length[n][tuple(words[i : i + n])].add(name)
-        self.tables = [(n, *self._tables(n, patterns)) for n, patterns in sorted(by_length.items())]
-
-    @staticmethod
-    def _tables(n: int, patterns: dict[tuple[bytes, ...], set[str]]) -> tuple[dict, dict]:
-        block = min(2, n)
-        shift: dict[bytes, int] = {}
-        ends: dict[tuple[bytes, bytes], list] = defaultdict(list)
-        for p, names in patterns.items():
-            for end in range(block, n + 1):
-                key = b" ".join(p[end - block : end])
-                shift[key] = min(shift.get(key, n), n - end)
-            ends[b" ".join(p[-block:]), p[0]].append((list(p), names))
-        return shift, dict(ends)
+            self.names.append(name)
+            lengths.append(len(words))
+            numbers.extend(self.ids.setdefault(w, len(self.ids)) for w in words)
+        self.numbers = numbers
+        flat, long = np.frombuffer(numbers, dtype=np.int32), np.array(lengths, dtype=np.int64)
+        begin = np.cumsum(long) - long
+        self.tables = []
+        for n in sorted({min(window, k) for k in lengths} - {0}):
+            these = np.flatnonzero(np.minimum(long, window) == n)
+            count = long[these] - n + 1
+            item = np.repeat(these, count)
+            place = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            self.tables.append(LengthTable(flat, begin[item] + place, item.astype(np.int32), n))
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Maximal runs [start, end) of words inside occurrences, for each
         pattern length, and the names of the items that occur."""
         runs: list[tuple[int, int]] = []
         names: set[str] = set()
-        total = len(words)
-        for n, shift, ends in self.tables:
-            block = min(2, n)
-            far = n - block + 1
-            first = len(runs)
+        doc = list(map(self.ids.get, words))
+        total = len(doc)
+        for t in self.tables:
+            n, mask, shift, begun, found = t.n, t.mask, t.shift, t.begun, set()
+            before = len(runs)
             at = n - 1
             while at < total:
-                key = words[at - 1] + b" " + words[at] if block == 2 else words[at]
-                step = shift.get(key, far)
+                last = doc[at]
+                if last is None:  # no item has this word
+                    at += n
+                    continue
+                if n > 1:
+                    if doc[at - 1] is None:
+                        at += n - 1
+                        continue
+                    last = (doc[at - 1] * FACTOR + last) & BLOCK_BITS
+                step = shift[last & mask]
                 if step:
                     at += step
                     continue
                 start = at - n + 1
-                for pattern, items in ends.get((key, words[start]), ()):
-                    if words[start : at + 1] == pattern:
-                        names |= items
-                        if len(runs) > first and start <= runs[-1][1]:
-                            runs[-1] = (runs[-1][0], at + 1)
-                        else:
-                            runs.append((start, at + 1))
+                first = doc[start]
+                if first is not None and begun[(last ^ first * FACTOR) & mask]:
+                    key = last << 31 | first
+                    i = bisect_left(t.keys, key)
+                    while i < len(t.keys) and t.keys[i] == key:
+                        w = t.windows[i]
+                        if self.numbers[t.firsts[w] : t.firsts[w] + n].tolist() == doc[start : at + 1]:
+                            found.add(w)
+                            if len(runs) > before and start <= runs[-1][1]:
+                                runs[-1] = (runs[-1][0], at + 1)
+                            else:
+                                runs.append((start, at + 1))
+                            break  # windows are distinct
+                        i += 1
                 at += 1
+            for w in found:
+                names.update(self.names[i] for i in t.items[t.bounds[w] : t.bounds[w + 1]])
         return runs, names
 
 
@@ -94,7 +165,8 @@ def find_contamination(
     id are one. Equal documents each get their result. Empty tables are
     allowed, and columns with the new names are replaced. The benchmark is
     taken in blocks of about ``block_words`` words, so that what is sent to the
-    executors has a bound; with several blocks the documents are read for each.
+    executors has a bound, some 300 MB for two million words; with several blocks
+    the documents are read for each. An item is never divided.
     """
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]

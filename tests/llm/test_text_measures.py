@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter, defaultdict
 
-from stellate.llm.contamination import find_contamination
+from stellate.llm.contamination import WindowSearch, find_contamination
 from stellate.llm.repetition import judge_repetition
 from stellate.llm.secret_scan import scan_secrets
 from tests.llm.rows import documents, empty, real_texts
@@ -97,6 +98,13 @@ def test_contamination_equals_a_comparison_of_all_windows(spark):
     assert find_contamination(docs, bench.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_search_tables_take_few_bytes_a_word():
+    words = [b"w%d" % i for i in range(100_000)]
+    search = WindowSearch(((str(i), words[i : i + 100]) for i in range(0, len(words), 100)), 13)
+    assert len(pickle.dumps(search, 5)) < 120 * len(words)
+    assert search.find([b"else", *words[150:170], b"else"]) == ([(1, 21)], {"100"})
+
+
 def test_repetition_equals_a_comparison_of_all_passages(spark):
     docs = documents(spark)
     rows = judge_repetition(docs, least=4).collect()
