@@ -6,6 +6,8 @@ to each shard; its margins are the block sizes and the wanted shard sizes, so
 the shards come out exact. Every block permutes its rows and cuts them by its
 line of the matrix, the pieces are exchanged, and each receiver permutes what
 it got. All row work is DataFrame expressions; only counts reach the driver.
+Hashes stand for the rows on this way. Whole rows are shuffled once, to get
+their places, into as many tasks as the session uses for any other shuffle.
 """
 
 from __future__ import annotations
@@ -76,11 +78,11 @@ def shard_rows(df: DataFrame, shards: int = 24, seed: int = 17) -> DataFrame:
     are values like any other. An empty table gives an empty result. Columns
     named ``shard`` or ``slot`` are replaced.
     """
-    rows = df.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), F.struct("*")).alias("h"))
+    keys = df.select(F.xxhash64(F.lit(seed), F.struct("*")).alias("h"))
     n = df.count()
     n_blocks = min(MAX_BLOCKS, max(64, n // ROWS_PER_BLOCK))
     block = F.pmod("h", F.lit(n_blocks)).cast("int")
-    counts = {r[0]: r[1] for r in rows.groupBy(block).count().collect()}
+    counts = {r[0]: r[1] for r in keys.groupBy(block).count().collect()}
 
     # A shard is received in several parts, so that no task holds a whole one.
     per_shard = min(MAX_PARTS, max(4, n // (shards * ROWS_PER_BLOCK)))
@@ -94,14 +96,32 @@ def shard_rows(df: DataFrame, shards: int = 24, seed: int = 17) -> DataFrame:
 
     local = Window.partitionBy("block").orderBy(F.xxhash64(F.lit("local"), "h"), "h")
     sent = (
-        rows.withColumn("block", block)
+        keys.withColumn("block", block)
         .withColumn("rank", F.row_number().over(local) - 1)
         .join(F.broadcast(ends), "block")
-        .select("row", "h", F.size(F.filter("ends", lambda e: e <= F.col("rank"))).alias("part"))
+        .select("h", F.size(F.filter("ends", lambda e: e <= F.col("rank"))).alias("part"))
     )
     again = Window.partitionBy("part").orderBy(F.xxhash64(F.lit("again"), "h"), "h")
-    placed = sent.withColumn("rank", F.row_number().over(again) - 1)
-    return with_columns("row", placed, {
-        "shard": F.floor(F.col("part") / per_shard).cast("int"),
-        "slot": (F.element_at(starts, F.col("part") + 1) + F.col("rank")).cast("long"),
-    })
+    placed = sent.withColumn("rank", F.row_number().over(again) - 1).select(
+        "h",
+        F.struct(
+            F.floor(F.col("part") / per_shard).cast("int").alias("shard"),
+            (F.element_at(starts, F.col("part") + 1) + F.col("rank")).cast("long").alias("slot"),
+        ).alias("place"),
+    )
+    # Rows and places meet by their hash in one shuffle. Those of one hash pair
+    # off in order: each row is followed by the place of the same turn.
+    rows = df.select(
+        F.xxhash64(F.lit(seed), F.struct("*")).alias("h"),
+        F.struct("*").alias("row"),
+        F.xxhash64(F.lit("turn"), F.struct("*")).alias("order"),
+    )
+    is_place = F.col("row").isNull()
+    found = (
+        rows.unionByName(placed, allowMissingColumns=True)
+        .repartition("h")
+        .withColumn("turn", F.row_number().over(Window.partitionBy("h", is_place).orderBy("order", "place")))
+        .withColumn("place", F.lead("place").over(Window.partitionBy("h", "turn").orderBy(is_place)))
+        .where(~is_place)
+    )
+    return with_columns("row", found, {"shard": F.col("place.shard"), "slot": F.col("place.slot")})
