@@ -183,6 +183,17 @@ def _apply_batches(feeds: Feeds, batches: DataFrame, wh: Warehouse, as_of: datet
     return cust_fold, prod_fold
 
 
+def step_ranges(pending: int, recorded: int, step: int) -> list[tuple[int, int]]:
+    """The ranges (after, up to) of ``_seq`` that apply together. Without
+    pending batches there is one empty range."""
+    ranges, done = [], 0
+    while done < pending or not ranges:
+        until = min(pending, done + max(step, 3 * (recorded + done)))
+        ranges.append((done, until))
+        done = until
+    return ranges
+
+
 def run_incremental(
     spark: SparkSession,
     feeds: Feeds,
@@ -195,20 +206,24 @@ def run_incremental(
 ) -> IncrementalRun:
     """Apply every closed, unprocessed manifest batch; a rerun changes nothing.
 
-    Batches apply in steps of at most ``step``, each recorded when it is done,
-    so a run that was stopped goes on at the step it was in. Smaller steps
-    repeat less after a stop and cost more jobs. With ``retry``, pending
-    orders whose customer and product have arrived load after each step.
+    Batches apply in steps, each recorded when it is done, so a run that was
+    stopped goes on at the step it was in. Each step reads what is stored, so it
+    applies three times as many batches as are recorded by then, and at least
+    ``step``: all steps together read no more than a few times the input,
+    however many batches wait.
+    Smaller steps repeat less after a stop and cost more jobs. With ``retry``,
+    pending orders whose customer and product have arrived load after each step.
     """
     wh.create_tables()
     discard_unfinished(wh)
     if wh.read("dim_date").isEmpty():
         load_calendar(wh)
-    batches = pending_batches(manifest, wh.read("processed_batches"), stop_before).checkpoint()
+    recorded = wh.read("processed_batches")
+    batches = pending_batches(manifest, recorded, stop_before).checkpoint()
     last = batches.agg(F.max("_seq")).first()[0] or 0
     folds, retried = [], []
-    for done in range(0, max(last, 1), step):
-        part = batches.where((F.col("_seq") > done) & (F.col("_seq") <= done + step))
+    for done, until in step_ranges(last, recorded.count(), step):
+        part = batches.where((F.col("_seq") > done) & (F.col("_seq") <= until))
         folds.append(_apply_batches(feeds, part, wh, as_of))
         if retry:
             retried.append(retry_pending_orders(wh, as_of))

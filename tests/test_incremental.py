@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stellate.plans.full_load import Feeds, fact_rows, full_warehouse_load
-from stellate.plans.incremental import run_incremental
+from stellate.plans.incremental import run_incremental, step_ranges
 from stellate.plans.pending import loadable_orders
 from stellate.plans.warehouse import Warehouse
 from stellate.sources.feeds import read_feed
@@ -114,6 +114,14 @@ def test_steps_and_runs_retry_and_load_what_one_run_does(spark, scratch):
     assert len(ids) == len(set(ids))
 
 
+@pytest.mark.parametrize(("pending", "recorded"), [(0, 0), (7, 0), (3000, 0), (200_000, 0), (200_000, 3000)])
+def test_steps_read_stored_rows_a_few_times_at_most(pending, recorded):
+    ranges = step_ranges(pending, recorded, 500)
+    assert ranges[0][0] == 0 and ranges[-1][1] == pending
+    assert all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+    assert sum(after for after, _ in ranges) <= 1.5 * pending
+
+
 def test_replayed_stream_epoch_is_a_no_op(spark, scratch):
     folder = sf("sf0.001")
     wh = Warehouse(spark, os.path.join(scratch, "s1"))
