@@ -11,6 +11,9 @@ from stellate.functions.text import utrim
 # and fraction (or a point and fraction alone), optional exponent.
 NUMERIC_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The same with nothing behind it; ``$`` lets a line break follow.
+_EXACT = NUMERIC_PATTERN.removesuffix("$") + r"\z"
+
 
 def parse_number(col: Column | str, default: float) -> Column:
     """The number a text spells, else ``default``.
@@ -20,7 +23,11 @@ def parse_number(col: Column | str, default: float) -> Column:
     ``1d`` and ``NaN``, so the pattern guards it.
     """
     c = F.col(col) if isinstance(col, str) else col
-    t = utrim(c.cast("string"))
-    return F.when(t.rlike(NUMERIC_PATTERN), t.try_cast("double")).otherwise(
-        F.lit(float(default))
+    s = c.cast("string")
+    t = utrim(s)
+    # Most texts need no trimming, which costs more than the pattern.
+    return (
+        F.when(s.rlike(_EXACT), s.try_cast("double"))
+        .when(t.rlike(NUMERIC_PATTERN), t.try_cast("double"))
+        .otherwise(F.lit(float(default)))
     )

@@ -211,16 +211,18 @@ def load_order_batches(
     w = Window.partitionBy("order_id").orderBy(seq)
     first = Window.partitionBy("order_id").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     vals = F.struct("quantity", "unit_price", "date_key", "order_status")
+    loaded_vals = F.coalesce(F.col("_stored_vals"), F.first(vals).over(first))
     ranked = (
         accepted.withColumn("_rank", F.row_number().over(w))
         .withColumn("_first_seq", F.first(seq).over(first))
         .withColumn("_first_batch", F.first("batch_id").over(first))
-        .withColumn("_first_vals", F.first(vals).over(first))
+        .withColumn("_changed", ~loaded_vals.eqNullSafe(vals))
+        .drop("_stored_vals")
     )
     ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
     is_fact = (F.col("_rank") == 1) & F.col("_stored_batch").isNull()
     facts = ranked.where(is_fact).drop(
-        "_rank", "_first_seq", "_first_batch", "_first_vals", "_stored_batch", "_stored_vals"
+        "_rank", "_first_seq", "_first_batch", "_changed", "_stored_batch"
     )
     skipped = ranked.where(~is_fact).select(
         *[c for c in resolved.columns if c not in ("reason", "_n")],
@@ -228,7 +230,7 @@ def load_order_batches(
         .otherwise(F.col("_first_seq"))
         .alias("loaded_seq"),
         F.coalesce("_stored_batch", "_first_batch").alias("loaded_batch_id"),
-        (~F.coalesce(F.col("_stored_vals"), F.col("_first_vals")).eqNullSafe(vals)).alias("changed"),
+        F.col("_changed").alias("changed"),
     )
     rejects = misses.unionByName(refused_rows)
     return OrderLoad(facts=facts, rejects=rejects, skipped=skipped, refused=refused, cached=[resolved, ranked])

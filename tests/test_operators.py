@@ -142,3 +142,21 @@ def test_csv_and_json_bodies():
     rows, status = parse_json('{"id": [1, 2], "name": ["a", "b"]}', "json_columns")
     assert rows == [(1, {"id": "1", "name": "a"}), (2, {"id": "2", "name": "b"})]
     assert parse_json('[{"id": 1}', "json_records")[1] == "unparseable"
+
+
+def test_order_texts_are_parsed_once(spark, scratch):
+    texts = "order_id string, customer_id string, product_id string, quantity string, unit_price string, order_date string"
+    rows = [
+        ("a", "c", "p", "2", "1.5", "2024-02-29"),
+        ("b", "c", "p", " 2\n", "1d", "2024-02-29 23:59:59"),
+        ("c", "c", "p", None, " 1.5", "2023-02-29"),
+        ("d", "c", "p", "2", "1.5", "2024-02-29\n"),
+    ]
+    spark.createDataFrame(rows, texts).write.parquet(f"{scratch}/orders")
+    ok, bad = clean_orders(spark.read.parquet(f"{scratch}/orders"))
+    got = sorted(tuple(r) for r in ok.select("order_id", "quantity", "total_amount", "date_key").collect())
+    assert got == [("a", 2.0, 3.0, 20240229), ("b", 2.0, 0.0, 20240229)]
+    assert sorted((r.order_id, r.total_amount) for r in bad.collect()) == [("c", 1.5), ("d", 3.0)]
+    # Two patterns for each number, and one for the date, which the filter tests too.
+    plan = ok._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") <= 6
