@@ -15,10 +15,11 @@ rows of the id are skipped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellate.operators.joins import lookup_join
@@ -80,13 +81,10 @@ def refused_batches(
 ) -> DataFrame:
     """``seq`` values of the batches a sequential load would refuse.
 
-    ``survivors`` may carry ``_n``, the count of surviving rows of its
-    (order id, batch); only rows with ``_n`` of 2 or more, and the other
-    occurrences of their ids, are looked at after that.
+    Ids with a single surviving row may be left out of ``survivors``; only ids
+    that occur twice in a batch, and their other occurrences, are looked at.
     """
-    if "_n" not in survivors.columns:
-        survivors = survivors.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("order_id", seq)))
-    dup = survivors.where(F.col("_n") >= 2).select("order_id", seq).distinct()
+    dup = survivors.groupBy("order_id", seq).agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").drop("_n")
     if stored_ids is not None:
         dup = dup.join(stored_ids, "order_id", "left_anti")
     dup = dup.checkpoint()
@@ -162,20 +160,20 @@ def load_order_batches(
     # once, hash-partitioned by order id. Every later step groups or windows
     # by order id (alone or with the batch), which this partitioning already
     # satisfies, so the batch is shuffled once. The cache keeps the
-    # partitioning (a lost block is recomputed from its lineage).
-    # The surviving-row count per (order id, batch) is a window in the same
-    # plan, so the repartition by order id already satisfies it. A fixed
+    # partitioning (a lost block is recomputed from its lineage). A fixed
     # partition count (the session's shuffle partitions) keeps adaptive
-    # execution from coalescing it, so the cache keeps this partitioning and
-    # the first-row window below needs no second shuffle.
-    per_batch = Window.partitionBy("order_id", seq)
+    # execution from coalescing it.
+    # Most ids come once. Their number of surviving rows tells them from the few
+    # that need deciding. Order ids often begin alike, so rows are sorted by
+    # their hash first, which compares faster and groups them the same.
+    per_id = Window.partitionBy(F.xxhash64("order_id"), "order_id")
     partitions = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     resolved = (
         resolved.repartition(partitions, "order_id")
-        .withColumn("_n", F.count(F.when(F.col("reason").isNull(), 1)).over(per_batch))
+        .withColumn("_rows", F.count(F.when(F.col("reason").isNull(), 1)).over(per_id))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    misses = resolved.where(F.col("reason").isNotNull()).drop("_n")
+    misses = resolved.where(F.col("reason").isNotNull()).drop("_rows")
     survivors = resolved.where(F.col("reason").isNull()).drop("reason")
     prior = None
     stored_ids = None
@@ -183,9 +181,8 @@ def load_order_batches(
         # Only stored facts whose id re-arrives in this batch matter. They are
         # picked by a semi join with the batch's ids and checkpointed, so no
         # later step re-reads the fact table this load is appending to.
-        batch_ids = survivors.select("order_id").distinct()
         prior = (
-            stored.join(batch_ids, "order_id", "left_semi")
+            stored.join(survivors.select("order_id"), "order_id", "left_semi")
             .select(
                 "order_id",
                 F.col("batch_id").alias("_stored_batch"),
@@ -195,10 +192,9 @@ def load_order_batches(
             .checkpoint()
         )
         stored_ids = prior.select("order_id")
-    refused = refused_batches(survivors, seq, stored_ids)
+    refused = refused_batches(survivors.where("_rows > 1"), seq, stored_ids)
     # The refused list has at most one row per batch: a bounded broadcast.
-    survivors = survivors.drop("_n")
-    refused_rows = survivors.join(F.broadcast(refused), seq, "left_semi").withColumn(
+    refused_rows = survivors.drop("_rows").join(F.broadcast(refused), seq, "left_semi").withColumn(
         "reason", F.lit("duplicate_in_batch")
     )
     accepted = survivors.join(F.broadcast(refused), seq, "left_anti")
@@ -209,23 +205,29 @@ def load_order_batches(
             "_stored_vals", F.lit(None)
         )
     w = Window.partitionBy("order_id").orderBy(seq)
-    first = Window.partitionBy("order_id").orderBy(seq).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     vals = F.struct("quantity", "unit_price", "date_key", "order_status")
-    loaded_vals = F.coalesce(F.col("_stored_vals"), F.first(vals).over(first))
-    ranked = (
-        accepted.withColumn("_rank", F.row_number().over(w))
-        .withColumn("_first_seq", F.first(seq).over(first))
-        .withColumn("_first_batch", F.first("batch_id").over(first))
-        .withColumn("_changed", ~loaded_vals.eqNullSafe(vals))
-        .drop("_stored_vals")
+
+    def ranked_rows(rows: DataFrame, rank: Column, of_first: Callable[[Column], Column]) -> DataFrame:
+        """Rows with their rank in their id, and what the first row of the id holds."""
+        return rows.withColumns(
+            {
+                "_rank": rank,
+                "_first_seq": of_first(F.col(seq)),
+                "_first_batch": of_first(F.col("batch_id")),
+                "_changed": ~F.coalesce(F.col("_stored_vals"), of_first(vals)).eqNullSafe(vals),
+            }
+        ).drop("_stored_vals", "_rows")
+
+    ranked = ranked_rows(accepted.where("_rows = 1"), F.lit(1), lambda c: c).unionByName(
+        ranked_rows(accepted.where("_rows > 1"), F.row_number().over(w), lambda c: F.first(c).over(first))
     )
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
     is_fact = (F.col("_rank") == 1) & F.col("_stored_batch").isNull()
     facts = ranked.where(is_fact).drop(
         "_rank", "_first_seq", "_first_batch", "_changed", "_stored_batch"
     )
     skipped = ranked.where(~is_fact).select(
-        *[c for c in resolved.columns if c not in ("reason", "_n")],
+        *[c for c in resolved.columns if c not in ("reason", "_rows")],
         F.when(F.col("_stored_batch").isNotNull(), F.lit(None).cast("bigint"))
         .otherwise(F.col("_first_seq"))
         .alias("loaded_seq"),
@@ -233,4 +235,4 @@ def load_order_batches(
         F.col("_changed").alias("changed"),
     )
     rejects = misses.unionByName(refused_rows)
-    return OrderLoad(facts=facts, rejects=rejects, skipped=skipped, refused=refused, cached=[resolved, ranked])
+    return OrderLoad(facts=facts, rejects=rejects, skipped=skipped, refused=refused, cached=[resolved])

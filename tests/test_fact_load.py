@@ -56,3 +56,5 @@ def test_batch_refusal_matches_sequential_load(spark):
     assert sorted((r.order_id, r.batch_id) for r in res.facts.collect()) == want_f
     assert sorted((r.order_id, r.reason) for r in res.rejects.collect()) == want_r
     assert sorted(r.order_id for r in res.skipped.collect()) == want_s
+    # All outcomes come from one kept copy of the rows.
+    assert len(res.cached) == 1
