@@ -22,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stellate.operators.joins import lookup_join
+from stellate.operators.joins import BROADCAST_MAX_ROWS, lookup_join
 
 
 @dataclass
@@ -156,25 +156,19 @@ def load_order_batches(
     (``order_id``, ``batch_id``, and the compared measures); their ids are
     skipped. Stored keys are joined, never collected.
     """
-    # Cleaning and key lookup feed facts, rejects and skips: compute them
-    # once, hash-partitioned by order id. Every later step groups or windows
-    # by order id (alone or with the batch), which this partitioning already
-    # satisfies, so the batch is shuffled once. The cache keeps the
-    # partitioning (a lost block is recomputed from its lineage). A fixed
-    # partition count (the session's shuffle partitions) keeps adaptive
-    # execution from coalescing it.
-    # Most ids come once. Their number of surviving rows tells them from the few
-    # that need deciding. Order ids often begin alike, so rows are sorted by
-    # their hash first, which compares faster and groups them the same.
-    per_id = Window.partitionBy(F.xxhash64("order_id"), "order_id")
-    partitions = int(resolved.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    resolved = (
-        resolved.repartition(partitions, "order_id")
-        .withColumn("_rows", F.count(F.when(F.col("reason").isNull(), 1)).over(per_id))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    misses = resolved.where(F.col("reason").isNotNull()).drop("_rows")
+    # Cleaning and key lookup feed facts, rejects and skips: compute them once,
+    # where the rows are read. Most ids come once, and their rows need no others
+    # to be decided. So only ids are brought together to be counted, and then
+    # the few rows whose id comes again.
+    resolved = resolved.persist(StorageLevel.MEMORY_AND_DISK)
+    misses = resolved.where(F.col("reason").isNotNull())
     survivors = resolved.where(F.col("reason").isNull()).drop("reason")
+    ids = survivors.groupBy("order_id").agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    repeated = ids.where("_rows > 1").select("order_id").checkpoint()
+    if repeated.count() <= BROADCAST_MAX_ROWS:
+        repeated = F.broadcast(repeated)
+    again = survivors.join(repeated, "order_id", "left_semi").checkpoint()
+    once = survivors.join(repeated, "order_id", "left_anti")
     prior = None
     stored_ids = None
     if stored is not None:
@@ -182,7 +176,7 @@ def load_order_batches(
         # picked by a semi join with the batch's ids and checkpointed, so no
         # later step re-reads the fact table this load is appending to.
         prior = (
-            stored.join(survivors.select("order_id"), "order_id", "left_semi")
+            stored.join(ids.select("order_id"), "order_id", "left_semi")
             .select(
                 "order_id",
                 F.col("batch_id").alias("_stored_batch"),
@@ -192,18 +186,22 @@ def load_order_batches(
             .checkpoint()
         )
         stored_ids = prior.select("order_id")
-    refused = refused_batches(survivors.where("_rows > 1"), seq, stored_ids)
+        if prior.count() <= BROADCAST_MAX_ROWS // 5:  # these rows carry values
+            prior = F.broadcast(prior)
+    ids.unpersist()
+    refused = refused_batches(again, seq, stored_ids)
     # The refused list has at most one row per batch: a bounded broadcast.
-    refused_rows = survivors.drop("_rows").join(F.broadcast(refused), seq, "left_semi").withColumn(
+    refused_rows = survivors.join(F.broadcast(refused), seq, "left_semi").withColumn(
         "reason", F.lit("duplicate_in_batch")
     )
-    accepted = survivors.join(F.broadcast(refused), seq, "left_anti")
-    if prior is not None:
-        accepted = accepted.join(prior, "order_id", "left")
-    else:
-        accepted = accepted.withColumn("_stored_batch", F.lit(None).cast("bigint")).withColumn(
-            "_stored_vals", F.lit(None)
-        )
+
+    def accepted(rows: DataFrame) -> DataFrame:
+        """Rows of accepted batches, with the stored fact of their id."""
+        rows = rows.join(F.broadcast(refused), seq, "left_anti")
+        if prior is not None:
+            return rows.join(prior, "order_id", "left")
+        return rows.withColumns({"_stored_batch": F.lit(None).cast("bigint"), "_stored_vals": F.lit(None)})
+
     w = Window.partitionBy("order_id").orderBy(seq)
     first = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     vals = F.struct("quantity", "unit_price", "date_key", "order_status")
@@ -217,17 +215,17 @@ def load_order_batches(
                 "_first_batch": of_first(F.col("batch_id")),
                 "_changed": ~F.coalesce(F.col("_stored_vals"), of_first(vals)).eqNullSafe(vals),
             }
-        ).drop("_stored_vals", "_rows")
+        ).drop("_stored_vals")
 
-    ranked = ranked_rows(accepted.where("_rows = 1"), F.lit(1), lambda c: c).unionByName(
-        ranked_rows(accepted.where("_rows > 1"), F.row_number().over(w), lambda c: F.first(c).over(first))
+    ranked = ranked_rows(accepted(once), F.lit(1), lambda c: c).unionByName(
+        ranked_rows(accepted(again), F.row_number().over(w), lambda c: F.first(c).over(first))
     )
     is_fact = (F.col("_rank") == 1) & F.col("_stored_batch").isNull()
     facts = ranked.where(is_fact).drop(
         "_rank", "_first_seq", "_first_batch", "_changed", "_stored_batch"
     )
     skipped = ranked.where(~is_fact).select(
-        *[c for c in resolved.columns if c not in ("reason", "_rows")],
+        *[c for c in resolved.columns if c != "reason"],
         F.when(F.col("_stored_batch").isNotNull(), F.lit(None).cast("bigint"))
         .otherwise(F.col("_first_seq"))
         .alias("loaded_seq"),

@@ -58,3 +58,18 @@ def test_batch_refusal_matches_sequential_load(spark):
     assert sorted(r.order_id for r in res.skipped.collect()) == want_s
     # All outcomes come from one kept copy of the rows.
     assert len(res.cached) == 1
+
+
+def test_rows_stay_where_they_are_read(spark):
+    """Only ids and rows of repeated ids are shuffled to decide what loads."""
+    row = {"customer_id": "c1", "product_id": "p1", "quantity": 1.0, "unit_price": 2.0, "date_key": 20240102, "order_status": "ok", "reason": None}
+    schema = "order_id string, batch_id bigint, customer_id string, product_id string, quantity double, unit_price double, date_key int, order_status string, reason string"
+    # Made-up orders: every tenth id comes again in the next batch.
+    ids = [(f"o{i}", 1) for i in range(30)] + [(f"o{i}", 2) for i in range(0, 30, 10)]
+    rows = spark.createDataFrame([{"order_id": o, "batch_id": b, **row} for o, b in ids], schema).coalesce(1)
+    stored = spark.createDataFrame([("o5", 0, 1.0, 3.0, 20240102, "ok")], "order_id string, batch_id bigint, quantity double, unit_price double, date_key int, order_status string")
+    res = load_order_batches(rows, stored=stored)
+    assert res.cached[0].rdd.getNumPartitions() == 1
+    assert sorted(r.order_id for r in res.facts.collect()) == sorted(f"o{i}" for i in range(30) if i != 5)
+    skipped = sorted((r.order_id, r.loaded_batch_id, r.changed) for r in res.skipped.collect())
+    assert skipped == [("o0", 1, False), ("o10", 1, False), ("o20", 1, False), ("o5", 0, True)]
